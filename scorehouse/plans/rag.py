@@ -330,3 +330,181 @@ def check_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Cells where the measures imported from the language summary do not pivot back to it."""
     wh = job_warehouse(spark, base, "check_round_trip")
     return round_trip(wh, summarize_languages(read_table(spark, base, "rag_results")))
+
+
+# ---------------------------------------------------------------------------
+# ingest_rag_results, append_conformed, append_measures
+# ---------------------------------------------------------------------------
+
+RAG_TYPED_COLUMNS = ["run_id", "language", "question_index", "paraphrase_number", "strategy", "translate_context",
+                     "question", "answer"] + SCORES
+
+
+def _bool_text(c):
+    t = F.lower(strip_ws(c))
+    return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False))
+
+
+def validate_rag_results(rag: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split results into accepted rows (typed and normalised) and quarantined rows (no language).
+
+    Accepted rows: language trimmed and upper-cased, strategy trimmed and lower-cased,
+    ``translate_context`` as a boolean (``True``/``true``, ``False``/``false``, else NULL),
+    scores NULL when NaN or outside [0, 1].
+    """
+    has_lang = F.coalesce(strip_ws("language") != "", F.lit(False))
+    accepted = rag.where(has_lang).select(
+        *[F.col(c) for c in rag.columns if c not in {"language", "strategy", "translate_context", *SCORES}],
+        normal_language().alias("language"),
+        F.lower(strip_ws("strategy")).alias("strategy"),
+        F.when(F.col("translate_context").isin("True", "true"), F.lit(True))
+         .when(F.col("translate_context").isin("False", "false"), F.lit(False)).alias("translate_context"),
+        *[unit_interval_or_null(s).alias(s) for s in SCORES],
+    )
+    quarantined = rag.where(~has_lang)
+    return accepted.select(*[c for c in rag.columns]), quarantined
+
+
+def ingest_rag_results(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest per-question results into a typed table, quarantining rows without a language."""
+    wh = job_warehouse(spark, base, "ingest_rag_results")
+    accepted, quarantined = validate_rag_results(read_table(spark, base, "rag_results"))
+    write_report(wh, "rag_quarantine", quarantined)
+    table = wh.overwrite("rag_results_typed", accepted)
+    return table.select(*RAG_TYPED_COLUMNS)
+
+
+QA_TARGET = [("run_id", "string"), ("language", "string"), ("question_index", "bigint"), ("strategy", "string"),
+             ("faithfulness", "double"), ("answer_relevancy", "double"), ("note", "string")]
+
+
+def append_conformed(spark: SparkSession, base: str) -> DataFrame:
+    """Append results to a narrower table: shared fields only, target-only fields NULL."""
+    wh = job_warehouse(spark, base, "append_conformed")
+    batch = conform_to(read_table(spark, base, "rag_results"), QA_TARGET)
+    wh.schemas["qa_scores"] = batch.schema
+    wh.append("qa_scores", batch)
+    return wh.read("qa_scores")
+
+
+def score_measures(rag: DataFrame) -> DataFrame:
+    """One measure-shaped row per result and score that is neither NULL nor NaN: the value as
+    text (Java's shortest round-tripping form), empty unit and error, uncertainty 0.0."""
+    long = melt(rag, ["run_id", "question_index", "paraphrase_number", "language"], SCORES, "metric_name", "score")
+    return (long.where(F.col("score").isNotNull() & ~F.isnan("score"))
+            .select("run_id", "question_index", "paraphrase_number", "language", "metric_name",
+                    F.col("score").cast("string").alias("value"), F.lit("").alias("unit"), F.lit("").alias("error"),
+                    F.lit(0.0).alias("uncertainty")))
+
+
+def append_measures(spark: SparkSession, base: str) -> DataFrame:
+    """Shape per-question scores as measures and append them with new measure ids."""
+    wh = job_warehouse(spark, base, "append_measures")
+    rows = score_measures(read_table(spark, base, "rag_results")).checkpoint()
+    metric_ids = (wh.read(METRIC).where(F.col("family") == "rag_raw")
+                  .groupBy(F.col("name").alias("metric_name")).agg(F.min("metric_id").alias("metric_id")))
+    with_ids = rows.join(metric_ids, "metric_name", "left")
+    numbered = assign_ids_above(with_ids, wh.read(MEASURE), "measure_id",
+                                ["run_id", "question_index", "paraphrase_number", "metric_name", "language", "value"])
+    wh.append(MEASURE, numbered.select("measure_id", "metric_id", F.lit(None).cast("bigint").alias("observation_id"),
+                                       F.lit(None).cast("bigint").alias("measurand_id"), "value", "unit", "error",
+                                       "uncertainty"))
+    return rows
+
+
+# ---------------------------------------------------------------------------
+# rag_strategy_comparison
+# ---------------------------------------------------------------------------
+
+RAG_STRATEGY_COMPARISON_SQL = """
+WITH g AS (
+  SELECT upper(regexp_replace(language, '^\\s+|\\s+$', '', 'g')) AS language,
+         lower(regexp_replace(strategy, '^\\s+|\\s+$', '', 'g')) AS strategy,
+         count(*) AS questions,
+         avg(CASE WHEN NOT isnan(faithfulness) THEN faithfulness END) AS mean_faithfulness,
+         avg(CASE WHEN NOT isnan(answer_relevancy) THEN answer_relevancy END) AS mean_answer_relevancy
+  FROM rag_results WHERE language IS NOT NULL GROUP BY 1, 2)
+SELECT *, dense_rank() OVER (PARTITION BY language ORDER BY mean_faithfulness DESC NULLS LAST) AS rank FROM g
+"""
+
+
+def compare_strategies(rag: DataFrame) -> DataFrame:
+    """Per language and strategy: questions, mean faithfulness and answer relevancy, and a dense
+    rank by mean faithfulness within the language (NULL means last)."""
+    from pyspark.sql import Window
+
+    grouped = (rag.where(F.col("language").isNotNull())
+               .groupBy(normal_language().alias("language"), F.lower(strip_ws("strategy")).alias("strategy"))
+               .agg(F.count(F.lit(1)).alias("questions"),
+                    F.avg(nan_to_null("faithfulness")).alias("mean_faithfulness"),
+                    F.avg(nan_to_null("answer_relevancy")).alias("mean_answer_relevancy")))
+    w = Window.partitionBy("language").orderBy(F.col("mean_faithfulness").desc_nulls_last())
+    return grouped.withColumn("rank", F.dense_rank().over(w).cast("bigint"))
+
+
+def rag_strategy_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Retrieval strategies compared per language."""
+    return compare_strategies(read_table(spark, base, "rag_results"))
+
+
+# ---------------------------------------------------------------------------
+# ensure_subtype, import_slice_means
+# ---------------------------------------------------------------------------
+
+def ensure_subtype(spark: SparkSession, base: str) -> DataFrame:
+    """A dataset element and dataset row (one shared id) per retrieval QA language."""
+    wh = job_warehouse(spark, base, "ensure_subtype")
+    langs = read_table(spark, base, "rag_results").select(F.lower(strip_ws("language")).alias("language"))
+    return ensure_datasets(wh, langs, project_id=1).drop("dataset_name")
+
+
+SLICE_IGNORED = {"language", "split", "subset", "run_id"}
+
+
+def numeric_columns(df: DataFrame, ignore: set[str] = SLICE_IGNORED) -> list[str]:
+    """Numeric columns of ``df`` outside ``ignore``, in schema order."""
+    from pyspark.sql.types import NumericType
+
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in ignore]
+
+
+def slice_means(df: DataFrame, slice_col: str) -> DataFrame:
+    """Mean of every numeric column per slice (exact slice text, NULL slices left out) over
+    values neither NULL nor NaN, as ``slice, metric_name, value``."""
+    cols = numeric_columns(df)
+    wide = (df.where(F.col(slice_col).isNotNull()).groupBy(F.col(slice_col).alias("slice"))
+            .agg(*[F.avg(nan_to_null(F.col(c).cast("double"))).alias(c) for c in cols]))
+    return melt(wide, ["slice"], cols, "metric_name", "value", cast="double")
+
+
+def import_slices(wh: Warehouse, means: DataFrame, project: str = "retrieval-qa", when: str | None = None) -> DataFrame:
+    """Register each averaged column as a direct metric (description = its name) and each slice as
+    a dataset element named by the slice, then append one measure per slice and column."""
+    when = when or utc_now_text()
+    means = means.checkpoint()
+    project_id = ensure_parent(wh, "project", {"name": project}, {"status": "Created"})
+    names = means.select("metric_name", F.col("metric_name").alias("unit")).distinct()
+    metric_map = ensure_metrics(wh, names, "rag_slice", None)
+    elements = wh.read(ELEMENT)
+    key = F.when(F.lower(strip_ws("type_spec")) == "dataset", F.col("name"))
+    slices = means.select(F.col("slice").alias("name")).distinct()
+    element_map = get_or_create(slices, "name", elements, key, "element_id").checkpoint()
+    wh.append(ELEMENT, element_map.where("created").select(
+        "element_id", "name", F.concat(F.lit("slice "), F.col("name")).alias("description"),
+        F.lit("dataset").alias("type_spec"), F.lit(project_id).cast("bigint").alias("project_id")))
+    wh.append("dataset", element_map.select(F.col("element_id").alias("id"))
+              .join(wh.read("dataset").select("id"), "id", "left_anti")
+              .select("id", F.lit("rag").alias("source"), F.lit("1").alias("version")))
+    rows = (means.join(metric_map, "metric_name")
+            .join(element_map.select(F.col("name").alias("slice"), F.col("element_id").alias("measurand_id")), "slice")
+            .select("metric_id", F.lit(None).cast("bigint").alias("observation_id"), "measurand_id",
+                    F.col("value").cast("string").alias("value"), F.lit("mean").alias("unit"),
+                    F.lit("").alias("error"), F.lit(0.0).alias("uncertainty")))
+    append_measure_rows(wh, rows)
+    return means
+
+
+def import_slice_means(spark: SparkSession, base: str) -> DataFrame:
+    """Average numeric result columns per language slice and load them as metrics and measures."""
+    wh = job_warehouse(spark, base, "import_slice_means")
+    return import_slices(wh, slice_means(read_table(spark, base, "rag_results"), "language"))
