@@ -60,3 +60,11 @@ def title_case(c) -> Column:
         ).otherwise(r),
     )
     return F.when(_col(c).isNotNull(), F.array_join(fixed, ""))
+
+
+def any_null(cols) -> Column:
+    """True when any of the columns is NULL."""
+    out = F.lit(False)
+    for c in cols:
+        out = out | _col(c).isNull()
+    return out
