@@ -259,10 +259,9 @@ WITH k AS (SELECT *, regexp_replace(llm, '^\\s+|\\s+$', '', 'g') AS llm_key FROM
 f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY export_id, llm_key ORDER BY row_no) AS rn FROM k) WHERE rn = 1),
 t AS (SELECT regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS llm_key, min(tool_id) AS tool_id FROM tool_rows GROUP BY 1),
 p AS (SELECT f.*, t.tool_id FROM f JOIN t USING (llm_key)),
-u AS (UNPIVOT p ON a1_grammar, a1_lc, a1_rc, a1_vocab, a1_total, a2_grammar, a2_lc, a2_rc, a2_vocab, a2_total,
+u AS (SELECT * FROM p UNPIVOT INCLUDE NULLS (cell FOR name IN (a1_grammar, a1_lc, a1_rc, a1_vocab, a1_total, a2_grammar, a2_lc, a2_rc, a2_vocab, a2_total,
       b1_grammar, b1_lc, b1_rc, b1_vocab, b1_total, b2_grammar, b2_lc, b2_rc, b2_vocab, b2_total,
-      c1_grammar, c1_lc, c1_rc, c1_vocab, c1_total, c2_grammar, c2_lc, c2_rc, c2_vocab, c2_total
-      INTO NAME name VALUE cell INCLUDE NULLS)
+      c1_grammar, c1_lc, c1_rc, c1_vocab, c1_total, c2_grammar, c2_lc, c2_rc, c2_vocab, c2_total)))
 SELECT u.export_id, u.tool_id, mc.metric_id,
        CASE WHEN cell IS NULL OR regexp_replace(cell, '^\\s+|\\s+$', '', 'g') = '' THEN 'Not Available'
             ELSE regexp_replace(cell, '^\\s+|\\s+$', '', 'g') END AS value,
@@ -306,10 +305,9 @@ def batch_measures(rows: DataFrame, catalog: DataFrame, skip_missing: bool = Tru
 
 
 LOAD_MEASURES_BATCH_SQL = """
-WITH u AS (UNPIVOT leaderboard_rows ON a1_grammar, a1_lc, a1_rc, a1_vocab, a1_total, a2_grammar, a2_lc, a2_rc, a2_vocab, a2_total,
+WITH u AS (SELECT * FROM leaderboard_rows UNPIVOT INCLUDE NULLS (cell FOR name IN (a1_grammar, a1_lc, a1_rc, a1_vocab, a1_total, a2_grammar, a2_lc, a2_rc, a2_vocab, a2_total,
       b1_grammar, b1_lc, b1_rc, b1_vocab, b1_total, b2_grammar, b2_lc, b2_rc, b2_vocab, b2_total,
-      c1_grammar, c1_lc, c1_rc, c1_vocab, c1_total, c2_grammar, c2_lc, c2_rc, c2_vocab, c2_total
-      INTO NAME name VALUE cell INCLUDE NULLS)
+      c1_grammar, c1_lc, c1_rc, c1_vocab, c1_total, c2_grammar, c2_lc, c2_rc, c2_vocab, c2_total)))
 SELECT u.export_id, u.row_no, u.llm, mc.metric_id,
        CASE WHEN regexp_matches(regexp_replace(cell, '^\\s+|\\s+$', '', 'g'), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
             THEN CAST(regexp_replace(cell, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS value
