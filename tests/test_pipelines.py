@@ -97,7 +97,7 @@ def _configs(base):
     out = {}
     for r in table(base, "run_configs"):
         try:
-            out[(r["run_id"], r["lang_folder"], r["model_folder"])] = json.loads(r["config_json"].lstrip("﻿"))
+            out[(r["run_id"], r["lang_folder"], r["model_folder"])] = json.loads(r["config_json"].lstrip("\ufeff"))
         except json.JSONDecodeError:
             pass
     return out
