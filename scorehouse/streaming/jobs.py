@@ -19,6 +19,7 @@ from scorehouse.sources.tables import read_table, table_path
 from scorehouse.streaming.sinks import FirstSeenSink, KeyedUpsertSink, run_to_end
 
 LATE_SECONDS = 3600
+RUN_BUCKETS = 32
 
 
 def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -81,7 +82,8 @@ def stream_late_results(spark: SparkSession, base: str, late_seconds: int = LATE
 def hourly_metric_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str) -> KeyedUpsertSink:
     """Hourly event-time windows per metric (trimmed, lower-cased) with distinct results, valued
     results and the mean value. Redeliveries are dropped by key state; there is no watermark,
-    so rows however late still update their window. Updated windows are upserted by day."""
+    so rows however late still update their window. Updated windows are upserted, rewriting
+    only the months they fall in."""
     stream = file_stream(spark, source, schema).dropDuplicates(["result_id"])
     agg = (stream.groupBy(F.window("observed_at", "1 hour").alias("w"), F.lower(strip_ws("metric_name")).alias("metric"))
            .agg(F.count(F.lit(1)).alias("results"), F.count("metric_value").alias("valued"),
@@ -89,9 +91,9 @@ def hourly_metric_stream(spark: SparkSession, source: str, schema, out: str, che
 
     def shape(batch: DataFrame) -> DataFrame:
         return batch.select(F.col("w.start").alias("window_start"), "metric", "results", "valued", "mean_value",
-                            F.to_date(F.col("w.start")).alias("day"))
+                            F.date_format(F.col("w.start"), "yyyy-MM").alias("month"))
 
-    sink = KeyedUpsertSink(spark, out, ["window_start", "metric"], "day", shape)
+    sink = KeyedUpsertSink(spark, out, ["window_start", "metric"], "month", shape)
     run_to_end(agg, sink, checkpoint, output_mode="update")
     return sink
 
@@ -110,14 +112,16 @@ def stream_metric_hourly(spark: SparkSession, base: str) -> DataFrame:
 
 def pass_rate_stream(spark: SparkSession, source: str, schema, configs: DataFrame, out: str, checkpoint: str) -> KeyedUpsertSink:
     """Verdict counts per folder and slice maintained as evaluation files arrive; each updated
-    group is judged against its folder's tolerance and upserted, partitioned by run."""
+    group is judged against its folder's tolerance and upserted. The sink is split into
+    ``RUN_BUCKETS`` hash buckets of run_id, so a batch rewrites only the buckets its runs fall in."""
     stream = file_stream(spark, source, schema)
     v = verdict("evaluation")
     counts = (stream.groupBy(*[F.lower(strip_ws("concern")).alias("concern") if c == "concern" else F.col(c) for c in SLICE])
               .agg(F.count_if(v == "Passed").alias("passed_nr"), F.count_if(v == "Failed").alias("failed_nr"),
                    F.count_if(v == "Error").alias("error_nr")))
     tol = tolerances(configs).checkpoint()
-    sink = KeyedUpsertSink(spark, out, SLICE, "run_id", lambda batch: judge(batch, tol))
+    bucket = F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).alias("run_bucket")
+    sink = KeyedUpsertSink(spark, out, SLICE, "run_bucket", lambda batch: judge(batch, tol).select("*", bucket))
     run_to_end(counts, sink, checkpoint, output_mode="update")
     return sink
 
