@@ -8,7 +8,9 @@ rows of each partition are counted, and the running offsets (one row per partiti
 their size is bounded by the partition count) are broadcast back and added.
 
 The order columns should form a total order; rows that tie keep an arbitrary but
-fixed relative order, since the checkpoint freezes it.
+fixed relative order, since the checkpoint freezes it. With no order columns the rows are
+numbered in their current partitioning, with no shuffle at all: the cheap way to give
+fact rows unique consecutive ids when their order does not matter.
 """
 
 from __future__ import annotations
@@ -21,17 +23,19 @@ from scorehouse.session import shared_dir
 _LOCAL_BITS = 33
 
 
-def with_ordinal(df: DataFrame, order: list, name: str = "ordinal", start: int = 1,
+def with_ordinal(df: DataFrame, order: list | None, name: str = "ordinal", start: int = 1,
                  partitions: int | None = None) -> DataFrame:
-    """``df`` with column ``name`` = position in ``order`` (ascending unless a Column says otherwise), from ``start``."""
+    """``df`` with column ``name`` = position in ``order`` (ascending unless a Column says
+    otherwise), from ``start``; with no ``order``, positions follow the current layout."""
     spark = df.sparkSession
-    shared_dir(spark)  # make sure a checkpoint folder is set
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(n, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    shared_dir(spark)
+    if order:
+        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+        laid_out = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    else:
+        laid_out = df
+    ranged = laid_out.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -47,8 +51,9 @@ def max_id(table: DataFrame, id_col: str) -> Column:
     return table.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()
 
 
-def assign_ids_above(new_rows: DataFrame, table: DataFrame, id_col: str, order: list, name: str | None = None) -> DataFrame:
-    """Give ``new_rows`` consecutive ids above ``max(table.id_col)`` in ``order``."""
+def assign_ids_above(new_rows: DataFrame, table: DataFrame, id_col: str, order: list | None,
+                     name: str | None = None) -> DataFrame:
+    """Give ``new_rows`` consecutive ids above ``max(table.id_col)`` in ``order`` (any order if None)."""
     name = name or id_col
     with_pos = with_ordinal(new_rows, order, name="_pos")
     return with_pos.withColumn(name, (max_id(table, id_col) + F.col("_pos")).cast("bigint")).drop("_pos")

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from scorehouse.functions.json import parse_config, parse_variant
 from scorehouse.functions.text import strip_ws
 from scorehouse.plans.common import job_warehouse, write_report
+from scorehouse.session import shared_dir
 from scorehouse.sources.tables import read_table
 
 FOLDER = ["run_id", "lang_folder", "model_folder"]
+WRITE_SPREAD = 8
 SLICE = FOLDER + ["provider", "model", "concern", "language", "input_type", "reflection_type"]
 EVALUATION_COLUMNS = ["run_id", "lang_folder", "model_folder", "file_name", "provider", "model", "concern", "language",
                       "input_type", "reflection_type", "template", "oracle_evaluation", "oracle_prediction", "evaluation"]
@@ -99,6 +101,7 @@ def flatten_json(df: DataFrame, keys: list[str], text_col: str, sep: str = "_",
     are checkpointed so the plan stays flat however deep the documents are.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     frontier = (df.select(*keys, parse_variant(text_col).alias("v"))
                 .where(F.col("v").isNotNull())
                 .withColumn("path", F.lit(None).cast("string")))
@@ -182,7 +185,10 @@ def ingest_bias_run_tree(spark: SparkSession, base: str) -> DataFrame:
     accepted, rejected = split_evaluations(read_table(spark, base, "bias_evaluations"))
     write_report(wh, "evaluation_quarantine", rejected)
     path = f"{wh.root}/bias_evaluations_typed"
-    (accepted.repartition("run_id", "file_name")
+    # Rows of one run go to at most WRITE_SPREAD tasks: few files per run, and a run holding
+    # a large share of all rows is still written in parallel.
+    spread = F.pmod(F.xxhash64(*EVALUATION_COLUMNS), F.lit(WRITE_SPREAD))
+    (accepted.repartition("run_id", spread)
      .write.mode("errorifexists").partitionBy("run_id").parquet(path))
     return spark.read.parquet(path).select(*EVALUATION_COLUMNS)
 

@@ -158,10 +158,13 @@ def ensure_observations(wh: Warehouse, named: DataFrame, description: str, obser
 
 
 def append_measure_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Append measure rows (every measure column but the id) with new consecutive ids; returns them with ids."""
+    """Append measure rows (every measure column but the id) with new consecutive ids; returns them with ids.
+
+    Fact rows are numbered in place (no sort): their ids must be unique and above the
+    current maximum, not in any particular order.
+    """
     measures = wh.read(MEASURE)
-    order = [c for c in ["observation_id", "metric_id", "measurand_id", "value"] if c in rows.columns]
-    numbered = assign_ids_above(rows, measures, "measure_id", order).checkpoint()
+    numbered = assign_ids_above(rows, measures, "measure_id", None)
     wh.append(MEASURE, numbered)
     return numbered
 
@@ -404,8 +407,7 @@ def append_measures(spark: SparkSession, base: str) -> DataFrame:
     metric_ids = (wh.read(METRIC).where(F.col("family") == "rag_raw")
                   .groupBy(F.col("name").alias("metric_name")).agg(F.min("metric_id").alias("metric_id")))
     with_ids = rows.join(metric_ids, "metric_name", "left")
-    numbered = assign_ids_above(with_ids, wh.read(MEASURE), "measure_id",
-                                ["run_id", "question_index", "paraphrase_number", "metric_name", "language", "value"])
+    numbered = assign_ids_above(with_ids, wh.read(MEASURE), "measure_id", None)
     wh.append(MEASURE, numbered.select("measure_id", "metric_id", F.lit(None).cast("bigint").alias("observation_id"),
                                        F.lit(None).cast("bigint").alias("measurand_id"), "value", "unit", "error",
                                        "uncertainty"))

@@ -28,6 +28,9 @@ from scorehouse.sources.tables import table_path
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None,
                  schemas: dict[str, StructType] | None = None):
+        from scorehouse.session import shared_dir
+
+        shared_dir(spark)  # checkpoints taken while loading go to the shared folder
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorehouse.operators.merge import keep_last
+from scorehouse.session import shared_dir
 from scorehouse.sources import fs
 
 
@@ -47,6 +48,7 @@ class FirstSeenSink:
 
 class KeyedUpsertSink:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], partition_col: str, transform=None):
+        shared_dir(spark)
         self.spark, self.path, self.keys, self.part, self.transform = spark, path.rstrip("/"), keys, partition_col, transform
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
