@@ -240,17 +240,22 @@ def melt_paired(rows: DataFrame, tools: DataFrame, catalog: DataFrame) -> tuple[
     """
     cols = score_columns(rows)
     keyed = rows.select("export_id", "row_no", strip_ws("llm").alias("llm_key"), *cols)
-    first = keep_last(keyed, ["export_id", "llm_key"], ["row_no"], descending=False)
+    # The first row per export and name is found on the narrow key columns and the wide rows
+    # are semi-joined back; identical copies of a re-loaded export collapse after the melt,
+    # where rows are narrow.
+    first_no = keyed.groupBy("export_id", "llm_key").agg(F.min("row_no").alias("row_no"))
+    first = keyed.join(first_no, ["export_id", "llm_key", "row_no"], "left_semi")
     tool_ids = tools.groupBy(strip_ws("name").alias("llm_key")).agg(F.min("tool_id").alias("tool_id"))
     paired = first.join(tool_ids, "llm_key")
-    unpaired = first.join(tool_ids, "llm_key", "left_anti").select("export_id", "row_no", "llm_key")
+    unpaired = first_no.join(tool_ids, "llm_key", "left_anti").select("export_id", "row_no", "llm_key")
     metrics = leaderboard_metrics(catalog)
     missing = metrics.where(~F.col("name").isin(cols))
-    cell = strip_ws("cell")
-    measures = (melt(paired, ["export_id", "tool_id"], cols, "name", "cell").join(metrics, "name")
-                .select("export_id", "tool_id", "metric_id",
-                        F.when(cell.isNull() | (cell == ""), F.lit("Not Available")).otherwise(cell).alias("value"),
-                        "unit"))
+    cleaned = paired.select("export_id", "tool_id", *[
+        F.when(strip_ws(c).isNull() | (strip_ws(c) == ""), F.lit("Not Available")).otherwise(strip_ws(c)).alias(c)
+        for c in cols])
+    measures = (melt(cleaned, ["export_id", "tool_id"], cols, "name", "value").join(metrics, "name")
+                .select("export_id", "tool_id", "metric_id", "value", "unit")
+                .dropDuplicates(["export_id", "tool_id", "metric_id"]))
     return measures, unpaired, missing
 
 
