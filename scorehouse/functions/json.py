@@ -32,3 +32,18 @@ def parse_config(c) -> Column:
     """The text as a typed config struct; NULL when the text is not valid JSON."""
     text = strip_bom(c)
     return F.when(F.try_parse_json(text).isNotNull(), F.from_json(text, CONFIG_SCHEMA))
+
+
+def json_key(*cols) -> Column:
+    """A JSON object of the given columns as text, for use as a natural key.
+
+    The text is re-serialised from the parsed value, so two descriptors that differ only in
+    spacing or key order give the same key.
+    """
+    text = F.to_json(F.struct(*[_col(c) for c in cols]))
+    return F.to_json(F.parse_json(text))
+
+
+def canonical_json(c) -> Column:
+    """JSON text re-serialised in a canonical form (sorted keys, no spacing); NULL when invalid."""
+    return F.to_json(parse_variant(c))

@@ -68,3 +68,9 @@ def any_null(cols) -> Column:
     for c in cols:
         out = out | _col(c).isNull()
     return out
+
+
+def fill_missing(c, text: str = "Not Available") -> Column:
+    """The value as text, or ``text`` when it is NULL or empty after stripping."""
+    s = strip_ws(_col(c).cast("string"))
+    return F.when(s.isNull() | (s == ""), F.lit(text)).otherwise(s)

@@ -24,10 +24,9 @@ def ensure_parent(wh: Warehouse, table: str, key: dict, defaults: dict | None =
     cond = F.lit(True)
     for k, v in key.items():
         cond = cond & (F.col(k) == F.lit(v))
-    found = df.where(cond).agg(F.min(id_col).alias("id"), F.max(F.lit(0)).alias("_")).collect()[0]["id"]
+    found, top = df.agg(F.min(F.when(cond, F.col(id_col))), F.coalesce(F.max(id_col), F.lit(0))).collect()[0]
     if found is not None:
         return int(found)
-    top = df.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).collect()[0]["m"]
     new_id = int(top) + 1
     row = {id_col: new_id, **key, **(defaults or {})}
     schema = wh.schema(table)
@@ -43,3 +42,19 @@ def write_report(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
 
 def utc_now_text() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
+def ensure_datashape(wh: Warehouse, descriptor_json: str) -> int:
+    """Id of the data shape whose descriptor is this JSON (compared in canonical form, so
+    spacing and key order do not matter), creating it when absent."""
+    from scorehouse.functions.json import canonical_json
+
+    shapes = wh.read("datashape")
+    canonical = wh.spark.range(1).select(canonical_json(F.lit(descriptor_json)).alias("k")).collect()[0]["k"]
+    if canonical is None:
+        raise ValueError("data shape descriptor is not valid JSON")
+    found = (shapes.where(canonical_json("accepted_target_values") == F.lit(canonical))
+             .agg(F.min("id").alias("id"), F.coalesce(F.max("id"), F.lit(0)).alias("_")).collect()[0]["id"])
+    if found is not None:
+        return int(found)
+    return ensure_parent(wh, "datashape", {"accepted_target_values": canonical})

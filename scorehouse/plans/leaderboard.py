@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorehouse.functions.numbers import decimal_or_null, int_or_null
-from scorehouse.functions.text import strip_ws, title_case
+from scorehouse.functions.text import fill_missing, strip_ws, title_case
 from scorehouse.operators.checks import fail_if
 from scorehouse.operators.mapping import map_columns as apply_mapping
 from scorehouse.operators.mapping import normalize_headers, pick_column
@@ -250,9 +250,7 @@ def melt_paired(rows: DataFrame, tools: DataFrame, catalog: DataFrame) -> tuple[
     unpaired = first_no.join(tool_ids, "llm_key", "left_anti").select("export_id", "row_no", "llm_key")
     metrics = leaderboard_metrics(catalog)
     missing = metrics.where(~F.col("name").isin(cols))
-    cleaned = paired.select("export_id", "tool_id", *[
-        F.when(strip_ws(c).isNull() | (strip_ws(c) == ""), F.lit("Not Available")).otherwise(strip_ws(c)).alias(c)
-        for c in cols])
+    cleaned = paired.select("export_id", "tool_id", *[fill_missing(c).alias(c) for c in cols])
     measures = (melt(cleaned, ["export_id", "tool_id"], cols, "name", "value").join(metrics, "name")
                 .select("export_id", "tool_id", "metric_id", "value", "unit")
                 .dropDuplicates(["export_id", "tool_id", "metric_id"]))

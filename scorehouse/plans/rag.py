@@ -19,7 +19,7 @@ from scorehouse.operators.keys import ensure_link, get_or_create
 from scorehouse.operators.merge import conform_to
 from scorehouse.operators.ordinals import assign_ids_above
 from scorehouse.operators.reshape import conditional_aggregate, melt
-from scorehouse.plans.common import ensure_parent, job_warehouse, utc_now_text, write_report
+from scorehouse.plans.common import ensure_datashape, ensure_parent, job_warehouse, utc_now_text, write_report
 from scorehouse.schema import ELEMENT, MEASURE, METRIC, OBSERVATION
 from scorehouse.sources.tables import read_table
 from scorehouse.sources.warehouse import Warehouse
@@ -30,6 +30,10 @@ SUMMARY_COLUMNS = ["total_rows_lang", "unique_strategies_lang"] + [
 ]
 
 
+# Data shape of a retrieval QA dataset: the scores it holds, each a ratio in [0, 1].
+QA_SHAPE = '{"scores": ["answer_relevancy", "context_precision", "context_recall", "faithfulness", "noise_sensitivity"], "range": [0, 1]}'
+
+
 def summary_unit(metric: str) -> str:
     """Unit of a summary metric: means are ratios, everything else counts."""
     return "ratio" if metric.startswith("avg_") else "count"
@@ -113,7 +117,7 @@ def ensure_metrics(wh: Warehouse, names_units: DataFrame, family: str, category:
 
 
 def ensure_datasets(wh: Warehouse, languages: DataFrame, project_id: int, language_col: str = "language",
-                    describe: str = "dataset for ") -> DataFrame:
+                    describe: str = "dataset for ", datashape_id: int | None = None) -> DataFrame:
     """A dataset element named ``Lang=<language>`` and its dataset row, sharing one id, per language.
 
     The parent is the lowest element with that exact name whose type is ``dataset`` in
@@ -136,7 +140,7 @@ def ensure_datasets(wh: Warehouse, languages: DataFrame, project_id: int, langua
                 .join(wh.read("dataset").select("id"), "id", "left_anti").checkpoint())
     wh.append("dataset", children.select("id", F.lit("rag").alias("source"), F.lit("1").alias("version"),
                                          F.lit(None).cast("string").alias("licensing"),
-                                         F.lit("Test").alias("dataset_type"), F.lit(None).cast("bigint").alias("datashape_id")))
+                                         F.lit("Test").alias("dataset_type"), F.lit(datashape_id).cast("bigint").alias("datashape_id")))
     flagged = mapping.join(children.select("dataset_name", F.lit(True).alias("child_created")), "dataset_name", "left")
     return flagged.join(named, "dataset_name").select(
         "language", F.col("element_id").alias("dataset_id"), F.col("created").alias("parent_created"),
@@ -185,7 +189,8 @@ def import_summary(wh: Warehouse, summary: DataFrame, project: str = "retrieval-
     tool_id = ensure_parent(wh, "tool_rows", {"name": tool}, {"source": "retrieval-qa", "version": "1"}, id_col="tool_id")
     names_units = long.select("metric_name", "unit").distinct()
     metric_map = ensure_metrics(wh, names_units, "rag_summary", category)
-    datasets = ensure_datasets(wh, long.select("language"), project_id)
+    shape_id = ensure_datashape(wh, QA_SHAPE)
+    datasets = ensure_datasets(wh, long.select("language"), project_id, datashape_id=shape_id)
     named = datasets.select(F.concat(F.lit("retrieval-qa summary "), F.col("dataset_name")).alias("obs_name"),
                             F.col("dataset_id").alias("dataset_2_id"), "language")
     observations = ensure_observations(wh, named, "per-language retrieval QA summary", "import_language_summary",

@@ -30,6 +30,7 @@ TABLE_SCHEMAS: dict[str, str] = {
     "dataset": "id bigint, source string, version string, licensing string, dataset_type string, datashape_id bigint",
     "model": "id bigint, pid string, data string, source string, licensing string, dataset_id bigint",
     "direct": "id bigint",
+    "datashape": "id bigint, accepted_target_values string",
     "metriccategory": "id bigint, name string, description string",
     "metriccategory_metric": "metrics bigint, category bigint",
 }

@@ -69,3 +69,21 @@ def test_normalize_header():
     assert normalize_header(" A1 GRAMMAR (%) ") == "a1_grammar"
     assert normalize_header("EXPORT ID") == "export_id"
     assert normalize_header("Size (B)") == "size_b"
+
+
+def test_fill_missing(spark):
+    from scorehouse.functions.text import fill_missing
+
+    assert one_col(spark, ["87.5", " 9 ", "", "  ", None], fill_missing) == ["87.5", "9", "Not Available", "Not Available",
+                                                                           "Not Available"]
+
+
+def test_json_keys_ignore_spacing_and_key_order(spark):
+    from scorehouse.functions.json import canonical_json, json_key
+
+    texts = ['{"b": 1, "a": [1, 2]}', '{"a":[1,2],"b":1}', '{ "a" : [ 1 , 2 ] , "b" : 1 }', "{bad"]
+    got = one_col(spark, texts, canonical_json)
+    assert got[0] == got[1] == got[2] and got[3] is None
+    df = spark.createDataFrame([("x", 1), ("x", 1)], "t string, n long")
+    keys = [r[0] for r in df.select(json_key("n", "t")).collect()]
+    assert keys[0] == keys[1] and keys[0] == one_col(spark, ['{"t": "x", "n": 1}'], canonical_json)[0]
