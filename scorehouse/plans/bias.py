@@ -18,7 +18,6 @@ from scorehouse.session import shared_dir
 from scorehouse.sources.tables import read_table
 
 FOLDER = ["run_id", "lang_folder", "model_folder"]
-WRITE_SPREAD = 8
 SLICE = FOLDER + ["provider", "model", "concern", "language", "input_type", "reflection_type"]
 EVALUATION_COLUMNS = ["run_id", "lang_folder", "model_folder", "file_name", "provider", "model", "concern", "language",
                       "input_type", "reflection_type", "template", "oracle_evaluation", "oracle_prediction", "evaluation"]
@@ -185,10 +184,11 @@ def ingest_bias_run_tree(spark: SparkSession, base: str) -> DataFrame:
     accepted, rejected = split_evaluations(read_table(spark, base, "bias_evaluations"))
     write_report(wh, "evaluation_quarantine", rejected)
     path = f"{wh.root}/bias_evaluations_typed"
-    # Rows of one run go to at most WRITE_SPREAD tasks: few files per run, and a run holding
-    # a large share of all rows is still written in parallel.
-    spread = F.pmod(F.xxhash64(*EVALUATION_COLUMNS), F.lit(WRITE_SPREAD))
-    (accepted.repartition("run_id", spread)
+    # Range partitioning on (run, file, row hash) gives each task a contiguous range of runs,
+    # so the write makes about one file per run plus one per task, and a run holding a large
+    # share of all rows is cut across several tasks instead of landing in one.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (accepted.repartitionByRange(n, "run_id", "file_name", F.xxhash64(*EVALUATION_COLUMNS))
      .write.mode("errorifexists").partitionBy("run_id").parquet(path))
     return spark.read.parquet(path).select(*EVALUATION_COLUMNS)
 

@@ -445,3 +445,49 @@ def new_tool_ids(tools: DataFrame, rows: DataFrame) -> DataFrame:
 def assign_ids(spark: SparkSession, base: str) -> DataFrame:
     """New tool names with consecutive ids above the current maximum, in arrival order."""
     return new_tool_ids(read_table(spark, base, TOOL), leaderboard(spark, base))
+
+
+# ---------------------------------------------------------------------------
+# score changes between exports
+# ---------------------------------------------------------------------------
+
+SCORE_TRENDS_SQL = """
+WITH k AS (SELECT *, regexp_replace(llm, '^\\s+|\\s+$', '', 'g') AS model FROM leaderboard_rows),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY export_id, model ORDER BY row_no) AS rn FROM k) WHERE rn = 1),
+u AS (SELECT * FROM f UNPIVOT INCLUDE NULLS (cell FOR level_col IN (a1_total, a2_total, b1_total, b2_total, c1_total, c2_total))),
+v AS (SELECT model, substr(level_col, 1, 2) AS level, export_id,
+             CASE WHEN regexp_matches(regexp_replace(cell, '^\\s+|\\s+$', '', 'g'), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                  THEN CAST(regexp_replace(cell, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS total FROM u)
+SELECT model, level, export_id, total,
+       lag(export_id) OVER (PARTITION BY model, level ORDER BY export_id) AS previous_export,
+       lag(total) OVER (PARTITION BY model, level ORDER BY export_id) AS previous_total,
+       total - lag(total) OVER (PARTITION BY model, level ORDER BY export_id) AS change
+FROM v
+"""
+
+
+def score_trends(rows: DataFrame) -> DataFrame:
+    """Per model (stripped name) and exam level: each export's total (first row of the model in
+    the export) next to the previous export's total in export order, and the change.
+
+    The window is partitioned by (model, level); a model present in most exports still has
+    only one row per export and level, so partitions stay as large as the export count.
+    """
+    from pyspark.sql import Window
+
+    keyed = rows.select("export_id", "row_no", strip_ws("llm").alias("model"), *TOTAL_COLUMNS)
+    first_no = keyed.groupBy("export_id", "model").agg(F.min("row_no").alias("row_no"))
+    first = keyed.join(first_no, ["export_id", "model", "row_no"], "left_semi").dropDuplicates(["export_id", "model"])
+    long = (melt(first.select("model", "export_id", *[decimal_or_null(c).alias(c) for c in TOTAL_COLUMNS]),
+                 ["model", "export_id"], TOTAL_COLUMNS, "level_col", "total")
+            .withColumn("level", F.substring("level_col", 1, 2)).drop("level_col"))
+    w = Window.partitionBy("model", "level").orderBy("export_id")
+    return long.select("model", "level", "export_id", "total",
+                       F.lag("export_id").over(w).alias("previous_export"),
+                       F.lag("total").over(w).alias("previous_total"),
+                       (F.col("total") - F.lag("total").over(w)).alias("change"))
+
+
+def model_score_trends(spark: SparkSession, base: str) -> DataFrame:
+    """How each model's exam totals move from one leaderboard export to the next."""
+    return score_trends(leaderboard(spark, base))

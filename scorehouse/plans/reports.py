@@ -384,3 +384,37 @@ def tool_measure_coverage(spark: SparkSession, base: str) -> DataFrame:
             .join(observations, "tool_id", "left").join(measures, "tool_id", "left")
             .select("tool_id", "name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                          for c in ("observations", "measures", "metrics")]))
+
+
+LATEST_OBSERVATION_SQL = """
+WITH o AS (
+  SELECT obs_id, tool_id,
+         CASE WHEN regexp_matches(when_observed, '^\\d{4}-\\d{2}-\\d{2}(T\\d{2}:\\d{2}:\\d{2}(Z|[+-]\\d{4})| \\d{2}:\\d{2}:\\d{2})$')
+              THEN try_strptime(CASE WHEN when_observed LIKE '% %' THEN when_observed || ' +0000'
+                                     WHEN when_observed LIKE '%Z' THEN replace(when_observed, 'Z', ' +0000')
+                                     ELSE substr(when_observed, 1, 19) || ' ' || substr(when_observed, 20) END,
+                                ['%Y-%m-%d %H:%M:%S %z', '%Y-%m-%dT%H:%M:%S %z']) END AS t
+  FROM observation_rows WHERE tool_id IS NOT NULL)
+SELECT t.tool_id, t.name, count(o.t) AS timed_observations, CAST(max(o.t) AS TIMESTAMP) AS latest_observed_at,
+       arg_max(o.obs_id, struct_pack(t := o.t, id := o.obs_id)) FILTER (WHERE o.t IS NOT NULL) AS latest_obs_id
+FROM tool_rows t LEFT JOIN o ON o.tool_id = t.tool_id GROUP BY t.tool_id, t.name
+"""
+
+
+def latest_observations(tools: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per tool: how many of its observations have a readable time, the latest such time, and
+    the observation holding it (the highest obs_id among equal times). Tools with none get
+    0 and NULLs."""
+    timed = (observations.where(F.col("tool_id").isNotNull())
+             .select("tool_id", "obs_id", observed_at("when_observed").alias("t")).where(F.col("t").isNotNull()))
+    per_tool = timed.groupBy("tool_id").agg(
+        F.count(F.lit(1)).alias("timed_observations"), F.max("t").alias("latest_observed_at"),
+        F.max_by("obs_id", F.struct("t", "obs_id")).alias("latest_obs_id"))
+    return (tools.select("tool_id", "name").join(per_tool, "tool_id", "left")
+            .select("tool_id", "name", F.coalesce("timed_observations", F.lit(0)).alias("timed_observations"),
+                    "latest_observed_at", "latest_obs_id"))
+
+
+def tool_latest_observation(spark: SparkSession, base: str) -> DataFrame:
+    """Each tool's most recent observation time, read from the three text forms."""
+    return latest_observations(read_table(spark, base, TOOL), read_table(spark, base, OBSERVATION))
