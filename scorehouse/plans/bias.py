@@ -1,4 +1,4 @@
-"""Bias-test runs: verdict counts and pass rates judged against each run's tolerance,
+"""Bias-test runs: verdict counts and pass rates checked against each run's tolerance,
 run-config flattening, run-tree ingestion, and reports over all runs.
 
 Rows come from ``<run>/<language>/<model>/`` folders (``run_id``, ``lang_folder``,
@@ -145,7 +145,7 @@ def verdict_counts(evaluations: DataFrame) -> DataFrame:
                  F.count_if(v == "Error").alias("error_nr")))
 
 
-def judge(counts: DataFrame, tolerance: DataFrame) -> DataFrame:
+def apply_tolerance(counts: DataFrame, tolerance: DataFrame) -> DataFrame:
     """Pass rates per slice and the verdict against the folder's tolerance for the concern."""
     total = F.col("passed_nr") + F.col("failed_nr")
     rate = lambda n: F.when(total == 0, F.lit(0.0)).otherwise(F.col(n) / total)
@@ -160,9 +160,9 @@ def judge(counts: DataFrame, tolerance: DataFrame) -> DataFrame:
 
 
 def pass_rate_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Verdict counts and pass rates per folder and slice, judged against the run's tolerance."""
+    """Verdict counts and pass rates per folder and slice, checked against the run's tolerance."""
     counts = verdict_counts(read_table(spark, base, "bias_evaluations"))
-    return judge(counts, tolerances(read_table(spark, base, "run_configs")))
+    return apply_tolerance(counts, tolerances(read_table(spark, base, "run_configs")))
 
 
 # ---------------------------------------------------------------------------

@@ -174,7 +174,7 @@ def append_measure_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def import_summary(wh: Warehouse, summary: DataFrame, project: str = "retrieval-qa",
-                   configuration: str = "retrieval-qa summary", tool: str = "retrieval-qa pipeline",
+                   configuration: str = "retrieval-qa summary", tool: str = "retrieval-qa system",
                    category: str = "rag_summary", when: str | None = None) -> ImportResult:
     """Import a per-language summary as measures: parents first, then metrics, datasets,
     observations and finally the measures (one per language and summary column)."""

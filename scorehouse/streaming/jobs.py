@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scorehouse.functions.text import strip_ws
 from scorehouse.operators.keys import lookup_key
-from scorehouse.plans.bias import SLICE, judge, tolerances, verdict
+from scorehouse.plans.bias import SLICE, apply_tolerance, tolerances, verdict
 from scorehouse.session import run_dir
 from scorehouse.sources.tables import read_table, table_path
 from scorehouse.streaming.sinks import FirstSeenSink, KeyedUpsertSink, run_to_end
@@ -112,7 +112,7 @@ def stream_metric_hourly(spark: SparkSession, base: str) -> DataFrame:
 
 def pass_rate_stream(spark: SparkSession, source: str, schema, configs: DataFrame, out: str, checkpoint: str) -> KeyedUpsertSink:
     """Verdict counts per folder and slice maintained as evaluation files arrive; each updated
-    group is judged against its folder's tolerance and upserted. The sink is split into
+    group is checked against its folder's tolerance and upserted. The sink is split into
     ``RUN_BUCKETS`` hash buckets of run_id, so a batch rewrites only the buckets its runs fall in."""
     stream = file_stream(spark, source, schema)
     v = verdict("evaluation")
@@ -121,7 +121,7 @@ def pass_rate_stream(spark: SparkSession, source: str, schema, configs: DataFram
                    F.count_if(v == "Error").alias("error_nr")))
     tol = tolerances(configs).checkpoint()
     bucket = F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).alias("run_bucket")
-    sink = KeyedUpsertSink(spark, out, SLICE, "run_bucket", lambda batch: judge(batch, tol).select("*", bucket))
+    sink = KeyedUpsertSink(spark, out, SLICE, "run_bucket", lambda batch: apply_tolerance(batch, tol).select("*", bucket))
     run_to_end(counts, sink, checkpoint, output_mode="update")
     return sink
 
