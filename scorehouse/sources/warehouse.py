@@ -41,9 +41,10 @@ class Warehouse:
         base = f"{self.root}/{name}"
         committed = []
         for entry in fs.list_names(self.spark, base, dirs_only=True):
-            if fs.exists(self.spark, f"{base}/{entry}/_SUCCESS"):
-                committed.append(entry)
-        return committed
+            number = entry.split("-")[0]
+            if number.isdigit() and fs.exists(self.spark, f"{base}/{entry}/_SUCCESS"):
+                committed.append((int(number), entry))
+        return [entry for _, entry in sorted(committed)]
 
     def _next_version(self, name: str, kind: str) -> str:
         entries = fs.list_names(self.spark, f"{self.root}/{name}", dirs_only=True)
@@ -115,3 +116,11 @@ class Warehouse:
         obs = Observation(f"append_{name}")
         self.conform(name, df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         return int(obs.get.get("rows", 0) or 0)
+
+    def compact(self, name: str, files: int | None = None) -> DataFrame:
+        """Rewrite the current table (base plus appends) as one new version, optionally into
+        ``files`` files, so reads stop listing many small append folders."""
+        current = self.read(name)
+        if files:
+            current = current.repartition(files)
+        return self.overwrite(name, current)

@@ -88,3 +88,28 @@ def test_conformed_append_keeps_shared_fields(spark):
     assert out.columns == ["run_id", "score", "note"] and out.collect()[0].note is None
     with pytest.raises(ValueError):
         conform_to(df, [("absent", "string")])
+
+
+def test_warehouse_versions_append_rewrite_and_compact(spark, scratch):
+    from pyspark.sql.types import StructType
+
+    from scorehouse.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch, schemas={"t": StructType.fromDDL("id long, v string")})
+    assert wh.read("t").count() == 0
+    assert wh.append("t", spark.createDataFrame([(1, "a")], "id long, v string")) == 1
+    assert wh.append("t", spark.createDataFrame([(2, "b"), (3, None)], "id long, v string")) == 2
+    assert wh.append("t", spark.createDataFrame([], "id long, v string")) == 0
+    assert sorted(tuple(r) for r in wh.read("t").collect()) == [(1, "a"), (2, "b"), (3, None)]
+    wh.overwrite("t", wh.read("t").where("id > 1"))
+    wh.append("t", spark.createDataFrame([(4, "d")], "id long, v string"))
+    assert sorted(r.id for r in wh.read("t").collect()) == [2, 3, 4]
+    wh.compact("t", files=1)
+    assert len(wh.paths("t")) == 1 and sorted(r.id for r in wh.read("t").collect()) == [2, 3, 4]
+    # A version whose write never committed is ignored.
+    import os
+    os.makedirs(os.path.join(scratch, "t", "99999-append"))
+    assert sorted(r.id for r in wh.read("t").collect()) == [2, 3, 4]
+    wh.append("t", spark.createDataFrame([(5, "e")], "id long, v string"))
+    assert wh.paths("t")[-1].endswith("100000-append")
+    assert sorted(r.id for r in wh.read("t").collect()) == [2, 3, 4, 5]
