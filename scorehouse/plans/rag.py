@@ -102,7 +102,7 @@ def ensure_metrics(wh: Warehouse, names_units: DataFrame, family: str, category:
     ``direct`` subtype row and, given a category, its link). Returns ``metric_name, metric_id``."""
     metrics = wh.read(METRIC)
     direct_key = F.when(F.lower(strip_ws("type_spec")) == "direct", F.col("name"))
-    mapping = get_or_create(names_units, "metric_name", metrics, direct_key, "metric_id").checkpoint()
+    mapping = get_or_create(names_units, "metric_name", metrics, direct_key, "metric_id")
     created = (mapping.where("created").join(names_units, "metric_name")
                .select("metric_id", F.col("metric_name").alias("name"), F.col("unit").alias("description"),
                        F.lit("direct").alias("type_spec"), F.lit(family).alias("family")))
@@ -128,9 +128,8 @@ def ensure_datasets(wh: Warehouse, languages: DataFrame, project_id: int, langua
     named = langs.withColumn("dataset_name", F.concat(F.lit("Lang="), F.col("language")))
     elements = wh.read(ELEMENT)
     key = F.when(F.lower(strip_ws("type_spec")) == "dataset", F.col("name"))
-    mapping = (get_or_create(named.select("dataset_name", "language"), "dataset_name", elements, key, "element_id",
-                             order=["language"])
-               .checkpoint())
+    mapping = get_or_create(named.select("dataset_name", "language"), "dataset_name", elements, key, "element_id",
+                            order=["language"])
     new_parents = (mapping.where("created").join(named, "dataset_name")
                    .select("element_id", F.col("dataset_name").alias("name"),
                            F.concat(F.lit(describe), F.col("language")).alias("description"),
@@ -152,7 +151,7 @@ def ensure_observations(wh: Warehouse, named: DataFrame, description: str, obser
     """Observation id per ``obs_name`` (exact), creating missing ones with the given
     ``dataset_2_id``. ``named`` has ``obs_name, dataset_2_id``; returns it with ``obs_id``."""
     obs = wh.read(OBSERVATION)
-    mapping = get_or_create(named.select("obs_name"), "obs_name", obs, F.col("name"), "obs_id").checkpoint()
+    mapping = get_or_create(named.select("obs_name"), "obs_name", obs, F.col("name"), "obs_id")
     created = (mapping.where("created").join(named, "obs_name")
                .select("obs_id", F.col("obs_name").alias("name"), F.lit(description).alias("description"),
                        F.lit(observer).alias("observer"), F.lit(when).alias("when_observed"), "dataset_2_id",
@@ -168,7 +167,7 @@ def append_measure_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
     current maximum, not in any particular order.
     """
     measures = wh.read(MEASURE)
-    numbered = assign_ids_above(rows, measures, "measure_id", None)
+    numbered = assign_ids_above(rows, measures, "measure_id", None).checkpoint(eager=True)
     wh.append(MEASURE, numbered)
     return numbered
 
@@ -495,7 +494,7 @@ def import_slices(wh: Warehouse, means: DataFrame, project: str = "retrieval-qa"
     elements = wh.read(ELEMENT)
     key = F.when(F.lower(strip_ws("type_spec")) == "dataset", F.col("name"))
     slices = means.select(F.col("slice").alias("name")).distinct()
-    element_map = get_or_create(slices, "name", elements, key, "element_id").checkpoint()
+    element_map = get_or_create(slices, "name", elements, key, "element_id")
     wh.append(ELEMENT, element_map.where("created").select(
         "element_id", "name", F.concat(F.lit("slice "), F.col("name")).alias("description"),
         F.lit("dataset").alias("type_spec"), F.lit(project_id).cast("bigint").alias("project_id")))
