@@ -38,8 +38,9 @@ def build_session(master: str | None = None, app_name: str = "scorehouse",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    On a cluster this is ``spark.checkpoint.dir``, which every executor can reach. When
-    the session has none (a local run or a test), a fresh folder is made and set.
+    On a cluster this is ``spark.checkpoint.dir``, which every executor can reach; a cluster
+    session without one is an error. A local session without one (a test, a laptop run)
+    gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -50,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="scorehouse-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
