@@ -23,8 +23,7 @@ def melt(df: DataFrame, ids: list[str], columns: list[str], name: str = "metric_
     return src.unpivot(ids, columns, name, value)
 
 
-def conditional_aggregate(df: DataFrame, keys: list[str], pivot_col: Column, value: Column,
-                          columns: dict[str, tuple]) -> DataFrame:
+def conditional_aggregate(df: DataFrame, keys: list[str], value: Column, columns: dict[str, tuple]) -> DataFrame:
     """Pivot by conditional aggregation.
 
     ``columns`` maps an output column to ``(aggregate function, condition)``; the value

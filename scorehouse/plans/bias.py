@@ -8,7 +8,7 @@ folder's config may repeat).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorehouse.functions.json import parse_config, parse_variant

@@ -116,9 +116,6 @@ def dedupe_keep_last(spark: SparkSession, base: str) -> DataFrame:
     return keep_last(rows, ["export_id", "llm_key"], ["row_no"])
 
 
-PREVIEW_COLUMNS_NOTE = "columns lists the table's column names in schema order"
-
-
 def preview_rows(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows of every export with the table's column names.
 
@@ -212,9 +209,6 @@ def pair_with_fallback(spark: SparkSession, base: str) -> DataFrame:
     return paired
 
 
-MATCH_CATALOG_NOTE = "present is true when the catalog name is a leaderboard column"
-
-
 def match_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Catalog metrics split into those that are leaderboard columns and those that are not."""
     cols = leaderboard(spark, base).columns

@@ -236,7 +236,7 @@ def pivot_summary(measures: DataFrame, metrics: DataFrame, elements: DataFrame)
     for name in SUMMARY_COLUMNS:
         fn = F.max if name in ("total_rows_lang", "unique_strategies_lang") else (F.avg if name.startswith("avg_") else F.sum)
         columns[name] = (fn, fits(name))
-    return conditional_aggregate(joined, ["language"], F.col("metric_name"), num, columns).select("language", *SUMMARY_COLUMNS)
+    return conditional_aggregate(joined, ["language"], num, columns).select("language", *SUMMARY_COLUMNS)
 
 
 PIVOT_BY_UNIT_SQL = """
@@ -304,7 +304,7 @@ def pivot_max_report(measures: DataFrame, metrics: DataFrame, elements: DataFram
     """One row per language with the largest numeric value of each listed metric."""
     joined = _language_measures(measures, metrics, elements).where(F.col("metric_name").isin(names))
     columns = {n: (F.max, F.col("metric_name") == n) for n in names}
-    return conditional_aggregate(joined, ["language"], F.col("metric_name"), decimal_or_null("value"), columns)
+    return conditional_aggregate(joined, ["language"], decimal_or_null("value"), columns)
 
 
 def pivot_max(spark: SparkSession, base: str) -> DataFrame:
@@ -347,11 +347,6 @@ RAG_TYPED_COLUMNS = ["run_id", "language", "question_index", "paraphrase_number"
                      "question", "answer"] + SCORES
 
 
-def _bool_text(c):
-    t = F.lower(strip_ws(c))
-    return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False))
-
-
 def validate_rag_results(rag: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split results into accepted rows (typed and normalised) and quarantined rows (no language).
 

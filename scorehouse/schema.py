@@ -31,6 +31,7 @@ TABLE_SCHEMAS: dict[str, str] = {
     "model": "id bigint, pid string, data string, source string, licensing string, dataset_id bigint",
     "direct": "id bigint",
     "datashape": "id bigint, accepted_target_values string",
+    "metric": "metric_id bigint, name string, description string, type_spec string",
     "metriccategory": "id bigint, name string, description string",
     "metriccategory_metric": "metrics bigint, category bigint",
 }

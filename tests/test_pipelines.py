@@ -40,7 +40,6 @@ def test_round_trip_is_exact(spark, small, odd):
 def test_metric_catalog_load_is_idempotent(spark, small):
     batch = read_table(spark, small, METRIC)
     wh = job_warehouse(spark, small, "test_catalog")
-    wh.schemas["metric"] = loading.StructTypeDDL.metric(spark)
     once = wh.overwrite("metric", loading.load_catalog(wh.read("metric"), batch))
     twice = loading.load_catalog(once, batch)
     assert sorted(once.collect()) == sorted(twice.collect())
