@@ -35,6 +35,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir
         self.schemas = dict(schemas or {})
+        self.last_written = 0
+        self.appended: dict[str, int] = {}  # rows appended per table through this object
 
     # -- versions ---------------------------------------------------------------
     def _versions(self, name: str) -> list[str]:
@@ -92,11 +94,16 @@ class Warehouse:
         ])
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the table with ``df`` as a new version and return the table read back."""
+        """Replace the table with ``df`` as a new version and return the table read back.
+        The number of rows written is kept in ``last_written``."""
+        from pyspark.sql import Observation
+
         if name not in self.schemas:
             self.schemas[name] = df.schema
         path = self._next_version(name, "rewrite")
-        self.conform(name, df).write.mode("errorifexists").parquet(path)
+        obs = Observation(f"rewrite_{name}")
+        self.conform(name, df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self.last_written = int(obs.get.get("rows", 0) or 0)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> int:
@@ -115,7 +122,9 @@ class Warehouse:
         path = self._next_version(name, "append")
         obs = Observation(f"append_{name}")
         self.conform(name, df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        return int(obs.get.get("rows", 0) or 0)
+        self.last_written = int(obs.get.get("rows", 0) or 0)
+        self.appended[name] = self.appended.get(name, 0) + self.last_written
+        return self.last_written
 
     def compact(self, name: str, files: int | None = None) -> DataFrame:
         """Rewrite the current table (base plus appends) as one new version, optionally into
