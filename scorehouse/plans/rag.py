@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scorehouse.functions.numbers import decimal_or_null, nan_to_null, unit_interval_or_null
 from scorehouse.functions.text import strip_ws
 from scorehouse.operators.keys import ensure_link, get_or_create
-from scorehouse.operators.merge import conform_to
+from scorehouse.operators.merge import conform_to, update_by_key
 from scorehouse.operators.ordinals import assign_ids_above
 from scorehouse.operators.reshape import conditional_aggregate, melt
 from scorehouse.plans.common import ensure_datashape, ensure_parent, job_warehouse, utc_now_text, write_report
@@ -480,7 +480,10 @@ def slice_means(df: DataFrame, slice_col: str) -> DataFrame:
 
 def import_slices(wh: Warehouse, means: DataFrame, project: str = "retrieval-qa", when: str | None = None) -> DataFrame:
     """Register each averaged column as a direct metric (description = its name) and each slice as
-    a dataset element named by the slice, then append one measure per slice and column."""
+    a dataset element named by the slice, then append one measure per slice and column.
+
+    Metrics and elements that already exist are refreshed (their description rewritten), so a
+    rerun creates nothing twice and leaves them as a first run would."""
     when = when or utc_now_text()
     means = means.checkpoint()
     project_id = ensure_parent(wh, "project", {"name": project}, {"status": "Created"})
@@ -493,6 +496,10 @@ def import_slices(wh: Warehouse, means: DataFrame, project: str = "retrieval-qa"
     wh.append(ELEMENT, element_map.where("created").select(
         "element_id", "name", F.concat(F.lit("slice "), F.col("name")).alias("description"),
         F.lit("dataset").alias("type_spec"), F.lit(project_id).cast("bigint").alias("project_id")))
+    refreshed_metrics = metric_map.select("metric_id", F.col("metric_name").alias("_description"))
+    wh.overwrite(METRIC, update_by_key(wh.read(METRIC), refreshed_metrics, "metric_id", {"description": "_description"}))
+    refreshed_elements = element_map.select("element_id", F.concat(F.lit("slice "), F.col("name")).alias("_description"))
+    wh.overwrite(ELEMENT, update_by_key(wh.read(ELEMENT), refreshed_elements, "element_id", {"description": "_description"}))
     wh.append("dataset", element_map.select(F.col("element_id").alias("id"))
               .join(wh.read("dataset").select("id"), "id", "left_anti")
               .select("id", F.lit("rag").alias("source"), F.lit("1").alias("version")))

@@ -190,3 +190,19 @@ def test_zip_and_observations_agree(spark, small):
     zipped = {r.pos: (r.eval_id, r.tool_id) for r in loading.zip_by_position(spark, small).collect()}
     built = {r.pair_no: (r.eval_id, r.tool_id) for r in loading.build_observations(spark, small).collect()}
     assert zipped == built
+
+
+def test_slice_import_twice_refreshes_and_creates_nothing(spark, small):
+    wh = job_warehouse(spark, small, "test_slices")
+    means = rag.slice_means(read_table(spark, small, "rag_results"), "language")
+    rag.import_slices(wh, means, when="2026-01-01T00:00:00Z")
+    tables = {t: sorted(tuple(r) for r in wh.read(t).collect()) for t in (METRIC, ELEMENT, "dataset")}
+    rag.import_slices(wh, means, when="2026-01-01T00:00:00Z")
+    assert {t: sorted(tuple(r) for r in wh.read(t).collect()) for t in tables} == tables
+    names = {r.name: r.description for r in wh.read(METRIC).where(F.col("name") == "faithfulness").collect()}
+    assert names == {"faithfulness": "faithfulness"}
+
+
+def test_replace_measures_is_idempotent(spark, odd):
+    once = reports.latest_measures(read_table(spark, odd, MEASURE)).checkpoint()
+    assert sorted(tuple(r) for r in reports.latest_measures(once).collect()) == sorted(tuple(r) for r in once.collect())
