@@ -79,12 +79,23 @@ def stream_late_results(spark: SparkSession, base: str, late_seconds: int = LATE
     return sink.result().where(F.col("lag_seconds") > late_seconds)
 
 
-def hourly_metric_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str) -> KeyedUpsertSink:
+def hourly_metric_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
+                         allowed_lateness: str | None = None) -> KeyedUpsertSink:
     """Hourly event-time windows per metric (trimmed, lower-cased) with distinct results, valued
-    results and the mean value. Redeliveries are dropped by key state; there is no watermark,
-    so rows however late still update their window. Updated windows are upserted, rewriting
-    only the months they fall in."""
-    stream = file_stream(spark, source, schema).dropDuplicates(["result_id"])
+    results and the mean value. Updated windows are upserted, rewriting only the months they
+    fall in.
+
+    By default redeliveries are dropped by key state and there is no watermark, so rows however
+    late still update their window (state grows with the distinct result ids). With
+    ``allowed_lateness`` (for example ``"7 days"``) a watermark on the observed time bounds the
+    state: redelivery keys and windows older than that are dropped from state, and rows later
+    than that are ignored.
+    """
+    stream = file_stream(spark, source, schema)
+    if allowed_lateness:
+        stream = stream.withWatermark("observed_at", allowed_lateness).dropDuplicatesWithinWatermark(["result_id"])
+    else:
+        stream = stream.dropDuplicates(["result_id"])
     agg = (stream.groupBy(F.window("observed_at", "1 hour").alias("w"), F.lower(strip_ws("metric_name")).alias("metric"))
            .agg(F.count(F.lit(1)).alias("results"), F.count("metric_value").alias("valued"),
                 F.avg("metric_value").alias("mean_value")))
