@@ -16,7 +16,7 @@ from scorehouse.operators.keys import lookup_key
 from scorehouse.plans.bias import SLICE, apply_tolerance, tolerances, verdict
 from scorehouse.session import run_dir
 from scorehouse.sources.tables import read_table, table_path
-from scorehouse.streaming.sinks import FirstSeenSink, KeyedUpsertSink, run_to_end
+from scorehouse.streaming.sinks import FirstSeenSink, KeyedUpsertSink, first_copies, run_to_end
 
 LATE_SECONDS = 3600
 RUN_BUCKETS = 32
@@ -38,8 +38,9 @@ def _source(base: str, name: str) -> str:
 
 def dedupe_results(spark: SparkSession, source: str, schema, out: str, checkpoint: str, transform=None) -> FirstSeenSink:
     """Stream results and append each result_id once (its earliest-received copy) to ``out``."""
-    sink = FirstSeenSink(spark, out, "result_id", ["received_at"], transform)
-    run_to_end(file_stream(spark, source, schema), sink, checkpoint)
+    sink = FirstSeenSink(spark, out, "result_id", schema.names, transform)
+    run_to_end(first_copies(file_stream(spark, source, schema), "result_id", "received_at"), sink, checkpoint,
+               output_mode="update")
     return sink
 
 

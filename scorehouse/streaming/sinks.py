@@ -1,9 +1,13 @@
 """Idempotent micro-batch sinks on plain Parquet folders.
 
-``FirstSeenSink`` appends, per batch, the rows whose key has never been written before
-(within a batch, the first copy in ``order``). Each batch writes its own folder
-``_batch=<id>`` in overwrite mode and only compares against folders of earlier batches,
-so replaying a batch after a crash rewrites exactly the same rows.
+``first_copies`` keeps, in the streaming state store, the earliest copy of every key (by an
+order column) together with the micro-batch times at which the key was first and last seen.
+A key whose first and last sightings fall in the current batch is new; ``FirstSeenSink``
+writes exactly those rows to the batch's own folder ``_batch=<id>`` in overwrite mode, so a
+batch replayed after a crash rewrites the same rows and nothing is compared with earlier
+output. The state lives with the stream (use the RocksDB state store for large key counts).
+The batch time comes from the stream's offset log, so a replayed batch sees the same time;
+consecutive batches have distinct times because each takes far longer than a millisecond.
 
 ``KeyedUpsertSink`` keeps one row per key. A batch's rows replace the stored rows with the
 same key; only the partitions the batch touches are rewritten (dynamic partition
@@ -15,14 +19,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorehouse.operators.merge import keep_last
 from scorehouse.session import shared_dir
 from scorehouse.sources import fs
 
 
+def first_copies(stream: DataFrame, key: str, order: str) -> DataFrame:
+    """Streaming aggregate (update mode): per key, the earliest row by ``order`` plus the
+    micro-batch times it was first and last seen (``current_timestamp()`` is the batch time)."""
+    rest = [c for c in stream.columns if c != key]
+    return (stream.withColumn("_seen", F.current_timestamp()).groupBy(key)
+            .agg(F.min_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_row"),
+                 F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen")))
+
+
 class FirstSeenSink:
-    def __init__(self, spark: SparkSession, path: str, key: str, order: list[str], transform=None):
-        self.spark, self.path, self.key, self.order, self.transform = spark, path.rstrip("/"), key, order, transform
+    def __init__(self, spark: SparkSession, path: str, key: str, columns: list[str], transform=None):
+        self.spark, self.path, self.key, self.columns, self.transform = spark, path.rstrip("/"), key, columns, transform
 
     def read(self) -> DataFrame | None:
         if not fs.list_names(self.spark, self.path, dirs_only=True):
@@ -30,14 +42,11 @@ class FirstSeenSink:
         return self.spark.read.parquet(self.path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = keep_last(batch, [self.key], self.order, descending=False)
-        existing = self.read()
-        if existing is not None:
-            seen = existing.where(F.col("_batch") < batch_id).select(self.key)
-            firsts = firsts.join(seen, self.key, "left_anti")
+        new = (batch.where(F.col("_first_seen") == F.col("_last_seen"))
+               .select(*[F.col(self.key) if c == self.key else F.col(f"_row.{c}").alias(c) for c in self.columns]))
         if self.transform is not None:
-            firsts = self.transform(firsts)
-        firsts.write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
+            new = self.transform(new)
+        new.write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
 
     def result(self) -> DataFrame:
         existing = self.read()
