@@ -85,3 +85,27 @@ def test_checks_fail_when_asked(spark):
     assert {r.policy: r.dataset_id for r in dataset_choice(elements, ["lowest", "highest"]).collect()} == {"lowest": 3, "highest": 5}
     with pytest.raises(Exception, match="exactly one"):
         dataset_choice(elements, ["single"]).collect()
+
+
+def test_upsert_spec_null_keys_insert_without_id_clashes(spark, scratch):
+    wh = _warehouse(spark, scratch, [(1, "a", "keep"), (5, "b", "keep")])
+    rows = spark.createDataFrame([("new", "x"), (None, "n1"), ("a", "y"), (None, "n2")], "n string, k string")
+    spec = {"table": "parent", "mode": "upsert", "key": ["name"], "columns": {"name": {"from": "n"}, "kind": {"from": "k"}}}
+    out = sorted(tuple(r) for r in load_spec(wh, rows, spec, "pid").collect())
+    assert out == [(1, "a", "y"), (5, "b", "keep"), (6, "new", "x"), (7, None, "n1"), (8, None, "n2")]
+
+
+def test_lookup_probe_is_cast_to_the_key_type(spark, scratch):
+    wh = _warehouse(spark, scratch, [(1, "a", "k")])
+    rows = spark.createDataFrame([("1",), ("2",), ("x",)], "p string")
+    spec = {"table": "child", "columns": {
+        "parent_id": {"lookup": {"table": "parent", "get": "name", "match": {"pid": {"from": "p", "as_type": "int"}}}},
+        "label": {"from": "p"}}}
+    got = sorted((r.label, r.parent_id) for r in apply_spec_rows(wh, rows, spec))
+    assert got == [("1", "a"), ("2", None), ("x", None)]
+
+
+def apply_spec_rows(wh, rows, spec):
+    from scorehouse.plans.loading import apply_spec
+
+    return apply_spec(wh, rows, spec).collect()
