@@ -113,3 +113,10 @@ def test_warehouse_versions_append_rewrite_and_compact(spark, scratch):
     wh.append("t", spark.createDataFrame([(5, "e")], "id long, v string"))
     assert wh.paths("t")[-1].endswith("100000-append")
     assert sorted(r.id for r in wh.read("t").collect()) == [2, 3, 4, 5]
+
+
+def test_keep_last_ties_resolve_the_same_way_every_time(spark):
+    rows = [("k", 1, f"v{i}") for i in range(20)]
+    df = spark.createDataFrame(rows, "k string, ord long, v string")
+    picks = {keep_last(df.repartition(n), ["k"], ["ord"]).collect()[0].v for n in (1, 4, 9)}
+    assert len(picks) == 1
