@@ -33,6 +33,20 @@ def score_columns(df: DataFrame) -> list[str]:
     return [c for c in SCORE_COLUMNS if c in df.columns]
 
 
+def first_rows(keyed: DataFrame, keys: list[str], order: str = "row_no") -> DataFrame:
+    """One row per key: the lowest ``order``, ties broken by the lowest row hash, so identical
+    copies collapse and differing rows that tie are always resolved the same way.
+
+    The choice is made on narrow columns (keys, order, hash) and the wide rows are
+    semi-joined back, so no aggregate carries the wide rows.
+    """
+    values = [c for c in keyed.columns if c not in keys]
+    hashed = keyed.withColumn("_h", F.xxhash64(*[F.col(f"`{c}`") for c in values]))
+    chosen = (hashed.groupBy(*keys).agg(F.min(F.struct(F.col(order), F.col("_h"))).alias("_f"))
+              .select(*keys, F.col(f"_f.{order}").alias(order), F.col("_f._h").alias("_h")))
+    return hashed.join(chosen, [*keys, order, "_h"], "left_semi").dropDuplicates([*keys]).drop("_h")
+
+
 # ---------------------------------------------------------------------------
 # mapping and cleaning
 # ---------------------------------------------------------------------------
@@ -234,11 +248,8 @@ def melt_paired(rows: DataFrame, tools: DataFrame, catalog: DataFrame) -> tuple[
     """
     cols = score_columns(rows)
     keyed = rows.select("export_id", "row_no", strip_ws("llm").alias("llm_key"), *cols)
-    # The first row per export and name is found on the narrow key columns and the wide rows
-    # are semi-joined back; identical copies of a re-loaded export collapse after the melt,
-    # where rows are narrow.
-    first_no = keyed.groupBy("export_id", "llm_key").agg(F.min("row_no").alias("row_no"))
-    first = keyed.join(first_no, ["export_id", "llm_key", "row_no"], "left_semi")
+    first = first_rows(keyed, ["export_id", "llm_key"])
+    first_no = first.select("export_id", "llm_key", "row_no")
     tool_ids = tools.groupBy(strip_ws("name").alias("llm_key")).agg(F.min("tool_id").alias("tool_id"))
     paired = first.join(tool_ids, "llm_key")
     unpaired = first_no.join(tool_ids, "llm_key", "left_anti").select("export_id", "row_no", "llm_key")
@@ -470,8 +481,7 @@ def score_trends(rows: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     keyed = rows.select("export_id", "row_no", strip_ws("llm").alias("model"), *TOTAL_COLUMNS)
-    first_no = keyed.groupBy("export_id", "model").agg(F.min("row_no").alias("row_no"))
-    first = keyed.join(first_no, ["export_id", "model", "row_no"], "left_semi").dropDuplicates(["export_id", "model"])
+    first = first_rows(keyed, ["export_id", "model"])
     long = (melt(first.select("model", "export_id", *[decimal_or_null(c).alias(c) for c in TOTAL_COLUMNS]),
                  ["model", "export_id"], TOTAL_COLUMNS, "level_col", "total")
             .withColumn("level", F.substring("level_col", 1, 2)).drop("level_col"))
