@@ -137,8 +137,10 @@ def preview_rows(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """
     lb = leaderboard(spark, base)
     cols = F.array(*[F.lit(c) for c in lb.columns])
-    return (lb.where(F.col("row_no") < n).select("export_id", "row_no", "llm", "a1_total")
-            .dropDuplicates(["export_id", "row_no"]).withColumn("columns", cols))
+    shown = F.struct("llm", "a1_total")
+    return (lb.where(F.col("row_no") < n)
+            .groupBy("export_id", "row_no").agg(F.min_by(shown, F.xxhash64("llm", "a1_total")).alias("_r"))
+            .select("export_id", "row_no", "_r.llm", "_r.a1_total", cols.alias("columns")))
 
 
 # ---------------------------------------------------------------------------
@@ -223,6 +225,15 @@ def pair_with_fallback(spark: SparkSession, base: str) -> DataFrame:
     return paired
 
 
+LEADERBOARD_COLUMNS = ["export_id", "row_no", "llm", "size", "family", "closed_open"] + SCORE_COLUMNS
+
+MATCH_CATALOG_SQL = ("SELECT metric_id, name, family, name IN ("
+                     + ", ".join(f"'{c}'" for c in LEADERBOARD_COLUMNS) + ") AS present FROM metric_catalog")
+
+PREVIEW_ROWS_SQL = ("SELECT DISTINCT export_id, row_no, llm, a1_total, ["
+                    + ", ".join(f"'{c}'" for c in LEADERBOARD_COLUMNS) + "] AS columns FROM leaderboard_rows WHERE row_no < 5")
+
+
 def match_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Catalog metrics split into those that are leaderboard columns and those that are not."""
     cols = leaderboard(spark, base).columns

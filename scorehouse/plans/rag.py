@@ -367,6 +367,17 @@ def validate_rag_results(rag: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted.select(*[c for c in rag.columns]), quarantined
 
 
+INGEST_RAG_RESULTS_SQL = """
+SELECT run_id, upper(regexp_replace(language, '^\\s+|\\s+$', '', 'g')) AS language, question_index, paraphrase_number,
+       lower(regexp_replace(strategy, '^\\s+|\\s+$', '', 'g')) AS strategy,
+       CASE WHEN translate_context IN ('True', 'true') THEN true WHEN translate_context IN ('False', 'false') THEN false END
+         AS translate_context,
+       question, answer,
+""" + ",\n".join(f"       CASE WHEN NOT isnan({s}) AND {s} BETWEEN 0 AND 1 THEN {s} END AS {s}" for s in SCORES) + """
+FROM rag_results WHERE language IS NOT NULL AND regexp_replace(language, '^\\s+|\\s+$', '', 'g') <> ''
+"""
+
+
 def ingest_rag_results(spark: SparkSession, base: str) -> DataFrame:
     """Ingest per-question results into a typed table, quarantining rows without a language."""
     wh = job_warehouse(spark, base, "ingest_rag_results")
@@ -380,6 +391,12 @@ QA_TARGET = [("run_id", "string"), ("language", "string"), ("question_index", "b
              ("faithfulness", "double"), ("answer_relevancy", "double"), ("note", "string")]
 
 
+APPEND_CONFORMED_SQL = """
+SELECT run_id, language, question_index, strategy, faithfulness, answer_relevancy, CAST(NULL AS VARCHAR) AS note
+FROM rag_results
+"""
+
+
 def append_conformed(spark: SparkSession, base: str) -> DataFrame:
     """Append results to a narrower table: shared fields only, target-only fields NULL."""
     wh = job_warehouse(spark, base, "append_conformed")

@@ -175,6 +175,9 @@ COUNTED_TABLES = ["metric_catalog", "element_rows", "tool_rows", "observation_ro
                   "bias_evaluations", "bias_responses", "run_configs", "rag_results", "long_results"]
 
 
+TABLE_COUNTS_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in COUNTED_TABLES)
+
+
 def table_counts(spark: SparkSession, base: str, tables: list[str] = COUNTED_TABLES) -> DataFrame:
     """Row count of every table, as one plan (one aggregate per scan, unioned)."""
     parts = [read_table(spark, base, t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
@@ -215,6 +218,16 @@ def scan_table(spark: SparkSession, base: str) -> DataFrame:
 # value parsing
 # ---------------------------------------------------------------------------
 
+TEXT_TO_REAL_SQL = f"""
+SELECT measure_id, value,
+       CASE WHEN value IS NULL THEN NULL
+            ELSE coalesce(TRY_CAST(nullif(regexp_extract(regexp_replace(value, '^\\s+', ''),
+                                   '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?', 0), '') AS DOUBLE), 0.0) END AS real_value,
+       {NUM_SQL.format(c='value')} AS strict_value
+FROM measure_rows
+"""
+
+
 def text_to_real(spark: SparkSession, base: str) -> DataFrame:
     """Measure values read as a store's REAL cast reads them, and strictly."""
     return read_table(spark, base, MEASURE).select("measure_id", "value", real_prefix("value").alias("real_value"),
