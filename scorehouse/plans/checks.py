@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scorehouse.operators.checks import duplicate_keys, fail_if, null_counts, orphans, outside_domain, spec_problems
 from scorehouse.schema import ELEMENT, ELEMENT_TYPES, FOREIGN_KEYS, ID_COLUMNS, LICENSING, METRIC, OBSERVATION, \
-    REQUIRED_TABLES, TOOL
+    REQUIRED_TABLES, TABLE_SCHEMAS, TOOL
 from scorehouse.sources.tables import read_table
 
 
@@ -19,6 +19,15 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _columns(table: str) -> list[str]:
+    return [part.strip().split(" ")[0] for part in TABLE_SCHEMAS[table].split(",")]
+
+
+CHECK_REQUIRED_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {t}"
+    for t in REQUIRED_TABLES for c in _columns(t))
+
+
 def check_required(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
     """NULL count of every column of the snapshot tables, all of whose columns are required."""
     out = _union([null_counts(read_table(spark, base, t), t) for t in REQUIRED_TABLES])

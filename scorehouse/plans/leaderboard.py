@@ -76,6 +76,15 @@ MODEL_ALIASES = ["model_name", "model", "llm", "name"]
 PICK_TABLES = ["leaderboard_rows", "bias_evaluations", "long_results", "rag_results"]
 
 
+# The picks the alias rule makes for the four tables' schemas.
+PICK_COLUMNS_SQL = """
+SELECT 'leaderboard_rows' AS table_name, 'llm' AS picked, count(llm) AS non_null FROM leaderboard_rows
+UNION ALL SELECT 'bias_evaluations', 'model', count(model) FROM bias_evaluations
+UNION ALL SELECT 'long_results', 'model_name', count(model_name) FROM long_results
+UNION ALL SELECT 'rag_results', NULL, 0 FROM (SELECT 1)
+"""
+
+
 def pick_columns(spark: SparkSession, base: str, aliases: list[str] = MODEL_ALIASES) -> DataFrame:
     """Per table, the first model-name alias that is a column and how many rows fill it."""
     parts = []

@@ -234,6 +234,23 @@ def text_to_real(spark: SparkSession, base: str) -> DataFrame:
                                                    decimal_or_null("value").alias("strict_value"))
 
 
+PARSE_OBSERVED_AT_SQL = """
+WITH f AS (
+  SELECT obs_id, when_observed,
+         CASE WHEN regexp_matches(when_observed, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z$') THEN 'Z'
+              WHEN regexp_matches(when_observed, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}[+-]\\d{4}$') THEN 'offset'
+              WHEN regexp_matches(when_observed, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$') THEN 'naive' END AS shape
+  FROM observation_rows),
+p AS (
+  SELECT obs_id, when_observed, shape,
+         CAST(CASE shape WHEN 'Z' THEN try_strptime(replace(when_observed, 'Z', ' +0000'), '%Y-%m-%dT%H:%M:%S %z')
+                         WHEN 'offset' THEN try_strptime(substr(when_observed, 1, 19) || ' ' || substr(when_observed, 20), '%Y-%m-%dT%H:%M:%S %z')
+                         WHEN 'naive' THEN try_strptime(when_observed || ' +0000', '%Y-%m-%d %H:%M:%S %z') END AS TIMESTAMP) AS observed_at
+  FROM f)
+SELECT obs_id, when_observed, observed_at, CASE WHEN observed_at IS NOT NULL THEN shape END AS form FROM p
+"""
+
+
 def parse_observed_at(spark: SparkSession, base: str) -> DataFrame:
     """Observation times parsed from their three text forms."""
     return read_table(spark, base, OBSERVATION).select("obs_id", "when_observed",
