@@ -207,6 +207,14 @@ def import_summary(wh: Warehouse, summary: DataFrame, project: str = "retrieval-
     )
 
 
+IMPORT_LANGUAGE_SUMMARY_SQL = f"""
+SELECT 'Lang=' || language AS dataset_name, metric_name,
+       CASE WHEN metric_name LIKE 'avg_%' THEN 'ratio' ELSE 'count' END AS unit, CAST(value AS DOUBLE) AS value
+FROM ({LANGUAGE_SUMMARY_SQL}) s
+UNPIVOT INCLUDE NULLS (value FOR metric_name IN ({", ".join(SUMMARY_COLUMNS)}))
+"""
+
+
 def import_language_summary(spark: SparkSession, base: str) -> DataFrame:
     """Summarise retrieval QA results per language and import the summary as measures."""
     wh = job_warehouse(spark, base, "import_language_summary")
@@ -529,6 +537,16 @@ def import_slices(wh: Warehouse, means: DataFrame, project: str = "retrieval-qa"
     return means
 
 
+IMPORT_SLICE_MEANS_SQL = """
+SELECT slice, metric_name, value FROM (
+  SELECT language AS slice,
+         avg(CAST(question_index AS DOUBLE)) AS question_index, avg(CAST(paraphrase_number AS DOUBLE)) AS paraphrase_number,
+""" + ",\n".join(f"         avg(CASE WHEN NOT isnan({s}) THEN {s} END) AS {s}" for s in SCORES) + """
+  FROM rag_results WHERE language IS NOT NULL GROUP BY language)
+UNPIVOT INCLUDE NULLS (value FOR metric_name IN (question_index, paraphrase_number, """ + ", ".join(SCORES) + """))
+"""
+
+
 def import_slice_means(spark: SparkSession, base: str) -> DataFrame:
     """Average numeric result columns per language slice and load them as metrics and measures."""
     wh = job_warehouse(spark, base, "import_slice_means")

@@ -22,6 +22,40 @@ LATE_SECONDS = 3600
 RUN_BUCKETS = 32
 
 
+# What the long-result streams hold after the whole table has arrived.
+FIRST_COPIES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY result_id ORDER BY received_at) AS rn FROM long_results) WHERE rn = 1
+"""
+
+STREAM_LONG_RESULTS_DEDUPE_SQL = f"""
+SELECT result_id, run_name, model_name, metric_name, metric_family, metric_value,
+       CAST(observed_at AS TIMESTAMP) AS observed_at, CAST(received_at AS TIMESTAMP) AS received_at
+FROM ({FIRST_COPIES_SQL})
+"""
+
+STREAM_LATE_RESULTS_SQL = f"""
+SELECT result_id, model_name, metric_name, CAST(observed_at AS TIMESTAMP) AS observed_at,
+       CAST(received_at AS TIMESTAMP) AS received_at,
+       CAST(floor(epoch_us(received_at) / 1e6 - epoch_us(observed_at) / 1e6) AS BIGINT) AS lag_seconds
+FROM ({FIRST_COPIES_SQL})
+WHERE epoch_us(received_at) - epoch_us(observed_at) > CAST(3600000000 AS BIGINT)
+"""
+
+STREAM_LOAD_LONG_MEASURES_SQL = f"""
+SELECT f.result_id, m.metric_id, f.run_name, f.model_name, f.metric_value AS value, CAST(f.observed_at AS TIMESTAMP) AS observed_at
+FROM ({FIRST_COPIES_SQL}) f
+LEFT JOIN (SELECT name, min(metric_id) AS metric_id FROM metric_catalog GROUP BY name) m ON f.metric_name = m.name
+"""
+
+STREAM_METRIC_HOURLY_SQL = f"""
+SELECT CAST(time_bucket(INTERVAL 1 HOUR, observed_at) AS TIMESTAMP) AS window_start,
+       lower(regexp_replace(metric_name, '^\\s+|\\s+$', '', 'g')) AS metric,
+       count(*) AS results, count(metric_value) AS valued, avg(metric_value) AS mean_value
+FROM ({FIRST_COPIES_SQL}) GROUP BY 1, 2
+"""
+
+
 def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))
