@@ -436,6 +436,19 @@ def ensure_model_elements(elements: DataFrame, names: DataFrame, project_id: int
     return kept.unionByName(created.select(*elements.columns))
 
 
+ENSURE_ENTITY_SQL = """
+WITH names AS (SELECT DISTINCT regexp_replace(llm, '^\\s+|\\s+$', '', 'g') AS name FROM leaderboard_rows),
+present AS (SELECT DISTINCT name FROM element_rows WHERE lower(type_spec) = 'model' AND project_id = 1)
+SELECT element_id, name,
+       CASE WHEN lower(type_spec) = 'model' AND project_id = 1 AND name IN (SELECT name FROM names)
+            THEN 'leaderboard model' ELSE description END AS description, type_spec, project_id
+FROM element_rows
+UNION ALL
+SELECT (SELECT max(element_id) FROM element_rows) + row_number() OVER (ORDER BY name), name, 'leaderboard model', 'model', 1
+FROM names WHERE name NOT IN (SELECT name FROM present)
+"""
+
+
 def ensure_entity(spark: SparkSession, base: str) -> DataFrame:
     """A model element for every leaderboard model name; the element table is rewritten."""
     wh = job_warehouse(spark, base, "ensure_entity")
@@ -467,6 +480,14 @@ def new_tool_ids(tools: DataFrame, rows: DataFrame) -> DataFrame:
     return assign_ids_above(new, tools, "tool_id", ["_first"]).select("name", "tool_id")
 
 
+ASSIGN_IDS_SQL = """
+WITH b AS (SELECT regexp_replace(llm, '^\\s+|\\s+$', '', 'g') AS name, export_id, row_no FROM leaderboard_rows),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY export_id, row_no) AS rn FROM b) WHERE rn = 1)
+SELECT name, (SELECT max(tool_id) FROM tool_rows) + row_number() OVER (ORDER BY export_id, row_no) AS tool_id
+FROM f WHERE name NOT IN (SELECT regexp_replace(name, '^\\s+|\\s+$', '', 'g') FROM tool_rows)
+"""
+
+
 def assign_ids(spark: SparkSession, base: str) -> DataFrame:
     """New tool names with consecutive ids above the current maximum, in arrival order."""
     return new_tool_ids(read_table(spark, base, TOOL), leaderboard(spark, base))

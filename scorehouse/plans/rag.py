@@ -101,7 +101,7 @@ def ensure_metrics(wh: Warehouse, names_units: DataFrame, family: str, category:
     """Metric id per ``metric_name`` among direct metrics, creating missing ones (with their
     ``direct`` subtype row and, given a category, its link). Returns ``metric_name, metric_id``."""
     metrics = wh.read(METRIC)
-    direct_key = F.when(F.lower(strip_ws("type_spec")) == "direct", F.col("name"))
+    direct_key = F.when(F.lower("type_spec") == "direct", F.col("name"))
     mapping = get_or_create(names_units, "metric_name", metrics, direct_key, "metric_id")
     created = (mapping.where("created").join(names_units, "metric_name")
                .select("metric_id", F.col("metric_name").alias("name"), F.col("unit").alias("description"),
@@ -127,7 +127,7 @@ def ensure_datasets(wh: Warehouse, languages: DataFrame, project_id: int, langua
     langs = languages.select(F.col(language_col).alias("language")).where(F.col("language").isNotNull()).distinct()
     named = langs.withColumn("dataset_name", F.concat(F.lit("Lang="), F.col("language")))
     elements = wh.read(ELEMENT)
-    key = F.when(F.lower(strip_ws("type_spec")) == "dataset", F.col("name"))
+    key = F.when(F.lower("type_spec") == "dataset", F.col("name"))
     mapping = get_or_create(named.select("dataset_name", "language"), "dataset_name", elements, key, "element_id",
                             order=["language"])
     new_parents = (mapping.where("created").join(named, "dataset_name")
@@ -477,6 +477,19 @@ def rag_strategy_comparison(spark: SparkSession, base: str) -> DataFrame:
 # ensure_subtype, import_slice_means
 # ---------------------------------------------------------------------------
 
+ENSURE_SUBTYPE_SQL = """
+WITH l AS (SELECT DISTINCT lower(regexp_replace(language, '^\\s+|\\s+$', '', 'g')) AS language FROM rag_results
+           WHERE language IS NOT NULL),
+p AS (SELECT name, min(element_id) AS id FROM element_rows WHERE lower(type_spec) = 'dataset' GROUP BY name),
+j AS (SELECT l.language, p.id FROM l LEFT JOIN p ON p.name = 'Lang=' || l.language)
+SELECT language,
+       CASE WHEN id IS NULL THEN (SELECT max(element_id) FROM element_rows)
+                                 + row_number() OVER (PARTITION BY id IS NULL ORDER BY language) ELSE id END AS dataset_id,
+       id IS NULL AS parent_created, true AS child_created
+FROM j
+"""
+
+
 def ensure_subtype(spark: SparkSession, base: str) -> DataFrame:
     """A dataset element and dataset row (one shared id) per retrieval QA language."""
     wh = job_warehouse(spark, base, "ensure_subtype")
@@ -515,7 +528,7 @@ def import_slices(wh: Warehouse, means: DataFrame, project: str = "retrieval-qa"
     names = means.select("metric_name", F.col("metric_name").alias("unit")).distinct()
     metric_map = ensure_metrics(wh, names, "rag_slice", None)
     elements = wh.read(ELEMENT)
-    key = F.when(F.lower(strip_ws("type_spec")) == "dataset", F.col("name"))
+    key = F.when(F.lower("type_spec") == "dataset", F.col("name"))
     slices = means.select(F.col("slice").alias("name")).distinct()
     element_map = get_or_create(slices, "name", elements, key, "element_id")
     wh.append(ELEMENT, element_map.where("created").select(
