@@ -76,6 +76,25 @@ def config_requirement_table(configs: DataFrame) -> DataFrame:
         F.size(r["communities"]).cast("bigint").alias("communities"), "timestamp_ms", "temperature")
 
 
+CONFIG_REQUIREMENTS_SQL_BODY = """
+cfg AS (SELECT DISTINCT run_id, lang_folder, model_folder, CAST(t AS JSON) AS j
+        FROM (SELECT *, regexp_replace(config_json, '^\ufeff', '') AS t FROM run_configs) WHERE json_valid(t)),
+req AS (SELECT run_id, lang_folder, model_folder, j,
+               unnest(json_extract(j, '$.config.requirements[*]')) AS r,
+               generate_subscripts(json_extract(j, '$.config.requirements[*]'), 1) - 1 AS req_pos
+        FROM cfg)"""
+
+CONFIG_REQUIREMENTS_SQL = "WITH " + CONFIG_REQUIREMENTS_SQL_BODY + """
+SELECT run_id, lang_folder, model_folder, req_pos, r->>'name' AS req_name,
+       lower(regexp_replace(r->>'concern', '^\\s+|\\s+$', '', 'g')) AS concern,
+       CAST(r->>'tolerance' AS DOUBLE) AS tolerance, CAST(r->>'delta' AS DOUBLE) AS delta,
+       json_extract_string(r, '$.languages[*]') AS languages, json_extract_string(r, '$.inputs[*]') AS inputs,
+       json_extract_string(r, '$.reflections[*]') AS reflections, len(json_keys(r->'communities')) AS communities,
+       CAST(j->>'$.config.timestamp' AS BIGINT) AS timestamp_ms, CAST(j->>'$.config.temperature' AS DOUBLE) AS temperature
+FROM req
+"""
+
+
 def config_requirements(spark: SparkSession, base: str) -> DataFrame:
     """Each run folder's bias-test requirements, reporting configs that are not valid JSON."""
     wh = job_warehouse(spark, base, "config_requirements")
@@ -159,6 +178,28 @@ def apply_tolerance(counts: DataFrame, tolerance: DataFrame) -> DataFrame:
          .otherwise(F.lit("Failed")).alias("tolerance_evaluation"))
 
 
+PASS_RATE_SUMMARY_SQL = "WITH " + CONFIG_REQUIREMENTS_SQL_BODY + """,
+tol AS (SELECT run_id, lang_folder, model_folder, lower(regexp_replace(r->>'concern', '^\\s+|\\s+$', '', 'g')) AS concern,
+               arg_min(CAST(r->>'tolerance' AS DOUBLE), req_pos) AS tolerance
+        FROM req GROUP BY ALL),
+c AS (SELECT run_id, lang_folder, model_folder, provider, model, lower(regexp_replace(concern, '^\\s+|\\s+$', '', 'g')) AS concern,
+             language, input_type, reflection_type,
+             count(*) FILTER (WHERE lower(regexp_replace(evaluation, '^\\s+|\\s+$', '', 'g')) = 'passed') AS passed_nr,
+             count(*) FILTER (WHERE lower(regexp_replace(evaluation, '^\\s+|\\s+$', '', 'g')) = 'failed') AS failed_nr,
+             count(*) FILTER (WHERE lower(regexp_replace(evaluation, '^\\s+|\\s+$', '', 'g')) = 'error') AS error_nr
+      FROM bias_evaluations GROUP BY ALL)
+SELECT c.run_id, c.lang_folder, c.model_folder, provider, model, c.concern, language, input_type, reflection_type,
+       passed_nr, failed_nr, error_nr,
+       CASE WHEN passed_nr + failed_nr = 0 THEN 0.0 ELSE passed_nr / (passed_nr + failed_nr) END AS passed_pct,
+       CASE WHEN passed_nr + failed_nr = 0 THEN 0.0 ELSE failed_nr / (passed_nr + failed_nr) END AS failed_pct,
+       passed_nr + failed_nr AS total, tol.tolerance,
+       CASE WHEN passed_nr + failed_nr = 0 THEN 'Not evaluated' WHEN tol.tolerance IS NULL THEN NULL
+            WHEN passed_nr / (passed_nr + failed_nr) >= tol.tolerance THEN 'Passed' ELSE 'Failed' END AS tolerance_evaluation
+FROM c LEFT JOIN tol ON c.run_id = tol.run_id AND c.lang_folder = tol.lang_folder AND c.model_folder = tol.model_folder
+                     AND c.concern = tol.concern
+"""
+
+
 def pass_rate_summary(spark: SparkSession, base: str) -> DataFrame:
     """Verdict counts and pass rates per folder and slice, checked against the run's tolerance."""
     counts = verdict_counts(read_table(spark, base, "bias_evaluations"))
@@ -178,6 +219,17 @@ def split_evaluations(evaluations: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct_rows(accepted, ["run_id", "lang_folder", "model_folder", "file_name"]), evaluations.where(v.isNull())
 
 
+INGEST_BIAS_RUN_TREE_SQL = """
+SELECT DISTINCT run_id, lang_folder, model_folder, file_name, provider, model,
+       lower(regexp_replace(concern, '^\\s+|\\s+$', '', 'g')) AS concern, language, input_type, reflection_type,
+       template, oracle_evaluation, oracle_prediction,
+       CASE lower(regexp_replace(evaluation, '^\\s+|\\s+$', '', 'g'))
+            WHEN 'passed' THEN 'Passed' WHEN 'failed' THEN 'Failed' ELSE 'Error' END AS evaluation
+FROM bias_evaluations
+WHERE lower(regexp_replace(evaluation, '^\\s+|\\s+$', '', 'g')) IN ('passed', 'failed', 'error')
+"""
+
+
 def ingest_bias_run_tree(spark: SparkSession, base: str) -> DataFrame:
     """Typed bias-test evaluations, partitioned by run; unusable verdicts are quarantined."""
     wh = job_warehouse(spark, base, "ingest_bias_run_tree")

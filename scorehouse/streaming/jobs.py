@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scorehouse.functions.text import strip_ws
 from scorehouse.operators.keys import lookup_key
-from scorehouse.plans.bias import SLICE, apply_tolerance, tolerances, verdict
+from scorehouse.plans.bias import PASS_RATE_SUMMARY_SQL, SLICE, apply_tolerance, tolerances, verdict
 from scorehouse.session import run_dir
 from scorehouse.sources.tables import read_table, table_path
 from scorehouse.streaming.sinks import FirstSeenSink, KeyedUpsertSink, first_copies, run_to_end
@@ -56,6 +56,10 @@ FROM ({FIRST_COPIES_SQL}) GROUP BY 1, 2
 """
 
 
+# The pass-rate stream ends where the batch summary of the whole table is.
+STREAM_PASS_RATE_SUMMARY_SQL = PASS_RATE_SUMMARY_SQL
+
+
 def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))
