@@ -121,6 +121,15 @@ OBSERVATION_SPEC = {"name": "name", "description": "description", "observer": "o
                     "when_observed": "when_observed", "tool_id": "tool_id", "eval_id": "eval_id", "run_label": "run_name"}
 
 
+VALIDATE_SPEC_TARGETS_SQL = """
+WITH spec(c) AS (VALUES ('name'), ('description'), ('observer'), ('when_observed'), ('tool_id'), ('eval_id'), ('run_label')),
+target AS (SELECT column_name AS c FROM information_schema.columns WHERE table_name = 'observation_rows')
+SELECT 'unknown column' AS kind, c AS column_name FROM spec WHERE c NOT IN (SELECT c FROM target)
+UNION ALL
+SELECT 'unmapped required', c FROM target WHERE c NOT IN (SELECT c FROM spec) AND c <> 'obs_id'
+"""
+
+
 def validate_spec_targets(spark: SparkSession, base: str, spec: dict = OBSERVATION_SPEC) -> DataFrame:
     """Problems of an observation mapping spec against the observation table's schema."""
     schema = read_table(spark, base, OBSERVATION).schema

@@ -183,6 +183,17 @@ def detect_key(rows: DataFrame, tools: DataFrame, candidates: list[str] = KEY_CA
                          threshold.alias("threshold"))
 
 
+# Of the candidate names only llm is a leaderboard column.
+DETECT_KEY_COLUMN_SQL = """
+WITH known AS (SELECT DISTINCT regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS k FROM tool_rows),
+th AS (SELECT greatest(1, count(*) // 2) AS threshold FROM known),
+m AS (SELECT count(*) AS n FROM leaderboard_rows WHERE regexp_replace(llm, '^\\s+|\\s+$', '', 'g') IN (SELECT k FROM known))
+SELECT CASE WHEN n >= threshold THEN 'llm' END AS key_column, CASE WHEN n >= threshold THEN n ELSE 0 END AS matched_rows,
+       threshold
+FROM m, th
+"""
+
+
 def detect_key_column(spark: SparkSession, base: str) -> DataFrame:
     """Which leaderboard column holds tool names."""
     return detect_key(leaderboard(spark, base), read_table(spark, base, TOOL))
@@ -466,6 +477,24 @@ def upsert_tools(tools: DataFrame, rows: DataFrame) -> DataFrame:
                   {"name": "name", "licensing": "licensing"}, ["export_id", "row_no"])
 
 
+UPSERT_ROWS_SQL = """
+WITH b AS (SELECT regexp_replace(llm, '^\\s+|\\s+$', '', 'g') AS name,
+                  regexp_replace(closed_open, '^\\s+|\\s+$', '', 'g') AS licensing, export_id, row_no FROM leaderboard_rows),
+last AS (SELECT name, licensing FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY export_id DESC, row_no DESC) AS rn
+                                      FROM b) WHERE rn = 1),
+first AS (SELECT name, export_id, row_no FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY export_id, row_no) AS rn
+                                               FROM b) WHERE rn = 1),
+t AS (SELECT *, regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS k FROM tool_rows)
+SELECT t.tool_id, CASE WHEN last.name IS NOT NULL THEN last.name ELSE t.name END AS name, t.version, t.source,
+       CASE WHEN last.name IS NOT NULL THEN last.licensing ELSE t.licensing END AS licensing
+FROM t LEFT JOIN last ON t.k = last.name
+UNION ALL
+SELECT (SELECT max(tool_id) FROM tool_rows) + row_number() OVER (ORDER BY first.export_id, first.row_no), last.name,
+       NULL, NULL, last.licensing
+FROM last JOIN first USING (name) WHERE last.name NOT IN (SELECT k FROM t)
+"""
+
+
 def upsert_rows(spark: SparkSession, base: str) -> DataFrame:
     """Upsert tools from leaderboard rows on tool name and rewrite the tool table."""
     wh = job_warehouse(spark, base, "upsert_rows")
