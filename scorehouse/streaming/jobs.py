@@ -118,23 +118,46 @@ def stream_late_results(spark: SparkSession, base: str, late_seconds: int = LATE
     return sink.result().where(F.col("lag_seconds") > late_seconds)
 
 
+class WindowPartials:
+    """Hourly window results kept as one folder of partial sums per micro-batch; the result
+    adds the partials up. Each batch holds only the results first seen in it, so every result
+    counts once, and a replayed batch rewrites its own folder."""
+
+    def __init__(self, sink: FirstSeenSink):
+        self.sink = sink
+
+    @staticmethod
+    def partial(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(F.window("observed_at", "1 hour").start.alias("window_start"),
+                             F.lower(strip_ws("metric_name")).alias("metric"))
+                .agg(F.count(F.lit(1)).alias("results"), F.count("metric_value").alias("valued"),
+                     F.sum("metric_value").alias("value_sum")))
+
+    def result(self) -> DataFrame:
+        parts = self.sink.result()
+        return (parts.groupBy("window_start", "metric")
+                .agg(F.sum("results").alias("results"), F.sum("valued").alias("valued"), F.sum("value_sum").alias("s"))
+                .select("window_start", "metric", F.col("results").cast("bigint").alias("results"),
+                        F.col("valued").cast("bigint").alias("valued"), F.try_divide("s", "valued").alias("mean_value")))
+
+
 def hourly_metric_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                         allowed_lateness: str | None = None) -> KeyedUpsertSink:
+                         allowed_lateness: str | None = None):
     """Hourly event-time windows per metric (trimmed, lower-cased) with distinct results, valued
-    results and the mean value. Updated windows are upserted, rewriting only the months they
-    fall in.
-
-    By default redeliveries are dropped by key state and there is no watermark, so rows however
-    late still update their window (state grows with the distinct result ids). With
-    ``allowed_lateness`` (for example ``"7 days"``) a watermark on the observed time bounds the
-    state: redelivery keys and windows older than that are dropped from state, and rows later
-    than that are ignored.
+    results and the mean value; ``.result()`` gives the current table.
+
+    By default every result counts once, as its earliest-received copy (kept in the state
+    store), and rows however late still add to their window: each batch writes the partial
+    sums of its new results. With ``allowed_lateness`` (for example ``"7 days"``) a watermark
+    on the observed time bounds the state instead: redeliveries are dropped within that
+    lateness, windows are kept as upserted aggregates, and rows later than that are ignored.
     """
     stream = file_stream(spark, source, schema)
-    if allowed_lateness:
-        stream = stream.withWatermark("observed_at", allowed_lateness).dropDuplicatesWithinWatermark(["result_id"])
-    else:
-        stream = stream.dropDuplicates(["result_id"])
+    if not allowed_lateness:
+        sink = FirstSeenSink(spark, out, "result_id", schema.names, WindowPartials.partial)
+        run_to_end(first_copies(stream, "result_id", "received_at"), sink, checkpoint, output_mode="update")
+        return WindowPartials(sink)
+    stream = stream.withWatermark("observed_at", allowed_lateness).dropDuplicatesWithinWatermark(["result_id"])
     agg = (stream.groupBy(F.window("observed_at", "1 hour").alias("w"), F.lower(strip_ws("metric_name")).alias("metric"))
            .agg(F.count(F.lit(1)).alias("results"), F.count("metric_value").alias("valued"),
                 F.avg("metric_value").alias("mean_value")))
