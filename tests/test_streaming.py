@@ -83,3 +83,25 @@ def test_hourly_windows_with_a_generous_watermark_match(spark, small, scratch):
 
 def table_glob(base):
     return os.path.join(base, "long_results.parquet") + "*"
+
+
+def test_pass_rate_stream_restart_counts_nothing_twice(spark, small, scratch):
+    evals = read_table(spark, small, "bias_evaluations")
+    parts = os.path.join(scratch, "parts")
+    half = F.pmod(F.xxhash64("file_name"), F.lit(2)) == 0
+    assert evals.where(half).count() > 0 and evals.where(~half).count() > 0
+    evals.where(half).write.parquet(os.path.join(parts, "early"))
+    evals.where(~half).write.parquet(os.path.join(parts, "late"))
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    configs = read_table(spark, small, "run_configs")
+    os.rename(os.path.join(parts, "early"), os.path.join(incoming, "early"))
+    pass_rate_stream(spark, incoming + "/*", evals.schema, configs, out, ckpt)
+    os.rename(os.path.join(parts, "late"), os.path.join(incoming, "late"))
+    sink = pass_rate_stream(spark, incoming + "/*", evals.schema, configs, out, ckpt)
+    # Running again with nothing new must not change the table.
+    sink = pass_rate_stream(spark, incoming + "/*", evals.schema, configs, out, ckpt)
+    cols = bias.SLICE + ["passed_nr", "failed_nr", "error_nr", "total", "tolerance_evaluation"]
+    got = sorted(tuple(r) for r in sink.result().select(*cols).collect())
+    assert got == sorted(tuple(r) for r in bias.pass_rate_summary(spark, small).select(*cols).collect())
