@@ -120,3 +120,10 @@ def test_keep_last_ties_resolve_the_same_way_every_time(spark):
     df = spark.createDataFrame(rows, "k string, ord long, v string")
     picks = {keep_last(df.repartition(n), ["k"], ["ord"]).collect()[0].v for n in (1, 4, 9)}
     assert len(picks) == 1
+
+
+def test_fact_ids_without_order_are_unique_and_consecutive(spark):
+    table = spark.createDataFrame([(41,)], "measure_id long")
+    rows = spark.range(0, 3000).repartition(7).select(F.col("id").alias("x"))
+    ids = sorted(r.measure_id for r in assign_ids_above(rows, table, "measure_id", None).collect())
+    assert ids == list(range(42, 3042))
