@@ -206,3 +206,17 @@ def test_slice_import_twice_refreshes_and_creates_nothing(spark, small):
 def test_replace_measures_is_idempotent(spark, odd):
     once = reports.latest_measures(read_table(spark, odd, MEASURE)).checkpoint()
     assert sorted(tuple(r) for r in reports.latest_measures(once).collect()) == sorted(tuple(r) for r in once.collect())
+
+
+def test_score_quantiles_are_close_in_rank(spark, odd):
+    import re
+    pat = re.compile(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$")
+    rows = table(odd, "leaderboard_rows")
+    for r in leaderboard.approx_score_quantiles(spark, odd).collect():
+        vals = sorted(float(v.strip()) for v in (x[r.column_name] for x in rows) if v is not None and pat.match(v.strip()))
+        assert r.n == len(vals)
+        for q, est in ((0.5, r.p50), (0.9, r.p90)):
+            assert est in vals
+            lo = sum(1 for x in vals if x < est)
+            hi = sum(1 for x in vals if x <= est)
+            assert lo - 0.01 * len(vals) - 1 <= q * len(vals) <= hi + 0.01 * len(vals) + 1
