@@ -92,3 +92,22 @@ def test_config_requirements(spark, odd):
     got = {(r.run_id, r.lang_folder, r.model_folder, r.req_pos, r.concern, r.tolerance, r.communities, tuple(r.languages))
            for r in bias.config_requirements(spark, odd).collect()}
     assert got == expected
+
+
+def test_map_columns_spec(spark, odd):
+    pat = re.compile(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$")
+
+    def num(v):
+        return float(v.strip()) if v is not None and pat.match(v.strip()) else None
+
+    expected = list(
+        (None if r["llm"] is None else r["llm"].strip().title(),
+         None if r["family"] is None else r["family"].lower(),
+         num(r["size"]),
+         None if r["closed_open"] is None else r["closed_open"].strip(),
+         "leaderboard",
+         None if r["family"] is None or r["llm"] is None else f"{r['family']}/{r['llm'].strip()}")
+        for r in table(odd, "leaderboard_rows"))
+    got = [tuple(r) for r in leaderboard.map_columns(spark, odd).collect()]
+    key = lambda t: tuple((x is None, str(x)) for x in t)
+    assert sorted(got, key=key) == sorted(expected, key=key)
