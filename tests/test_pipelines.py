@@ -220,3 +220,17 @@ def test_score_quantiles_are_close_in_rank(spark, odd):
             lo = sum(1 for x in vals if x < est)
             hi = sum(1 for x in vals if x <= est)
             assert lo - 0.01 * len(vals) - 1 <= q * len(vals) <= hi + 0.01 * len(vals) + 1
+
+
+def test_flat_file_split_into_dimensions_once(spark, odd):
+    wh = job_warehouse(spark, odd, "test_flat")
+    rows = read_table(spark, odd, "leaderboard_rows")
+    fact = loading.normalize_flat(wh, rows)
+    families, models, exports = wh.read("family_dim"), wh.read("model_dim"), wh.read("export_dim")
+    for dim, key, value in ((families, "family_id", "family"), (models, "model_id", "model"), (exports, "export_key", "export_id")):
+        assert dim.select(key).distinct().count() == dim.count()
+    assert families.select("family").distinct().count() == families.count()
+    assert exports.count() == rows.select("export_id").distinct().count()
+    assert fact.count() == rows.count() * len(leaderboard.SCORE_COLUMNS)
+    assert fact.join(models, "model_id", "left_anti").count() == 0
+    assert fact.join(exports, "export_key", "left_anti").count() == 0
