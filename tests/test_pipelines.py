@@ -234,3 +234,13 @@ def test_flat_file_split_into_dimensions_once(spark, odd):
     assert fact.count() == rows.count() * len(leaderboard.SCORE_COLUMNS)
     assert fact.join(models, "model_id", "left_anti").count() == 0
     assert fact.join(exports, "export_key", "left_anti").count() == 0
+
+
+def test_leaderboard_load_twice_creates_parents_once(spark, small):
+    wh = job_warehouse(spark, small, "test_lb_twice")
+    rows = read_table(spark, small, "leaderboard_rows")
+    first = {r.table_name: r.rows_added for r in loading.load_leaderboard_exports(wh, rows, when="2026-01-01T00:00:00Z").collect()}
+    again = {r.table_name: r.rows_added for r in loading.load_leaderboard_exports(wh, rows, when="2026-01-01T00:00:00Z").collect()}
+    assert first[OBSERVATION] > 0 and first[MEASURE] > 0
+    assert {t: again[t] for t in (TOOL, ELEMENT, "model", METRIC, OBSERVATION)} == {t: 0 for t in (TOOL, ELEMENT, "model", METRIC, OBSERVATION)}
+    assert again[MEASURE] == first[MEASURE]
