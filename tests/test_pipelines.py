@@ -244,3 +244,12 @@ def test_leaderboard_load_twice_creates_parents_once(spark, small):
     assert first[OBSERVATION] > 0 and first[MEASURE] > 0
     assert {t: again[t] for t in (TOOL, ELEMENT, "model", METRIC, OBSERVATION)} == {t: 0 for t in (TOOL, ELEMENT, "model", METRIC, OBSERVATION)}
     assert again[MEASURE] == first[MEASURE]
+
+
+def test_category_links_added_once(spark, odd):
+    wh = job_warehouse(spark, odd, "test_links")
+    catalog = read_table(spark, odd, METRIC)
+    once = sorted(tuple(r) for r in loading.family_links(wh, catalog).collect())
+    twice = sorted(tuple(r) for r in loading.family_links(wh, catalog).collect())
+    assert once == twice and len(once) == len(set(once))
+    assert wh.read("metriccategory").count() == catalog.select("family").distinct().count()
