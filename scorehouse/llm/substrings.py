@@ -23,6 +23,7 @@ from scorehouse.sources.tables import read_table
 # Periods and their difference covers: every number below the period is a difference of two members.
 COVERS = {21: (0, 1, 4, 14, 16), 7: (0, 1, 3), 1: (0,)}
 BLOCK_BYTES = 16 << 20
+NO_ID = -(2**63)
 
 
 def cover_for(window: int) -> tuple[int, tuple[int, ...]]:
@@ -93,7 +94,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     must tell documents apart: rows that share one count as places of a single document and lose the
     places found in any of them. Only ``doc_id`` and ``text`` are read.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Never null, so that all joins by it can share one shuffle of the texts.
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +115,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())], schema=schema)
 
     marked = docs.join(repeated_windows(docs, window).hint("shuffle_hash"), "doc_id", "left")
-    return marked.select("doc_id", "text", "places").mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")
+    left = marked.select("doc_id", "text", "places").mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")
+    return left.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def passage_removal(spark: SparkSession, base: str) -> DataFrame:
