@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCKS = "bucket int, keys binary, docs binary, places binary"
-FOUND = "doc_id long, places binary"
 BASE = 0x9E3779B97F4A7C15
 _BLOCK_SCHEMA = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary()), ("places", pa.binary())])
-_FOUND_SCHEMA = pa.schema([("doc_id", pa.int64()), ("places", pa.binary())])
+_ANSWERS = pa.schema([("group", pa.int32()), ("docs", pa.binary()), ("places", pa.binary())])
+_FOUND = pa.schema([("doc_id", pa.int64()), ("places", pa.binary())])
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -40,13 +40,11 @@ def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row per document with its places as packed 32-bit numbers."""
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order].astype("<i4")
-    cuts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, dtype=np.int64)
-    packed = [places[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(docs)))]
-    return pa.RecordBatch.from_arrays([pa.array(docs[cuts], pa.int64()), pa.array(packed, pa.binary())], schema=_FOUND_SCHEMA)
+def _packed(groups: np.ndarray, columns: list[np.ndarray]) -> list[list]:
+    """The distinct values of sorted ``groups``, and for each column the bytes of its values in each group."""
+    cuts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])) if len(groups) else np.zeros(0, dtype=np.int64)
+    ends = np.append(cuts[1:], len(groups)).tolist()
+    return [groups[cuts], *([c[a:b].tobytes() for a, b in zip(cuts.tolist(), ends)] for c in columns)]
 
 
 def pack_keys(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -71,8 +69,8 @@ def pack_keys(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: i
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 4, _BLOCK_SCHEMA)], schema=_BLOCK_SCHEMA)
 
 
-def repeated_places(blocks: DataFrame) -> DataFrame:
-    """``doc_id`` and ``places`` (a list of packed 32-bit numbers) where a key lies that also lies
+def repeated_places(blocks: DataFrame, buckets: int) -> DataFrame:
+    """``doc_id`` and ``places`` (packed 32-bit numbers) where a key lies that also lies
     elsewhere; a place may be listed twice. ``blocks`` has the rows of ``pack_keys``."""
     def search(table: pa.Table) -> pa.Table:
         asked = [r for r in zip(*(table.column(c).to_pylist() for c in ("keys", "docs", "places")))]
@@ -86,10 +84,18 @@ def repeated_places(blocks: DataFrame) -> DataFrame:
             same = keys[order][1:] == keys[order][:-1]
             hit = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
             docs, places = np.concatenate([docs, d[hit]]), np.concatenate([places, p[hit]])
-        return pa.Table.from_batches([_by_document(docs, places)])
-
-    found = blocks.groupBy("bucket").applyInArrow(search, FOUND)
-    return found.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+        # Answers go back by groups of documents, so their number does not depend on that of the buckets.
+        group = ((docs.astype(np.uint64) * np.uint64(BASE) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int32)
+        order = np.lexsort((places, docs, group))
+        return pa.table([pa.array(c, t) for c, t in zip(_packed(group[order], [docs[order], places[order]]), _ANSWERS.types)], schema=_ANSWERS)
+
+    def by_document(table: pa.Table) -> pa.Table:
+        docs, places = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("docs", "<i8"), ("places", "<i4")))
+        order = np.lexsort((places, docs))
+        return pa.table([pa.array(c, t) for c, t in zip(_packed(docs[order], [places[order]]), _FOUND.types)], schema=_FOUND)
+
+    answers = blocks.groupBy("bucket").applyInArrow(search, "group int, docs binary, places binary")
+    return answers.groupBy("group").applyInArrow(by_document, "doc_id long, places binary")
 
 
 def bucket_count(docs: DataFrame, bytes_each: int = 8 << 20) -> int:

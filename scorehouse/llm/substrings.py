@@ -31,8 +31,8 @@ def cover_for(window: int) -> tuple[int, tuple[int, ...]]:
     return next((p, members) for p, members in COVERS.items() if window - p + 1 >= max(1, window // 3))
 
 
-def marked_places(packed: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(packed or []), dtype="<i4")
+def marked_places(packed: bytes | None) -> np.ndarray:
+    return np.frombuffer(packed or b"", dtype="<i4")
 
 
 def _keys_at(batch: pa.RecordBatch, size: int, chosen) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,7 +61,7 @@ def repeated_anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
         for batch in text_slices(batches, "text", BLOCK_BYTES):
             yield pack_keys(*_keys_at(batch, window - period + 1, lambda d, n: np.flatnonzero(np.resize(in_cover, n))), buckets)
 
-    return repeated_places(docs.mapInArrow(anchors, BLOCKS))
+    return repeated_places(docs.mapInArrow(anchors, BLOCKS), buckets)
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -83,7 +83,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             yield pack_keys(*_keys_at(batch, window, near), buckets)
 
     anchored = docs.join(repeated_anchors(docs, window, buckets).hint("shuffle_hash"), "doc_id")
-    return repeated_places(anchored.select("doc_id", "text", "places").mapInArrow(around_anchors, BLOCKS))
+    return repeated_places(anchored.select("doc_id", "text", "places").mapInArrow(around_anchors, BLOCKS), buckets)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
