@@ -40,7 +40,7 @@ def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _packed(groups: np.ndarray, columns: list[np.ndarray]) -> list[list]:
+def packed_groups(groups: np.ndarray, columns: list[np.ndarray]) -> list[list]:
     """The distinct values of sorted ``groups``, and for each column the bytes of its values in each group."""
     cuts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])) if len(groups) else np.zeros(0, dtype=np.int64)
     ends = np.append(cuts[1:], len(groups)).tolist()
@@ -87,12 +87,12 @@ def repeated_places(blocks: DataFrame, buckets: int) -> DataFrame:
         # Answers go back by groups of documents, so their number does not depend on that of the buckets.
         group = ((docs.astype(np.uint64) * np.uint64(BASE) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int32)
         order = np.lexsort((places, docs, group))
-        return pa.table([pa.array(c, t) for c, t in zip(_packed(group[order], [docs[order], places[order]]), _ANSWERS.types)], schema=_ANSWERS)
+        return pa.table([pa.array(c, t) for c, t in zip(packed_groups(group[order], [docs[order], places[order]]), _ANSWERS.types)], schema=_ANSWERS)
 
     def by_document(table: pa.Table) -> pa.Table:
         docs, places = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("docs", "<i8"), ("places", "<i4")))
         order = np.lexsort((places, docs))
-        return pa.table([pa.array(c, t) for c, t in zip(_packed(docs[order], [places[order]]), _FOUND.types)], schema=_FOUND)
+        return pa.table([pa.array(c, t) for c, t in zip(packed_groups(docs[order], [places[order]]), _FOUND.types)], schema=_FOUND)
 
     answers = blocks.groupBy("bucket").applyInArrow(search, "group int, docs binary, places binary")
     return answers.groupBy("group").applyInArrow(by_document, "doc_id long, places binary")
