@@ -97,7 +97,8 @@ def repeated_strings(docs: DataFrame, window: int, size: int) -> DataFrame:
     def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", BLOCK_BYTES):
             data, starts = text_bytes(batch.column(1))
-            marks = [np.frombuffer(p or b"", dtype="<i4").astype(np.int64) for p in batch.column(2).to_pylist()]
+            # A place listed twice would look like an earlier copy of itself.
+            marks = [np.unique(np.frombuffer(p or b"", dtype="<i4")).astype(np.int64) for p in batch.column(2).to_pylist()]
             row = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
             at = starts[row] + np.concatenate(marks)
             keys = run_hashes(data.astype(np.uint64) + np.uint64(1), size)[at] if len(at) else np.zeros(0, np.uint64)
