@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # Python's str.strip also removes.
 _WS = r"[\s\x{1c}-\x{1f}]"
 STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
-WS_PATTERN = rf"(?U){_WS}+"
 
 _UPPER_ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER_ASCII = "abcdefghijklmnopqrstuvwxyz"
@@ -29,11 +28,6 @@ def strip_ws(c) -> Column:
     return F.regexp_replace(_col(c), STRIP_PATTERN, "")
 
 
-def remove_ws(c) -> Column:
-    """Remove all white space, inside the text too."""
-    return F.regexp_replace(_col(c), WS_PATTERN, "")
-
-
 def blank_to_null(c) -> Column:
     """NULL for text that is empty after stripping."""
     stripped = strip_ws(c)

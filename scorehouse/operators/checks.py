@@ -1,7 +1,7 @@
 """Integrity checks that return the offending rows (or a one-row status) as DataFrames.
 
 A check can also fail the job: the failure is a ``raise_error`` inside a returned
-column, so it fires when the result is computed and cannot be pruned away.
+column, so it fires when any column of the result is computed.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def fail_if(df: DataFrame, condition: Column, message: str) -> DataFrame:
-    """Rows of ``df``; computing them fails the job when ``condition`` holds for any row."""
-    first = df.columns[0]
-    return df.withColumn(first, F.when(condition, F.raise_error(F.lit(message))).otherwise(F.col(first)).cast(df.schema[first].dataType))
+    """Rows of ``df``; computing any of their columns fails the job when ``condition`` holds for any row."""
+    failed = F.when(condition, F.raise_error(F.lit(message)))
+    return df.select(*[failed.otherwise(F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name) for f in df.schema.fields])
 
 
 def duplicate_keys(df: DataFrame, table_name: str, keys: list[str], id_col: str) -> DataFrame:

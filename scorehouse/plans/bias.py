@@ -110,7 +110,7 @@ def tolerances(configs: DataFrame) -> DataFrame:
             .agg(F.min_by(F.col("req.tolerance"), F.col("req_pos")).alias("tolerance")))
 
 
-def flatten_json(df: DataFrame, keys: list[str], text_col: str, sep: str = "_", max_depth: int = 64) -> DataFrame:
+def flatten_json(df: DataFrame, keys: list[str], text_col: str, sep: str = "_") -> DataFrame:
     """One row per scalar leaf of each JSON document: ``param_name`` is the path of object keys
     and array positions joined with ``sep``; ``param_value`` the leaf as text (strings unquoted,
     JSON null as NULL). Empty objects and arrays give no rows.
@@ -126,7 +126,7 @@ def flatten_json(df: DataFrame, keys: list[str], text_col: str, sep: str = "_",
     kind = F.schema_of_variant(F.col("v"))
     container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
     leaves = []
-    for _ in range(max_depth):
+    while True:
         leaves.append(frontier.where(~container).select(
             *keys, F.col("path").alias("param_name"), F.variant_get(F.col("v"), "$", "string").alias("param_value")))
         nested = frontier.where(container).checkpoint()
@@ -242,7 +242,8 @@ def ingest_bias_run_tree(spark: SparkSession, base: str) -> DataFrame:
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (accepted.repartitionByRange(n, "run_id", "file_name", F.xxhash64(*EVALUATION_COLUMNS))
      .write.mode("errorifexists").partitionBy("run_id").parquet(path))
-    return spark.read.parquet(path).select(*EVALUATION_COLUMNS)
+    # The schema keeps run ids as text; without it digits would be read as numbers.
+    return spark.read.schema(accepted.schema).parquet(path).select(*EVALUATION_COLUMNS)
 
 
 BIAS_FAILURE_BY_CONCERN_SQL = """

@@ -17,6 +17,7 @@ from scorehouse.operators.ordinals import assign_ids_above, with_ordinal
 from scorehouse.operators.reshape import melt
 from scorehouse.plans.common import job_warehouse, write_report
 from scorehouse.schema import ELEMENT, METRIC, TOOL
+from scorehouse.session import shared_dir
 from scorehouse.sources.tables import read_table
 
 LEVELS = ["a1", "a2", "b1", "b2", "c1", "c2"]
@@ -375,7 +376,9 @@ def model_ranking(rows: DataFrame) -> DataFrame:
     per_model = first.groupBy("model").agg(F.count(F.lit(1)).alias("exports"), *means)
     levels = F.array_compact(F.array(*[F.col(f"mean_{lvl}") for lvl in LEVELS]))
     overall = F.when(F.size(levels) > 0, F.aggregate(levels, F.lit(0.0), lambda a, x: a + x) / F.size(levels))
-    per_model = per_model.withColumn("overall", overall)
+    # Frozen before ranking: averages computed twice may differ in their last bits and then not join.
+    shared_dir(rows.sparkSession)
+    per_model = per_model.withColumn("overall", overall).checkpoint()
     ranks = with_ordinal(per_model.select("overall").distinct(), [F.col("overall").desc_nulls_last()], name="rank")
     return per_model.join(ranks, per_model["overall"].eqNullSafe(ranks["overall"])).drop(ranks["overall"]).select(
         "model", "exports", *[f"mean_{lvl}" for lvl in LEVELS], "overall", "rank")

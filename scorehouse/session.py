@@ -65,10 +65,6 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/scorehouse-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can open a local path."""
     if path.startswith("file:"):

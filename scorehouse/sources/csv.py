@@ -87,7 +87,7 @@ def scan_run_tree(spark: SparkSession, root: str, kind: str = "evaluations", del
             continue
         df = _clean_header(_reader(spark, sep, keep_empty=False).load(pattern, format="csv"))
         cols = df.columns
-        path = F.col("_metadata.file_path")
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         parts.append(df.select(
             F.regexp_extract(path, r"([^/]+)/[^/]+/[^/]+/[^/]+$", 1).alias("path_run"),
             F.regexp_extract(path, r"([^/]+)/[^/]+/[^/]+$", 1).alias("path_lang"),

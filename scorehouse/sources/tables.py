@@ -12,7 +12,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The table ``name`` under ``base``. Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(base, name))
-
-
-def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base, n) for n in names]

@@ -62,9 +62,6 @@ class Warehouse:
             paths.insert(0, table_path(self.seed_dir, name))
         return paths
 
-    def has(self, name: str) -> bool:
-        return bool(self.paths(name))
-
     def schema(self, name: str) -> StructType:
         if name in self.schemas:
             return self.schemas[name]

@@ -60,9 +60,9 @@ FROM ({FIRST_COPIES_SQL}) GROUP BY 1, 2
 STREAM_PASS_RATE_SUMMARY_SQL = PASS_RATE_SUMMARY_SQL
 
 
-def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def file_stream(spark: SparkSession, source: str, schema) -> DataFrame:
+    """All files that wait when a batch starts, as one batch."""
+    return spark.readStream.schema(schema).parquet(source)
 
 
 def _source(base: str, name: str) -> str:
@@ -115,7 +115,8 @@ def stream_late_results(spark: SparkSession, base: str, late_seconds: int = LATE
         return rows.select("result_id", "model_name", "metric_name", "observed_at", "received_at", lag.alias("lag_seconds"))
 
     sink = dedupe_results(spark, _source(base, "long_results"), schema, f"{root}/out", f"{root}/checkpoint", with_lag)
-    return sink.result().where(F.col("lag_seconds") > late_seconds)
+    lag = F.unix_micros("received_at") - F.unix_micros("observed_at")  # lag_seconds is rounded down
+    return sink.result().where(lag > late_seconds * 1_000_000)
 
 
 class WindowPartials:
@@ -141,34 +142,16 @@ class WindowPartials:
                         F.col("valued").cast("bigint").alias("valued"), F.try_divide("s", "valued").alias("mean_value")))
 
 
-def hourly_metric_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                         allowed_lateness: str | None = None):
+def hourly_metric_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str) -> WindowPartials:
     """Hourly event-time windows per metric (trimmed, lower-cased) with distinct results, valued
     results and the mean value; ``.result()`` gives the current table.
 
-    By default every result counts once, as its earliest-received copy (kept in the state
-    store), and rows however late still add to their window: each batch writes the partial
-    sums of its new results. With ``allowed_lateness`` (for example ``"7 days"``) a watermark
-    on the observed time bounds the state instead: redeliveries are dropped within that
-    lateness, windows are kept as upserted aggregates, and rows later than that are ignored.
+    Every result counts once, as its earliest-received copy (kept in the state store), and rows
+    however late still add to their window: each batch writes the partial sums of its new results.
     """
-    stream = file_stream(spark, source, schema)
-    if not allowed_lateness:
-        sink = FirstSeenSink(spark, out, "result_id", schema.names, WindowPartials.partial)
-        run_to_end(first_copies(stream, "result_id", "received_at"), sink, checkpoint, output_mode="update")
-        return WindowPartials(sink)
-    stream = stream.withWatermark("observed_at", allowed_lateness).dropDuplicatesWithinWatermark(["result_id"])
-    agg = (stream.groupBy(F.window("observed_at", "1 hour").alias("w"), F.lower(strip_ws("metric_name")).alias("metric"))
-           .agg(F.count(F.lit(1)).alias("results"), F.count("metric_value").alias("valued"),
-                F.avg("metric_value").alias("mean_value")))
-
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select(F.col("w.start").alias("window_start"), "metric", "results", "valued", "mean_value",
-                            F.date_format(F.col("w.start"), "yyyy-MM").alias("month"))
-
-    sink = KeyedUpsertSink(spark, out, ["window_start", "metric"], "month", shape)
-    run_to_end(agg, sink, checkpoint, output_mode="update")
-    return sink
+    sink = FirstSeenSink(spark, out, "result_id", schema.names, WindowPartials.partial)
+    run_to_end(first_copies(file_stream(spark, source, schema), "result_id", "received_at"), sink, checkpoint, output_mode="update")
+    return WindowPartials(sink)
 
 
 def stream_metric_hourly(spark: SparkSession, base: str) -> DataFrame:

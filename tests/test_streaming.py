@@ -71,20 +71,6 @@ def test_pass_rate_stream_equals_batch(spark, small, scratch):
     assert got == sorted(tuple(r) for r in bias.pass_rate_summary(spark, small).select(*cols).collect())
 
 
-def test_hourly_windows_with_a_generous_watermark_match(spark, small, scratch):
-    schema = read_table(spark, small, "long_results").schema
-    exact = hourly_metric_stream(spark, table_glob(small), schema, os.path.join(scratch, "a"), os.path.join(scratch, "ca"))
-    bounded = hourly_metric_stream(spark, table_glob(small), schema, os.path.join(scratch, "b"), os.path.join(scratch, "cb"),
-                                   allowed_lateness="3650 days")
-    cols = ["window_start", "metric", "results", "valued"]
-    assert sorted(tuple(r) for r in exact.result().select(*cols).collect()) == \
-        sorted(tuple(r) for r in bounded.result().select(*cols).collect())
-
-
-def table_glob(base):
-    return os.path.join(base, "long_results.parquet") + "*"
-
-
 def test_pass_rate_stream_restart_counts_nothing_twice(spark, small, scratch):
     evals = read_table(spark, small, "bias_evaluations")
     parts = os.path.join(scratch, "parts")
