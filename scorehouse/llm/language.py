@@ -6,7 +6,6 @@ the longest character n-grams known at each of its places, from ``MAX_GRAM`` cha
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -56,16 +55,9 @@ def _log_share(counts: np.ndarray) -> np.ndarray:
     return np.log(counts + 0.5) - np.log(counts.sum(axis=0) + 0.5 * len(counts) + 1)
 
 
-def build_model(rows: list[tuple[str, str, int]]) -> LanguageModel:
-    """Fit the tables to ``(language, lower-case word, count)`` rows. Words counted once in all are
-    left to the n-grams, which generalise better than a single sighting."""
-    languages = sorted({lang for lang, _, _ in rows})
-    column = {lang: i for i, lang in enumerate(languages)}
-    table: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    for lang, word, count in rows:
-        table[word][column[lang]] += count
-    names = sorted(table)
-    counts = np.array([table[w] for w in names]).reshape(len(names), len(languages))
+def build_model(languages: list[str], names: list[str], counts: np.ndarray) -> LanguageModel:
+    """Fit the tables to lower-case words and their counts (a column per language). Words counted once in
+    all are left to the n-grams, which generalise better than a single sighting."""
     codes, owner = _codes(names)
     gram_keys, gram_scores = [], []
     for n in range(1, MAX_GRAM + 1):
@@ -115,7 +107,11 @@ def fit_language_model(labelled: DataFrame, max_docs: int = 2000, seed: int = 7)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
     words = labelled.where(draw < share).select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
     words = words.select("lang", F.btrim("word", F.lit(PUNCTUATION)).alias("word")).where("word != ''")
-    return build_model([tuple(r) for r in words.groupBy("lang", "word").count().collect()])
+    languages = sorted(sizes)
+    counts = [F.count_if(F.col("lang") == lang).alias(f"n{i}") for i, lang in enumerate(languages)]
+    table = words.groupBy("word").agg(*counts).toArrow()
+    columns = [table.column(f"n{i}").to_numpy().astype(float) for i in range(len(languages))]
+    return build_model(languages, table.column("word").to_pylist(), np.stack(columns, axis=1) if columns else np.zeros((0, 0)))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
