@@ -102,7 +102,8 @@ def test_edit_distance_and_keys(spark):
         near = F.levenshtein("a", "b") <= edits
         assert pairs.where(lines.within_edits(F.col("a"), F.col("b"), edits) != near).count() == 0
         long_ = pairs.where(near & (F.length("a") >= F.length("b")) & (F.length("b") > edits))
-        assert long_.where(~F.arrays_overlap(lines.probe_keys(F.col("a"), edits), lines.index_keys(F.col("b"), edits))).count() == 0
+        own = F.filter(lines.line_keys(F.col("b"), edits), lambda k: k["own"])
+        assert long_.where(~F.arrays_overlap(lines.line_keys(F.col("a"), edits)["key"], own["key"])).count() == 0
 
 
 def test_near_equal_lines_keep_the_first(spark):
