@@ -19,11 +19,13 @@ from scorehouse.plans.common import job_warehouse, write_report
 from scorehouse.schema import ELEMENT, METRIC, TOOL
 from scorehouse.session import shared_dir
 from scorehouse.sources.tables import read_table
+from scorehouse.sources.warehouse import Warehouse
 
 LEVELS = ["a1", "a2", "b1", "b2", "c1", "c2"]
 PARTS = ["grammar", "lc", "rc", "vocab", "total"]
 SCORE_COLUMNS = [f"{lvl}_{part}" for lvl in LEVELS for part in PARTS]
 TOTAL_COLUMNS = [f"{lvl}_total" for lvl in LEVELS]
+ROW_COLUMNS = ["export_id", "row_no", "llm", "size", "family", "closed_open"]
 
 
 def leaderboard(spark: SparkSession, base: str) -> DataFrame:
@@ -31,7 +33,8 @@ def leaderboard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_columns(df: DataFrame) -> list[str]:
-    return [c for c in SCORE_COLUMNS if c in df.columns]
+    """All columns of a leaderboard table that do not describe the row itself."""
+    return [c for c in df.columns if c not in ROW_COLUMNS]
 
 
 def first_rows(keyed: DataFrame, keys: list[str], order: str = "row_no") -> DataFrame:
@@ -226,14 +229,20 @@ def pair_with_fallback(spark: SparkSession, base: str) -> DataFrame:
     """Tools paired with result rows by name; a tool without a name match in an export takes the
     row at the position of its first observation (observations numbered from 0 in id order).
 
-    Returns ``export_id, tool_id, row_no, method`` ('by_name' or 'by_position'); tools still
-    observations whose tool got no row in any export are written to the run's report.
+    Returns ``export_id, tool_id, row_no, method`` ('by_name' or 'by_position'). Observations whose
+    tool got no row in some export are written to the run's report.
     """
-    wh = job_warehouse(spark, base, "pair_with_fallback")
-    rows = leaderboard(spark, base)
-    tools = read_table(spark, base, TOOL)
+    paired, unmatched = pair_or_place(leaderboard(spark, base), read_table(spark, base, TOOL),
+                                      read_table(spark, base, "observation_rows"))
+    write_report(job_warehouse(spark, base, "pair_with_fallback"), "unmatched_observations", unmatched)
+    return paired
+
+
+def pair_or_place(rows: DataFrame, tools: DataFrame, observations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(pairs by name or else by position, observations with ``exports_without_row``: in how many
+    exports their tool has neither)."""
     by_name = pair_tools_by_name(rows, tools).withColumn("method", F.lit("by_name"))
-    obs = read_table(spark, base, "observation_rows").select("obs_id", "tool_id")
+    obs = observations.select("obs_id", "tool_id")
     positions = with_ordinal(obs, ["obs_id"], name="pos", start=0)
     first_pos = positions.where(F.col("tool_id").isNotNull()).groupBy("tool_id").agg(F.min("pos").alias("row_no"))
     row_at = rows.select("export_id", "row_no").distinct()
@@ -241,12 +250,14 @@ def pair_with_fallback(spark: SparkSession, base: str) -> DataFrame:
                 .join(by_name.select("export_id", "tool_id"), ["export_id", "tool_id"], "left_anti")
                 .select("export_id", "tool_id", "row_no", F.lit("by_position").alias("method")))
     paired = by_name.unionByName(fallback)
-    unmatched = obs.join(paired.select("tool_id").distinct(), "tool_id", "left_anti")
-    write_report(wh, "unmatched_observations", unmatched)
-    return paired
+    exports = rows.agg(F.count_distinct("export_id")).scalar()
+    found = paired.groupBy("tool_id").agg(F.count_distinct("export_id").alias("found"))
+    unmatched = (obs.join(found, "tool_id", "left").withColumn("exports_without_row", exports - F.coalesce("found", F.lit(0)))
+                 .where("exports_without_row > 0").drop("found"))
+    return paired, unmatched
 
 
-LEADERBOARD_COLUMNS = ["export_id", "row_no", "llm", "size", "family", "closed_open"] + SCORE_COLUMNS
+LEADERBOARD_COLUMNS = ROW_COLUMNS + SCORE_COLUMNS
 
 MATCH_CATALOG_SQL = ("SELECT metric_id, name, family, name IN ("
                      + ", ".join(f"'{c}'" for c in LEADERBOARD_COLUMNS) + ") AS present FROM metric_catalog")
@@ -310,16 +321,13 @@ FROM u JOIN metric_catalog mc ON mc.name = u.name AND mc.family = 'leaderboard'
 """
 
 
-def build_measures(spark: SparkSession, base: str) -> DataFrame:
-    """Leaderboard rows paired with tools by name and melted into measures.
+def load_paired_measures(wh: Warehouse, rows: DataFrame, tools: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Append the measures of all exports that the warehouse does not hold yet; returns all it holds.
 
-    Unpaired rows and catalog metrics without a column are reported. Measures are appended
-    per export, and exports already loaded by an earlier run are skipped, so a rerun after
-    a stop adds only the missing exports.
+    An append counts only as a whole, so a rerun after a stop adds just the missing exports. Unpaired
+    rows and catalog metrics without a column are reported.
     """
-    wh = job_warehouse(spark, base, "build_measures")
-    measures, unpaired, missing = melt_paired(leaderboard(spark, base), read_table(spark, base, TOOL),
-                                              read_table(spark, base, METRIC))
+    measures, unpaired, missing = melt_paired(rows, tools, catalog)
     write_report(wh, "unpaired_rows", unpaired)
     write_report(wh, "metrics_without_column", missing)
     wh.schemas.setdefault("leaderboard_measures", measures.schema)
@@ -328,6 +336,12 @@ def build_measures(spark: SparkSession, base: str) -> DataFrame:
     return wh.read("leaderboard_measures")
 
 
+def build_measures(spark: SparkSession, base: str) -> DataFrame:
+    """Leaderboard rows paired with tools by name and melted into measures."""
+    return load_paired_measures(job_warehouse(spark, base, "build_measures"), leaderboard(spark, base),
+                                read_table(spark, base, TOOL), read_table(spark, base, METRIC))
+
+
 def batch_measures(rows: DataFrame, catalog: DataFrame, skip_missing: bool = True) -> tuple[DataFrame, DataFrame]:
     """(one row per leaderboard row and selected metric with a column, metrics without a column).
 

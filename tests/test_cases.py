@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from scorehouse.plans import bias, leaderboard, reports
+from scorehouse.plans.common import job_warehouse
 
 
 def test_53_models_by_30_metrics_give_1590_measures(spark):
@@ -25,6 +26,34 @@ def test_53_models_by_30_metrics_give_1590_measures(spark):
     assert [r.name for r in missing.collect()] == ["a1_writing"]
 
 
+# Made-up exports: model A is in both, B only in the first; "c2_writing" is a new score column.
+EXPORTS = [("first", 0, " A", "1", "2"), ("first", 1, "B", "3", None), ("second", 0, "A ", "5", "6")]
+EXPORT_DDL = "export_id string, row_no long, llm string, a1_total string, c2_writing string"
+
+
+def test_second_load_adds_only_new_exports_and_new_columns_count(spark, scratch):
+    rows = spark.createDataFrame(EXPORTS, EXPORT_DDL)
+    tools = spark.createDataFrame([(1, "A"), (2, "B")], "tool_id long, name string")
+    catalog = spark.createDataFrame([(7, "a1_total", "percent", "leaderboard"), (8, "c2_writing", "percent", "leaderboard")],
+                                    "metric_id long, name string, description string, family string")
+    wh = job_warehouse(spark, scratch, "test_resume")
+    first = [("first", 1, 7, "1"), ("first", 1, 8, "2"), ("first", 2, 7, "3"), ("first", 2, 8, "Not Available")]
+    load = lambda df: sorted(tuple(r)[:4] for r in leaderboard.load_paired_measures(wh, df, tools, catalog).collect())
+    assert load(rows.where("export_id = 'first'")) == first
+    for _ in range(2):
+        assert load(rows) == [*first, ("second", 1, 7, "5"), ("second", 1, 8, "6")]
+
+
+def test_tools_without_a_name_match_take_a_position_or_are_reported(spark):
+    rows = spark.createDataFrame(EXPORTS, EXPORT_DDL)
+    tools = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "tool_id long, name string")
+    obs = spark.createDataFrame([(10, 1), (11, 3), (12, 2)], "obs_id long, tool_id long")
+    paired, unmatched = leaderboard.pair_or_place(rows, tools, obs)
+    assert sorted(map(tuple, paired.collect())) == [
+        ("first", 1, 0, "by_name"), ("first", 2, 1, "by_name"), ("first", 3, 1, "by_position"), ("second", 1, 0, "by_name")]
+    assert {r.obs_id: r.exports_without_row for r in unmatched.collect()} == {11: 1, 12: 1}
+
+
 def _mini_tables(spark, folder, tables):
     for name, (rows, ddl) in tables.items():
         spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
