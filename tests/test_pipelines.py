@@ -242,6 +242,9 @@ def test_leaderboard_load_twice_creates_parents_once(spark, small):
     first = {r.table_name: r.rows_added for r in loading.load_leaderboard_exports(wh, rows, when="2026-01-01T00:00:00Z").collect()}
     again = {r.table_name: r.rows_added for r in loading.load_leaderboard_exports(wh, rows, when="2026-01-01T00:00:00Z").collect()}
     assert first[OBSERVATION] > 0 and first[MEASURE] > 0
+    counted = leaderboard.first_rows(rows.withColumn("name", F.trim("llm")), ["export_id", "name"])  # a model's other rows do not count
+    given = counted.where("trim(closed_open) != ''").select("name")
+    assert wh.read(TOOL).withColumn("name", F.trim("name")).where("licensing IS NULL").join(given, "name", "left_semi").count() == 0
     assert {t: again[t] for t in (TOOL, ELEMENT, "model", METRIC, OBSERVATION)} == {t: 0 for t in (TOOL, ELEMENT, "model", METRIC, OBSERVATION)}
     assert again[MEASURE] == first[MEASURE]
 
