@@ -80,14 +80,12 @@ def frequent_lines(docs: DataFrame, min_docs: int = 5, min_share: float = 0.005)
     """``source`` and ``line`` (a ``line_key``) of lines that recur in more than ``min_docs`` documents
     and more than ``min_share`` of the documents of one source.
 
-    Copies of a document, recognised by their longest line, count as one, so that a text which was
-    merely collected many times does not look like a template. A null source is a source like others.
+    Documents with the same whole text count as one, so that a text which was merely collected many
+    times does not look like a template. A null source is a source like others.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
-    longest = lambda ls: F.xxhash64(F.array_max(F.transform(ls, lambda line: F.struct(F.length(line), line))))
-    keyed = docs.select(F.coalesce("source", F.lit("")).alias("source"), let(lines, lambda ls: F.struct(
-        longest(ls).alias("document"), F.array_distinct(F.transform(ls, line_key)).alias("lines"))).alias("d"))
-    seen = keyed.select("source", "d.document", F.explode("d.lines").alias("line")).distinct()
+    seen = docs.select(F.coalesce("source", F.lit("")).alias("source"), F.xxhash64("text").alias("document"),
+                       F.explode(F.array_distinct(F.transform(lines, line_key))).alias("line")).distinct()
     counts = seen.groupBy("source", "line").count().where(F.col("count") > min_docs)
     sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.count("*").alias("docs"))
     return counts.join(sizes, "source").where(F.col("count") > min_share * F.col("docs")).select("source", "line")

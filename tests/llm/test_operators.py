@@ -65,6 +65,14 @@ def test_template_lines_go_and_copies_are_no_template(spark):
     assert kept[105].endswith("second line of it")
 
 
+def test_a_longest_line_in_common_does_not_make_copies(spark):
+    notice = "We use cookies to make this site work and to see how it is used. " * 3
+    rows = [(i, f"{notice}\n" + " ".join(f"w{i}x{k}" for k in range(25)), "en", "site", "", "", "") for i in range(12)]
+    found = quality.frequent_lines(spark.createDataFrame(rows, SCHEMA))
+    assert found.count() == 1
+    assert quality.apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).where(F.col("text").contains("cookies")).count() == 0
+
+
 def test_passages(docs, texts):
     got = {r.doc_id: r for r in substrings.remove_repeated_passages(docs, window=12).collect()}
     words = [WORD.findall(t or "") for t in texts]
