@@ -59,17 +59,20 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) <= WINDOW, 0).otherwise(let(whole, count))
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts that the rules on a document's own words use; a null text has no words."""
-    text = F.coalesce("text", F.lit(""))
+def measures_of(text: Column) -> Column:
+    """A struct of the counts that the rules on a document's own words use; a null text has no words."""
+    text = F.coalesce(text, F.lit(""))
     filled = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
-    measured = docs.select(
-        "doc_id", F.length(text).cast("long").alias("n_chars"), F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
-        let(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        let(words_of(text), lambda w: F.struct(
-            F.size(w).alias("n"), F.length(F.array_join(w, "")).alias("chars"), repeated_words(w).alias("repeated"))).alias("words"))
-    return measured.select("doc_id", F.col("words.n").cast("long").alias("n_words"), F.col("words.chars").cast("long").alias("word_chars"), "n_chars", "n_symbols", "n_dup_lines",
-                           F.col("words.repeated").cast("long").alias("n_repeat_words"))
+    counts = lambda w: {
+        "n_words": F.size(w), "word_chars": F.length(F.array_join(w, "")), "n_chars": F.length(text),
+        "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")),
+        "n_dup_lines": let(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))), "n_repeat_words": repeated_words(w)}
+    return let(words_of(text), lambda w: F.struct(*[count.cast("long").alias(name) for name, count in counts(w).items()]))
+
+
+def text_measures(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the counts of ``measures_of`` for every row."""
+    return docs.select("doc_id", measures_of(F.col("text")).alias("own")).select("doc_id", "own.*")
 
 
 def line_key(line: Column) -> Column:
@@ -91,35 +94,49 @@ def frequent_lines(docs: DataFrame, min_docs: int = 5, min_share: float = 0.005)
     return counts.join(sizes, "source").where(F.col("count") > min_share * F.col("docs")).select("source", "line")
 
 
+def row_key() -> Column:
+    """Equal for rows with the same id, source and text, which are judged alike; never null."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def template_lines(docs: DataFrame, **limits: float) -> DataFrame:
-    """Per document with frequent lines: ``lines`` (their keys) and ``template_chars`` (characters in them)."""
-    lines = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), F.explode(F.split("text", "\n")).alias("text"))
-    lines = lines.select("doc_id", "source", line_key(F.col("text")).alias("line"), F.length("text").alias("chars")).where("chars > 0")
+    """``row`` (a ``row_key``) and ``lines`` (keys of its frequent lines), once for each key that has some."""
+    lines = docs.select(row_key().alias("row"), F.coalesce("source", F.lit("")).alias("source"),
+                        F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
     found = lines.join(frequent_lines(docs, **limits), ["source", "line"])
-    return found.groupBy("doc_id").agg(F.collect_set("line").alias("lines"), F.sum("chars").alias("template_chars"))
+    return found.groupBy("row").agg(F.collect_set("line").alias("lines"))
+
+
+def with_verdict(docs: DataFrame, min_words: int = 20, max_repeated: float = 0.3, max_template: float = 0.7, **limits: float) -> DataFrame:
+    """Every row of ``docs`` with a struct ``__own`` (its measures), ``__template`` (keys of its frequent
+    lines, or null), ``__template_chars``, ``__failed`` and ``__kept``.
+
+    Only the frequent lines come from a join, so rows without an id or with the same id stay as they are."""
+    template = template_lines(docs, **limits).select(F.col("row").alias("__row"), F.col("lines").alias("__template"))
+    judged = docs.withColumns({"__row": row_key(), "__own": measures_of(F.col("text"))}).join(template, "__row", "left")
+    in_template = F.filter(F.split("text", "\n"), lambda line: F.array_contains("__template", line_key(line)))
+    chars = F.aggregate(in_template, F.lit(0).cast("long"), lambda total, line: total + F.length(line))
+    judged = judged.withColumn("__template_chars", F.when(F.col("__template").isNull(), 0).otherwise(chars))
+    judged = judged.withColumn("__failed", F.expr(
+        f"__own.n_words < {min_words} or 100 * __own.n_repeat_words > {round(100 * max_repeated)} * __own.n_words"))
+    return judged.withColumn("__kept", ~F.col("__failed") & (F.col("__template_chars") <= max_template * F.col("__own.n_chars")))
 
 
-def judge_documents(docs: DataFrame, min_words: int = 20, max_repeated: float = 0.3, max_template: float = 0.7, **limits: float) -> DataFrame:
+def judge_documents(docs: DataFrame, **limits: float) -> DataFrame:
     """One row per document: its measures, ``template_chars``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeated`` of them in repeated
     runs. Of the others, those are rejected whose characters are template lines to more than ``max_template``.
     """
-    template = template_lines(docs, **limits).select("doc_id", "template_chars")
-    judged = text_measures(docs).join(template, "doc_id", "left").fillna(0, ["template_chars"])
-    judged = judged.withColumn("base_failed", F.expr(f"n_words < {min_words} or 100 * n_repeat_words > {round(100 * max_repeated)} * n_words"))
-    depleted = F.col("template_chars") > max_template * F.col("n_chars")
-    return judged.withColumn("kept", ~F.col("base_failed") & ~depleted)
+    return with_verdict(docs.select("doc_id", "source", "text"), **limits).select(
+        "doc_id", "__own.*", F.col("__template_chars").alias("template_chars"), F.col("__failed").alias("base_failed"), F.col("__kept").alias("kept"))
 
 
 def apply_quality_rules(docs: DataFrame, **limits: float) -> DataFrame:
     """The documents that pass the rules, without their template lines; all columns are kept."""
-    kept = judge_documents(docs, **limits).where("kept").select("doc_id")
-    template = template_lines(docs, **limits).select("doc_id", F.col("lines").alias("__template"))
-    verdict = kept.join(template, "doc_id", "left")
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("__template", line_key(line))), "\n")
-    joined = docs.join(verdict, "doc_id").withColumn("text", F.when(F.col("__template").isNull(), F.col("text")).otherwise(rest))
-    return joined.select(*[f"`{c}`" for c in docs.columns])
+    kept = with_verdict(docs, **limits).where("__kept")
+    return kept.withColumn("text", F.when(F.col("__template").isNull(), F.col("text")).otherwise(rest)).select(*[f"`{c}`" for c in docs.columns])
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:

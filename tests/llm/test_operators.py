@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from scorehouse.llm import decontamination, html, language, lines, packing, quality, secrets, simhash, substrings, suffixes
 
 SCHEMA = "doc_id long, text string, lang string, source string, `key` string, places string, line string"
@@ -73,6 +74,22 @@ def test_a_longest_line_in_common_does_not_make_copies(spark):
     assert quality.apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).where(F.col("text").contains("cookies")).count() == 0
 
 
+def test_rows_without_or_with_equal_ids_stay(spark):
+    body = lambda i: " ".join(f"word{i}x{k}" for k in range(40))
+    rows = [(i, body(n), "en", "site", "", "", "") for n, i in enumerate([None, None, 5, 5, 5, 6])]
+    table = spark.createDataFrame([*rows, rows[-1]], SCHEMA)
+    got = quality.apply_quality_rules(table).collect()
+    assert sorted(r.text for r in got) == sorted([*(body(n) for n in range(6)), body(5)])
+    assert quality.judge_documents(table).count() == 7
+
+
+def test_near_copies_without_an_id(spark):
+    body = lambda i: " ".join(f"word{i}x{k}" for k in range(40))
+    rows = [(i, body(n), *[""] * 5) for i, n in [(None, 1), (None, 1), (None, 2), (7, 2), (8, 3), (9, 3)]]
+    got = corpus_pipeline.near_dedup(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, body(1)), (7, body(2)), (8, body(3))]
+
+
 def test_passages(docs, texts):
     got = {r.doc_id: r for r in substrings.remove_repeated_passages(docs, window=12).collect()}
     words = [WORD.findall(t or "") for t in texts]
