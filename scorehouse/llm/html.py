@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from scorehouse.sources.tables import read_table
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL)
-HIDING = re.compile(r"""(?i)(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden""")
-START = re.compile(r"""(?i)\bstart\s*=\s*["']?(\d{1,9})""")
+ATTRIBUTE = re.compile(r"""([^\s/>"'=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+MAY_HIDE = re.compile(r"hidden|style", re.IGNORECASE)
+HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
+START = re.compile(r"\s*(\d{1,9})")
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -38,6 +40,21 @@ IMPLIED = {
 CLOSES_P = (BLOCKS - {"html", "body", "tr", "caption", "li", "dt", "dd"}, {"td", "th", "li", "dd", "div", "blockquote", "table"})
 
 
+def attributes_of(text: str) -> dict[str, str]:
+    """Names (in lower case) and values of a tag's attributes; the first of a name counts."""
+    found: dict[str, str] = {}
+    for match in ATTRIBUTE.finditer(text):
+        found.setdefault(match[1].lower(), unescape(match[2] or match[3] or match[4] or ""))
+    return found
+
+
+def is_hidden(attributes: str) -> bool:
+    if not MAY_HIDE.search(attributes):
+        return False
+    found = attributes_of(attributes)
+    return "hidden" in found or HIDING_STYLE.search(found.get("style", "")) is not None
+
+
 @dataclass
 class Node:
     tag: str
@@ -130,7 +147,7 @@ def render(root: Node) -> str:
             continue
         tag = node.tag
         if not leaving:
-            if tag in INVISIBLE or node.attributes and HIDING.search(node.attributes):
+            if tag in INVISIBLE or node.attributes and is_hidden(node.attributes):
                 continue
             if tag == "br":
                 out.end_line(min(out.breaks + 1, 2))
@@ -138,7 +155,7 @@ def render(root: Node) -> str:
             if tag in BLOCKS:
                 out.end_line(2 if tag in SPACED and not (lists and tag in ("ul", "ol", "p")) else 1)
             if tag in ("ul", "ol"):
-                first = START.search(node.attributes)
+                first = START.match(attributes_of(node.attributes).get("start", ""))
                 lists.append(int(first[1]) if first else 1 if tag == "ol" else None)
                 out.indent += 1
             elif tag == "li":

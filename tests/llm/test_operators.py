@@ -192,6 +192,13 @@ def test_html_layout():
     assert html.render(html.parse(page)) == "Hi\n\na\nb\n\n- x\n  1. y\n\nn     c\nlong  1"
 
 
+def test_html_hides_by_attribute_names_not_values():
+    shown = lambda page: html.render(html.parse(page))
+    assert shown('<p title="The hidden cost of moving">a<p class="nav hidden md:block">b<p data-style="display:none">c') == "a\n\nb\n\nc"
+    assert shown('<p a="1"hidden>a<p HIDDEN="">b<p style="color:red; Display : none">c<p style=visibility:hidden>d') == ""
+    assert shown('<ol title="start=7" start="3"><li>x</ol>') == "3. x"
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     words = {"aa": ["the", "thing", "with"], "bb": ["der", "nicht", "und"]}
