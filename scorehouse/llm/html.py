@@ -8,6 +8,7 @@ table line up in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -31,6 +32,7 @@ INVISIBLE = {"head", "script", "style", "template", "noscript", "title", "datali
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "hr"}  # a blank line around them
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "form", "fieldset", "address",
                    "li", "dt", "dd", "figcaption", "details", "summary", "tr", "caption", "legend"}
+IN_HEAD = {"html", "head", "title", "meta", "link", "base", "style", "script", "noscript", "template", "bgsound", "basefont", "noframes"}
 # An opening tag ends these open elements, up to the nearest of the second set.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -63,14 +65,22 @@ class Node:
 
 
 def parse(html: str) -> Node:
-    """The tree of a page. Stray end tags are ignored; open elements end with their parent."""
+    """The tree of a page. Stray end tags are ignored; open elements end with their parent, and the head
+    ends at the first text or tag that may not stand in it."""
     root = Node("#root")
     open_, at, end, last = [root], 0, len(html), html.rfind(">")
+    counts: Counter[str] = Counter()  # open elements of each tag
+
+    def close_from(depth: int) -> None:
+        counts.subtract(node.tag for node in open_[depth:])
+        del open_[depth:]
 
     def end_implied(tags: set[str], within: set[str]) -> None:
+        if not any(counts[tag] for tag in tags):
+            return
         for depth in range(len(open_) - 1, 0, -1):
             if open_[depth].tag in tags:
-                del open_[depth:]
+                close_from(depth)
                 return
             if open_[depth].tag in within:
                 return
@@ -79,6 +89,8 @@ def parse(html: str) -> Node:
         token = TOKEN.search(html, at) if at <= last or "<!--" in html[at:at + 4] else None
         text = html[at:token.start() if token else end]
         if text:
+            if open_[-1].tag == "head" and text.strip(" \t\n\r\f"):
+                close_from(len(open_) - 1)
             open_[-1].children.append(unescape(text))
         if not token:
             break
@@ -87,10 +99,11 @@ def parse(html: str) -> Node:
             continue
         tag = token[2].lower()
         if token[1]:
-            depth = next((d for d in range(len(open_) - 1, max(0, len(open_) - 500), -1) if open_[d].tag == tag), 0)
-            if depth:
-                del open_[depth:]
+            if counts[tag]:
+                close_from(next(d for d in range(len(open_) - 1, 0, -1) if open_[d].tag == tag))
             continue
+        if open_[-1].tag == "head" and tag not in IN_HEAD:
+            close_from(len(open_) - 1)
         if tag in IMPLIED:
             end_implied(*IMPLIED[tag])
         if tag in CLOSES_P[0]:
@@ -102,6 +115,7 @@ def parse(html: str) -> Node:
             at = close.end() if close else end
         elif tag not in VOID and not token[3].endswith("/"):
             open_.append(node)
+            counts[tag] += 1
     return root
 
 
