@@ -32,6 +32,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 PAIR = re.compile(r"""(?<![\w$])([A-Za-z_$][\w$.-]*)["']?[ \t]*(?::=|=>|[:=](?![=/]))[ \t]*""", re.ASCII)
 # One operand of a value: a quoted literal, or a bare word that is a name or an unquoted literal.
 OPERAND = re.compile(r"""[rbuf]?(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)')|([A-Za-z0-9+/_.=$-]+)""", re.ASCII)
+# A type between a name and its ``=``, as in ``name: Optional[str] = value``, up to the value.
+_TYPE = r"""[&*]?(?:'\w+[ \t]+)?[A-Za-z_][\w.]*(?:[\[<][^=\n"]{0,80}[\]>])?[?!]?(?:\[\])?"""
+ANNOTATION = re.compile(rf"{_TYPE}(?:[ \t]*\|[ \t]*{_TYPE}){{0,8}}[ \t]*=(?![=>~])[ \t]*", re.ASCII)
+# Names of types, which keep no value when an annotation reads like an assignment to them.
+TYPES = {"str", "string", "String", "bytes", "Bytes", "text", "Text", "char", "any", "Any", "AnyStr", "object", "Final", "None", "null", "undefined", "SecretStr"}
 PLUS = re.compile(r"[ \t]*(?:\+|\.\.)[ \t]*")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
@@ -40,15 +45,19 @@ NAME_WEIGHTS = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "pass": 2, "secret": 3, "token": 2, "credential": 3,
     "credentials": 3, "apikey": 3, "key": 1, "api": 1, "private": 1, "auth": 2, "access": 1, "bearer": 2, "signing": 1,
     "encryption": 1, "client": 1,
+    "privatekey": 3, "accesskey": 3, "encryptionkey": 3, "signingkey": 3,
     "public": -3, "id": -1, "name": -2, "length": -3, "count": -3, "size": -3, "max": -2, "min": -2, "type": -2,
     "path": -2, "file": -2, "url": -2, "expiry": -3, "hint": -3, "label": -3, "field": -2, "prompt": -3,
 }
+# Before ``key`` these say more than by themselves.
+KEY_KINDS = {"private", "access", "encryption", "signing", "api"}
 PLACEHOLDER = re.compile(r"(?i)example|change.?me|placeholder|your[_-]|dummy|x{4,}|\*{3,}|\.{3}|^(?:none|null|true|false|undefined)$")
 
 
 def name_score(name: str) -> int:
     """Sum of the weights of a name's parts; ``dbPassword`` and ``DB_PASSWORD`` have the same parts."""
-    return sum(NAME_WEIGHTS.get(part.lower(), 0) for part in NAME_PART.findall(name))
+    parts = [part.lower() for part in NAME_PART.findall(name)]
+    return sum(NAME_WEIGHTS.get(part, 0) for part in parts) + sum(a in KEY_KINDS and b == "key" for a, b in zip(parts, parts[1:]))
 
 
 def looks_random(value: str) -> bool:
@@ -69,8 +78,9 @@ def assigned_literals(text: str, min_score: int = 3) -> list[tuple[int, int]]:
     """
     constants: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
     found = set()
-    for pair in PAIR.finditer(text):
-        value, spans, at = "", (), pair.end()
+
+    def value_at(at: int) -> tuple[str, tuple[tuple[int, int], ...]]:
+        value, spans = "", ()
         while operand := OPERAND.match(text, at):
             group = operand.lastindex
             if group == 3 and operand[3] in constants:
@@ -78,17 +88,24 @@ def assigned_literals(text: str, min_score: int = 3) -> list[tuple[int, int]]:
                 value, spans = value + known[0], spans + known[1]
             elif group:
                 value, spans = value + operand[group], (*spans, operand.span(group))
-            at = operand.end()
-            more = PLUS.match(text, at)
+            more = PLUS.match(text, operand.end())
             if not more:
                 break
             at = more.end()
-        if not spans:
-            continue
-        name = pair[1]
-        constants[name] = constants[name.rpartition(".")[2]] = (value, spans)
-        if name_score(name) >= min_score and looks_random(value):
-            found.update(spans)
+        return value, spans
+
+    for pair in PAIR.finditer(text):
+        name, starts = pair[1], [pair.end()]
+        # What follows a colon may be a value or a type, so both readings are tried.
+        if text[pair.end(1):pair.end()].strip() == ":" and (annotation := ANNOTATION.match(text, pair.end())):
+            starts.append(annotation.end())
+        for value, spans in map(value_at, starts):
+            if not spans:
+                continue
+            if name not in TYPES:
+                constants[name] = constants[name.rpartition(".")[2]] = (value, spans)
+            if name_score(name) >= min_score and looks_random(value):
+                found.update(spans)
     return sorted(found)
 
 

@@ -187,6 +187,16 @@ def test_secrets_follow_constants():
     assert found == [("x9Kq-77fPz", "literal"), ("Zt1", "literal"), ("password: hunter22", "assign"), ("AKIA" + "A1" * 8, "access")]
 
 
+def test_secrets_in_keys_and_typed_code():
+    # Made-up credentials.
+    literals = lambda text: [text[a:b] for a, b, kind in secrets.find_secrets(text) if kind == "literal"]
+    for name in ("private_key", "accessKey", "ENCRYPTION_KEY", "signing_key"):
+        assert literals(f'{name} = "x9Kq77fPz"') == ["x9Kq77fPz"]
+    for kind in ("str", "Optional[str]", "str | None", "&'static str", "string"):
+        assert literals(f'password: {kind} = "x9Kq77fPz"') == ["x9Kq77fPz"]
+    assert literals('public_key = "x9Kq77fPz"\ngreeting: str = "x9Kq77fPz"\ndef login(password: str): ...') == []
+
+
 def test_html_layout():
     page = "<head><title>t</title></head><h1>Hi</h1><p>a<br>b<ul><li>x<ol><li>y</ol></ul><table><tr><th>n<th>c<tr><td>long<td>1</table><p hidden>no"
     assert html.render(html.parse(page)) == "Hi\n\na\nb\n\n- x\n  1. y\n\nn     c\nlong  1"
@@ -199,6 +209,13 @@ def test_html_hides_by_attribute_names_not_values():
     assert shown('<ol title="start=7" start="3"><li>x</ol>') == "3. x"
 
 
+def test_html_head_and_blocks_left_open():
+    shown = lambda page: html.render(html.parse(page))
+    assert shown("<head><title>T</title><p>Text") == "Text"
+    assert shown("<html><head><meta a=b><script>x</script>\n Text <b>more</b>") == "Text more"
+    assert shown("<div hidden>" + "<i>" * 600 + "no</div>yes") == "yes"
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     words = {"aa": ["the", "thing", "with"], "bb": ["der", "nicht", "und"]}
