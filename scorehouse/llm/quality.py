@@ -100,11 +100,14 @@ def row_key() -> Column:
 
 
 def template_lines(docs: DataFrame, **limits: float) -> DataFrame:
-    """``row`` (a ``row_key``) and ``lines`` (keys of its frequent lines), once for each key that has some."""
-    lines = docs.select(row_key().alias("row"), F.coalesce("source", F.lit("")).alias("source"),
-                        F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
+    """``row`` (a ``row_key``), ``lines`` (keys of its frequent lines) and ``template_chars`` (characters
+    in them), once for each key that has some."""
+    lines = docs.select(row_key().alias("row"), F.coalesce("source", F.lit("")).alias("source"), F.posexplode(F.split("text", "\n")).alias("pos", "text"))
+    lines = lines.select("row", "source", "pos", line_key(F.col("text")).alias("line"), F.length("text").alias("chars")).where("chars > 0")
     found = lines.join(frequent_lines(docs, **limits), ["source", "line"])
-    return found.groupBy("row").agg(F.collect_set("line").alias("lines"))
+    # A set, as rows that are equal send the same lines.
+    found = found.groupBy("row").agg(F.collect_set(F.struct("pos", "line", "chars")).alias("found"))
+    return found.select("row", F.col("found.line").alias("lines"), F.aggregate("found.chars", F.lit(0).cast("long"), lambda total, n: total + n).alias("template_chars"))
 
 
 def with_verdict(docs: DataFrame, min_words: int = 20, max_repeated: float = 0.3, max_template: float = 0.7, **limits: float) -> DataFrame:
@@ -112,11 +115,9 @@ def with_verdict(docs: DataFrame, min_words: int = 20, max_repeated: float = 0.3
     lines, or null), ``__template_chars``, ``__failed`` and ``__kept``.
 
     Only the frequent lines come from a join, so rows without an id or with the same id stay as they are."""
-    template = template_lines(docs, **limits).select(F.col("row").alias("__row"), F.col("lines").alias("__template"))
+    template = template_lines(docs, **limits).select(F.col("row").alias("__row"), F.col("lines").alias("__template"), F.col("template_chars").alias("__chars"))
     judged = docs.withColumns({"__row": row_key(), "__own": measures_of(F.col("text"))}).join(template, "__row", "left")
-    in_template = F.filter(F.split("text", "\n"), lambda line: F.array_contains("__template", line_key(line)))
-    chars = F.aggregate(in_template, F.lit(0).cast("long"), lambda total, line: total + F.length(line))
-    judged = judged.withColumn("__template_chars", F.when(F.col("__template").isNull(), 0).otherwise(chars))
+    judged = judged.withColumn("__template_chars", F.coalesce("__chars", F.lit(0)))
     judged = judged.withColumn("__failed", F.expr(
         f"__own.n_words < {min_words} or 100 * __own.n_repeat_words > {round(100 * max_repeated)} * __own.n_words"))
     return judged.withColumn("__kept", ~F.col("__failed") & (F.col("__template_chars") <= max_template * F.col("__own.n_chars")))
