@@ -138,6 +138,19 @@ def test_near_equal_lines_keep_the_first(spark):
     assert got == {1: f"{line}\nown text of one", 2: "own text of two", 3: None}
 
 
+def test_reworded_and_short_lines_repeat(spark):
+    rng = random.Random(5)
+    base = [["".join(rng.choices("abcdeé", k=rng.randint(1, 7))) for _ in range(n)] for n in (8, 16, 40, 90)]
+    changed = [[*w] for w in base]
+    for w in changed:
+        for k in range(len(w) // 8):
+            w[8 * k + 3:8 * k + 4] = [["replacement"], [], ["two", w[8 * k + 3]]][k % 3]
+    too_many = " ".join("other" if k % 4 == 0 else w for k, w in enumerate(base[2]))
+    texts = ["\n".join(map(" ".join, base)) + "\nRead more", "\n".join(map(" ".join, changed)) + f"\n\nread more\n{too_many}"]
+    table = spark.createDataFrame([(i, t, *[""] * 5) for i, t in enumerate(texts)], SCHEMA)
+    assert sorted((r.doc_id, r.pos, r.first_pos) for r in lines.repeated_lines(table).collect()) == [(1, 0, 0), (1, 1, 1), (1, 2, 2), (1, 3, 3), (1, 5, 4)]
+
+
 def test_near_duplicates(docs, texts):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     prints = [simhash.fingerprint(t) for t in texts]
