@@ -13,12 +13,13 @@ tasks which are. Two phrases may share a bit: a rare one is then counted too, an
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorehouse.llm.words import text_slices
@@ -74,6 +75,7 @@ class Phrases:
 
     def __init__(self, text: np.ndarray, vocabulary: int, depth: int):
         """The single words of a text, with indexes for phrases of up to ``depth`` words."""
+        self.depth = depth
         self.sides = (Index(text, depth), Index(text[::-1], depth)) if depth > 1 else ()
         counts = np.bincount(text, minlength=vocabulary)
         begins = np.cumsum(counts) - counts
@@ -95,9 +97,13 @@ class Phrases:
         phrase, word = np.divmod(found[first], max(1, len(index.before)))
         # In the other index the extensions of a phrase follow each other, sorted by the new word.
         ahead = far[phrase] + first - (np.cumsum(self.counts) - self.counts)[phrase]
-        begins = [index.step(word, near[phrase]), ahead]
         added = [word[:, None], self.words[phrase]]
-        self.words, self.counts, self.begins = np.concatenate(added if back else added[::-1], axis=1), counts, begins if back else begins[::-1]
+        self.words, self.counts = np.concatenate(added if back else added[::-1], axis=1), counts
+        if self.words.shape[1] < self.depth:
+            begins = [index.step(word, near[phrase]), ahead]
+            self.begins = begins if back else begins[::-1]
+        else:
+            self.begins = []  # the longest phrases are not extended
         self.keep(word > 0)
 
 
@@ -109,68 +115,85 @@ def phrase_hashes(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return total
 
 
-def phrase_hash(phrase: Column) -> Column:
-    """The same number for a phrase as text."""
-    turn = lambda h: F.shiftleft(h, TURN).bitwiseOR(F.shiftrightunsigned(h, 64 - TURN))
-    return F.aggregate(F.split(phrase, " "), F.lit(0).cast("long"), lambda h, w: turn(h).bitwiseXOR(F.xxhash64(w)))
+class Known:
+    """A bit set of the phrases that are frequent in the whole corpus, and perhaps some others."""
 
+    def __init__(self):
+        self.bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+
+    def add(self, phrases: DataFrame) -> None:
+        """Set the bits of the phrases in column ``phrase``."""
+        turn = lambda h: F.shiftleft(h, TURN).bitwiseOR(F.shiftrightunsigned(h, 64 - TURN))
+        value = F.aggregate(F.split("phrase", " "), F.lit(0).cast("long"), lambda h, w: turn(h).bitwiseXOR(F.xxhash64(w)))
+        bit = F.pmod(value, F.lit(FILTER_BITS))  # a power of two, so the sign is no matter
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+        words = phrases.groupBy(F.floor(bit / 64).alias("word")).agg(F.bit_or(mask).alias("mask"))
+        found = words.toArrow()  # at most FILTER_BITS / 64 rows
+        self.bits[found["word"].to_numpy()] |= found["mask"].to_numpy().view(np.uint64)
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        bit = hashes % np.uint64(FILTER_BITS)
+        return (self.bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-def slice_phrases(texts: pa.Array, length: int, frequent: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Phrases of ``length`` words with their counts in these texts. Longer ones than a word are left out if a part
-    of them isn't in the bit set ``frequent``."""
-    text, vocabulary = words_and_breaks(texts)
-    phrases = Phrases(text, len(vocabulary), length)
-    if length > 1:
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in vocabulary.cast(pa.large_binary()).to_pylist()), dtype=np.uint64, count=len(vocabulary))
 
-        def known(words: np.ndarray) -> np.ndarray:
-            bit = phrase_hashes(hashes, words) % np.uint64(FILTER_BITS)
-            return (frequent[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+def _without_rare(text: np.ndarray, hashes: np.ndarray, known: Known, pairs: bool) -> np.ndarray:
+    """The text with breaks for words that aren't known and, with ``pairs``, between two words that aren't known as a
+    pair. Words that stand alone go too, and of breaks that follow each other one stays."""
+    text = np.where(known.holds(hashes)[text], text, 0)
+    if pairs:
+        apart = ~known.holds(phrase_hashes(hashes, np.stack([text[:-1], text[1:]], axis=1))) & (text[:-1] > 0) & (text[1:] > 0)
+        text = np.insert(text, np.flatnonzero(apart) + 1, 0)
+    alone = np.zeros(len(text), dtype=bool)
+    alone[1:-1] = (text[:-2] == 0) & (text[2:] == 0)
+    text = np.where(alone, 0, text)
+    return text[np.append(True, (text[1:] > 0) | (text[:-1] > 0))]
 
-        phrases.keep(known(phrases.words))
-        for size in range(2, length + 1):
-            phrases.extend(back=size % 2 == 1)
-            phrases.keep(known(phrases.words[:, 1:]) & known(phrases.words[:, :-1]))
-    parts = [vocabulary.take(pa.array(c)) for c in phrases.words.T]
-    return (parts[0] if length == 1 else pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))).cast(pa.string()), phrases.counts
+
+def slice_phrases(texts: pa.Array, length: int, known: Known) -> tuple[pa.Array, np.ndarray]:
+    """The phrases of ``length`` words in these texts whose parts are known, and how often each occurs."""
+    text, vocabulary = words_and_breaks(texts)
+    if length == 1:
+        return vocabulary[1:], np.bincount(text, minlength=len(vocabulary))[1:]
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in vocabulary.cast(pa.large_binary()).to_pylist()), dtype=np.uint64, count=len(vocabulary))
+    text = _without_rare(text, hashes, known, length > 2)
+    used = np.bincount(text, minlength=len(vocabulary)) > 0
+    text, hashes, vocabulary = (np.cumsum(used) - 1)[text], hashes[used], vocabulary.filter(pa.array(used))
+    phrases = Phrases(text, len(vocabulary), length)
+    for size in range(2, length + 1):
+        phrases.extend(back=size % 2 == 1)
+        if size > 2:
+            phrases.keep(known.holds(phrase_hashes(hashes, phrases.words[:, 1:])) & known.holds(phrase_hashes(hashes, phrases.words[:, :-1])))
+    return pc.binary_join_element_wise(*(vocabulary.take(pa.array(c)) for c in phrases.words.T), pa.scalar(" ", pa.large_string())), phrases.counts
 
 
-def phrase_counts(docs: DataFrame, length: int, frequent: np.ndarray) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` for the phrases of ``length`` words, and for no phrase (null) the number of words."""
+def phrase_counts(docs: DataFrame, length: int, known: Known) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` for the phrases of ``length`` words. With single words comes a row without a phrase
+    that counts all words of a language."""
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 12 << 20):
             for lang in pc.unique(batch.column(0)).to_pylist():
                 phrases, counts = slice_phrases(batch.column(1).filter(pc.equal(batch.column(0), lang)), length, shared.value)
                 if length == 1:
-                    phrases, counts = pa.concat_arrays([phrases, pa.nulls(1, pa.string())]), np.append(counts, counts.sum())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(counts, pa.int64())], schema=schema)
+                    phrases, counts = pa.concat_arrays([phrases, pa.nulls(1, phrases.type)]), np.append(counts, counts.sum())
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())], schema=schema)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     return texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> DataFrame:
-    """``lang``, ``phrase``, ``n`` (its occurrences) and ``size`` (its words) of all phrases of up to ``max_words`` words with
-    ``min_count`` occurrences in a language, and for each language a row without a phrase that counts all words."""
+    """``lang``, ``phrase`` and ``n`` (its occurrences) of all phrases of up to ``max_words`` words with ``min_count`` occurrences
+    in a language, and for each language a row without a phrase that counts all words."""
     shared_dir(docs.sparkSession)
-    frequent = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    levels = []
+    known, levels = Known(), []
     for length in range(1, max_words + 1):
-        found = phrase_counts(docs, length, frequent).where((F.col("n") >= min_count) | F.col("phrase").isNull())
-        levels.append(found.withColumn("size", F.lit(length)).checkpoint())
+        levels.append(phrase_counts(docs, length, known).where((F.col("n") >= min_count) | F.col("phrase").isNull()).checkpoint())
         if length < max_words:
-            bit = F.pmod(phrase_hash(F.col("phrase")), F.lit(FILTER_BITS))  # a power of two, so the sign is no matter
-            mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-            words = levels[-1].where("phrase is not null").groupBy(F.floor(bit / 64).alias("word")).agg(F.bit_or(mask).alias("mask"))
-            bits = words.toArrow()  # at most FILTER_BITS / 64 rows
-            frequent[bits["word"].to_numpy()] |= bits["mask"].to_numpy().view(np.uint64)
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.union(level)
-    return out
+            known.add(levels[-1].where("phrase is not null"))
+    return reduce(DataFrame.union, levels)
 
 
 def mine_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, covered: int = 50, limit: int = 2000) -> DataFrame:
@@ -183,7 +206,7 @@ def mine_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover
     """
     counts = frequent_phrases(docs, max_words, min_count)
     parts = counts.where("phrase is not null").select("lang", "phrase", "n")
-    phrases = counts.where("size > 1").select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
+    phrases = parts.select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words")).where(F.size("words") > 1)
     piece = lambda start, size: F.array_join(F.slice("words", start, size), " ")
     cuts = phrases.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("cut"))
     cuts = cuts.select("lang", "phrase", "a", "cut", piece(F.lit(1), F.col("cut")).alias("left"), piece(F.col("cut") + 1, F.size("words")).alias("right"))
