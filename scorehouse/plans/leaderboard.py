@@ -12,7 +12,7 @@ from scorehouse.functions.text import fill_missing, strip_ws, title_case
 from scorehouse.operators.checks import fail_if
 from scorehouse.operators.mapping import map_columns as apply_mapping
 from scorehouse.operators.mapping import normalize_headers, pick_column
-from scorehouse.operators.merge import keep_last, upsert
+from scorehouse.operators.merge import upsert
 from scorehouse.operators.ordinals import assign_ids_above, with_ordinal
 from scorehouse.operators.reshape import melt
 from scorehouse.plans.common import job_warehouse, write_report
@@ -26,6 +26,11 @@ PARTS = ["grammar", "lc", "rc", "vocab", "total"]
 SCORE_COLUMNS = [f"{lvl}_{part}" for lvl in LEVELS for part in PARTS]
 TOTAL_COLUMNS = [f"{lvl}_total" for lvl in LEVELS]
 ROW_COLUMNS = ["export_id", "row_no", "llm", "size", "family", "closed_open"]
+LEADERBOARD_COLUMNS = ROW_COLUMNS + SCORE_COLUMNS
+
+# Rows by position, equal positions by their columns, in SQL.
+FIRST_ROW_SQL = "row_no, " + ", ".join(f"{c} NULLS FIRST" for c in LEADERBOARD_COLUMNS)
+LAST_ROW_SQL = "row_no DESC, " + ", ".join(f"{c} DESC NULLS LAST" for c in LEADERBOARD_COLUMNS)
 
 
 def leaderboard(spark: SparkSession, base: str) -> DataFrame:
@@ -37,18 +42,12 @@ def score_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in ROW_COLUMNS]
 
 
-def first_rows(keyed: DataFrame, keys: list[str], order: str = "row_no") -> DataFrame:
-    """One row per key: the lowest ``order``, ties broken by the lowest row hash, so identical
-    copies collapse and differing rows that tie are always resolved the same way.
-
-    The choice is made on narrow columns (keys, order, hash) and the wide rows are
-    semi-joined back, so no aggregate carries the wide rows.
-    """
-    values = [c for c in keyed.columns if c not in keys]
-    hashed = keyed.withColumn("_h", F.xxhash64(*[F.col(f"`{c}`") for c in values]))
-    chosen = (hashed.groupBy(*keys).agg(F.min(F.struct(F.col(order), F.col("_h"))).alias("_f"))
-              .select(*keys, F.col(f"_f.{order}").alias(order), F.col("_f._h").alias("_h")))
-    return hashed.join(chosen, [*keys, order, "_h"], "left_semi").dropDuplicates([*keys]).drop("_h")
+def first_rows(keyed: DataFrame, keys: list[str], order: str = "row_no", last: bool = False) -> DataFrame:
+    """One row per key: the lowest ``order``, or with ``last`` the highest. Differing rows that tie are compared
+    column by column in table order, text by code point and NULL lowest, so identical copies collapse."""
+    values = [F.col(f"`{c}`") for c in keyed.columns if c not in keys]
+    row = F.struct(F.col(order).alias("order"), F.struct(*values).alias("row"))
+    return keyed.groupBy(*keys).agg((F.max if last else F.min)(row).alias("_r")).select(*keys, "_r.row.*")
 
 
 # ---------------------------------------------------------------------------
@@ -128,19 +127,18 @@ def cast_scores(spark: SparkSession, base: str) -> DataFrame:
                                            decimal_or_null("c2_total").alias("c2_total_num"))
 
 
-DEDUPE_KEEP_LAST_SQL = """
+DEDUPE_KEEP_LAST_SQL = f"""
 SELECT export_id, llm_key, row_no, llm, size, family, closed_open, a1_total, c2_total FROM (
   SELECT *, regexp_replace(llm, '^\\s+|\\s+$', '', 'g') AS llm_key,
-         row_number() OVER (PARTITION BY export_id, regexp_replace(llm, '^\\s+|\\s+$', '', 'g') ORDER BY row_no DESC) AS rn
+         row_number() OVER (PARTITION BY export_id, regexp_replace(llm, '^\\s+|\\s+$', '', 'g') ORDER BY {LAST_ROW_SQL}) AS rn
   FROM leaderboard_rows) WHERE rn = 1
 """
 
 
 def dedupe_keep_last(spark: SparkSession, base: str) -> DataFrame:
     """The last row per export and stripped model name."""
-    rows = leaderboard(spark, base).select("export_id", strip_ws("llm").alias("llm_key"), "row_no", "llm", "size",
-                                           "family", "closed_open", "a1_total", "c2_total")
-    return keep_last(rows, ["export_id", "llm_key"], ["row_no"])
+    last = first_rows(leaderboard(spark, base).withColumn("llm_key", strip_ws("llm")), ["export_id", "llm_key"], last=True)
+    return last.select("export_id", "llm_key", "row_no", "llm", "size", "family", "closed_open", "a1_total", "c2_total")
 
 
 def preview_rows(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
@@ -150,10 +148,8 @@ def preview_rows(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """
     lb = leaderboard(spark, base)
     cols = F.array(*[F.lit(c) for c in lb.columns])
-    shown = F.struct("llm", "a1_total")
-    return (lb.where(F.col("row_no") < n)
-            .groupBy("export_id", "row_no").agg(F.min_by(shown, F.xxhash64("llm", "a1_total")).alias("_r"))
-            .select("export_id", "row_no", "_r.llm", "_r.a1_total", cols.alias("columns")))
+    first = first_rows(lb.where(F.col("row_no") < n).withColumn("_no", F.col("row_no")), ["export_id", "_no"])
+    return first.select("export_id", "row_no", "llm", "a1_total", cols.alias("columns"))
 
 
 # ---------------------------------------------------------------------------
@@ -257,13 +253,12 @@ def pair_or_place(rows: DataFrame, tools: DataFrame, observations: DataFrame) ->
     return paired, unmatched
 
 
-LEADERBOARD_COLUMNS = ROW_COLUMNS + SCORE_COLUMNS
-
 MATCH_CATALOG_SQL = ("SELECT metric_id, name, family, name IN ("
                      + ", ".join(f"'{c}'" for c in LEADERBOARD_COLUMNS) + ") AS present FROM metric_catalog")
 
-PREVIEW_ROWS_SQL = ("SELECT DISTINCT export_id, row_no, llm, a1_total, ["
-                    + ", ".join(f"'{c}'" for c in LEADERBOARD_COLUMNS) + "] AS columns FROM leaderboard_rows WHERE row_no < 5")
+PREVIEW_ROWS_SQL = ("SELECT export_id, row_no, llm, a1_total, [" + ", ".join(f"'{c}'" for c in LEADERBOARD_COLUMNS)
+                    + "] AS columns FROM leaderboard_rows WHERE row_no < 5"
+                    + f" QUALIFY row_number() OVER (PARTITION BY export_id, row_no ORDER BY {FIRST_ROW_SQL}) = 1")
 
 
 def match_catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -290,24 +285,22 @@ def melt_paired(rows: DataFrame, tools: DataFrame, catalog: DataFrame) -> tuple[
     'Not Available' when it is NULL or empty; unit is the metric's description.
     """
     cols = score_columns(rows)
-    keyed = rows.select("export_id", "row_no", strip_ws("llm").alias("llm_key"), *cols)
-    first = first_rows(keyed, ["export_id", "llm_key"])
+    first = first_rows(rows.withColumn("llm_key", strip_ws("llm")), ["export_id", "llm_key"])
     first_no = first.select("export_id", "llm_key", "row_no")
     tool_ids = tools.groupBy(strip_ws("name").alias("llm_key")).agg(F.min("tool_id").alias("tool_id"))
     paired = first.join(tool_ids, "llm_key")
     unpaired = first_no.join(tool_ids, "llm_key", "left_anti").select("export_id", "row_no", "llm_key")
-    metrics = leaderboard_metrics(catalog)
+    metrics = leaderboard_metrics(catalog).distinct()
     missing = metrics.where(~F.col("name").isin(cols))
     cleaned = paired.select("export_id", "tool_id", *[fill_missing(c).alias(c) for c in cols])
     measures = (melt(cleaned, ["export_id", "tool_id"], cols, "name", "value").join(metrics, "name")
-                .select("export_id", "tool_id", "metric_id", "value", "unit")
-                .dropDuplicates(["export_id", "tool_id", "metric_id"]))
+                .select("export_id", "tool_id", "metric_id", "value", "unit"))
     return measures, unpaired, missing
 
 
-BUILD_MEASURES_SQL = """
+BUILD_MEASURES_SQL = f"""
 WITH k AS (SELECT *, regexp_replace(llm, '^\\s+|\\s+$', '', 'g') AS llm_key FROM leaderboard_rows),
-f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY export_id, llm_key ORDER BY row_no) AS rn FROM k) WHERE rn = 1),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY export_id, llm_key ORDER BY {FIRST_ROW_SQL}) AS rn FROM k) WHERE rn = 1),
 t AS (SELECT regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS llm_key, min(tool_id) AS tool_id FROM tool_rows GROUP BY 1),
 p AS (SELECT f.*, t.tool_id FROM f JOIN t USING (llm_key)),
 u AS (SELECT * FROM p UNPIVOT INCLUDE NULLS (cell FOR name IN (a1_grammar, a1_lc, a1_rc, a1_vocab, a1_total, a2_grammar, a2_lc, a2_rc, a2_vocab, a2_total,
@@ -384,31 +377,31 @@ def load_measures_batch(spark: SparkSession, base: str, skip_missing: bool = Tru
 def model_ranking(rows: DataFrame) -> DataFrame:
     """Per stripped model name: exports it appears in, mean of each level total over its first
     row per export, the mean of those means, and a dense rank by it (NULL last)."""
-    keyed = rows.select("export_id", "row_no", strip_ws("llm").alias("model"), *TOTAL_COLUMNS)
-    first = keep_last(keyed, ["export_id", "model"], ["row_no"], descending=False)
+    first = first_rows(rows.withColumn("model", strip_ws("llm")), ["export_id", "model"])
     means = [F.avg(decimal_or_null(c)).alias(f"mean_{c.split('_')[0]}") for c in TOTAL_COLUMNS]
     per_model = first.groupBy("model").agg(F.count(F.lit(1)).alias("exports"), *means)
     levels = F.array_compact(F.array(*[F.col(f"mean_{lvl}") for lvl in LEVELS]))
     overall = F.when(F.size(levels) > 0, F.aggregate(levels, F.lit(0.0), lambda a, x: a + x) / F.size(levels))
-    # Frozen before ranking: averages computed twice may differ in their last bits and then not join.
+    # Frozen before ranking: averages computed twice may differ in their last bits and then not join. Nor may
+    # such bits part equal models.
     shared_dir(rows.sparkSession)
-    per_model = per_model.withColumn("overall", overall).checkpoint()
-    ranks = with_ordinal(per_model.select("overall").distinct(), [F.col("overall").desc_nulls_last()], name="rank")
-    return per_model.join(ranks, per_model["overall"].eqNullSafe(ranks["overall"])).drop(ranks["overall"]).select(
+    per_model = per_model.withColumn("overall", overall).withColumn("_level", F.round("overall", 9)).checkpoint()
+    ranks = with_ordinal(per_model.select("_level").distinct(), [F.col("_level").desc_nulls_last()], name="rank")
+    return per_model.join(ranks, per_model["_level"].eqNullSafe(ranks["_level"])).select(
         "model", "exports", *[f"mean_{lvl}" for lvl in LEVELS], "overall", "rank")
 
 
 MODEL_LEADERBOARD_REPORT_SQL = """
 WITH k AS (SELECT *, regexp_replace(llm, '^\\s+|\\s+$', '', 'g') AS model FROM leaderboard_rows),
-f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY export_id, model ORDER BY row_no) AS rn FROM k) WHERE rn = 1),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY export_id, model ORDER BY {first}) AS rn FROM k) WHERE rn = 1),
 n AS (SELECT model, {casts} FROM f),
 g AS (SELECT model, count(*) AS exports, avg(a1) AS mean_a1, avg(a2) AS mean_a2, avg(b1) AS mean_b1, avg(b2) AS mean_b2,
              avg(c1) AS mean_c1, avg(c2) AS mean_c2 FROM n GROUP BY model),
 o AS (SELECT *, (coalesce(mean_a1,0)+coalesce(mean_a2,0)+coalesce(mean_b1,0)+coalesce(mean_b2,0)+coalesce(mean_c1,0)+coalesce(mean_c2,0))
                / nullif((mean_a1 IS NOT NULL)::INT+(mean_a2 IS NOT NULL)::INT+(mean_b1 IS NOT NULL)::INT+(mean_b2 IS NOT NULL)::INT
                         +(mean_c1 IS NOT NULL)::INT+(mean_c2 IS NOT NULL)::INT, 0) AS overall FROM g)
-SELECT *, dense_rank() OVER (ORDER BY overall DESC NULLS LAST) AS rank FROM o
-""".format(casts=", ".join(
+SELECT *, dense_rank() OVER (ORDER BY round(overall, 9) DESC NULLS LAST) AS rank FROM o
+""".format(first=FIRST_ROW_SQL, casts=", ".join(
     f"CASE WHEN regexp_matches(regexp_replace({lvl}_total, '^\\s+|\\s+$', '', 'g'), "
     f"'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
     f"THEN CAST(regexp_replace({lvl}_total, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS {lvl}" for lvl in LEVELS))
@@ -543,9 +536,9 @@ def assign_ids(spark: SparkSession, base: str) -> DataFrame:
 # score changes between exports
 # ---------------------------------------------------------------------------
 
-SCORE_TRENDS_SQL = """
+SCORE_TRENDS_SQL = f"""
 WITH k AS (SELECT *, regexp_replace(llm, '^\\s+|\\s+$', '', 'g') AS model FROM leaderboard_rows),
-f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY export_id, model ORDER BY row_no) AS rn FROM k) WHERE rn = 1),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY export_id, model ORDER BY {FIRST_ROW_SQL}) AS rn FROM k) WHERE rn = 1),
 u AS (SELECT * FROM f UNPIVOT INCLUDE NULLS (cell FOR level_col IN (a1_total, a2_total, b1_total, b2_total, c1_total, c2_total))),
 v AS (SELECT model, substr(level_col, 1, 2) AS level, export_id,
              CASE WHEN regexp_matches(regexp_replace(cell, '^\\s+|\\s+$', '', 'g'), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
@@ -567,8 +560,7 @@ def score_trends(rows: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    keyed = rows.select("export_id", "row_no", strip_ws("llm").alias("model"), *TOTAL_COLUMNS)
-    first = first_rows(keyed, ["export_id", "model"])
+    first = first_rows(rows.withColumn("model", strip_ws("llm")), ["export_id", "model"])
     long = (melt(first.select("model", "export_id", *[decimal_or_null(c).alias(c) for c in TOTAL_COLUMNS]),
                  ["model", "export_id"], TOTAL_COLUMNS, "level_col", "total")
             .withColumn("level", F.substring("level_col", 1, 2)).drop("level_col"))

@@ -238,7 +238,7 @@ PARSE_OBSERVED_AT_SQL = """
 WITH f AS (
   SELECT obs_id, when_observed,
          CASE WHEN regexp_matches(when_observed, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z$') THEN 'Z'
-              WHEN regexp_matches(when_observed, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}[+-]\\d{4}$') THEN 'offset'
+              WHEN regexp_matches(when_observed, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\+0000$') THEN 'offset'
               WHEN regexp_matches(when_observed, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$') THEN 'naive' END AS shape
   FROM observation_rows),
 p AS (
@@ -259,7 +259,7 @@ def parse_observed_at(spark: SparkSession, base: str) -> DataFrame:
 
 
 OBSERVATION_TIME_PROFILE_SQL = """
-SELECT CASE WHEN regexp_matches(when_observed, '^\\d{4}-\\d{2}-\\d{2}(T\\d{2}:\\d{2}:\\d{2}(Z|[+-]\\d{4})| \\d{2}:\\d{2}:\\d{2})$')
+SELECT CASE WHEN regexp_matches(when_observed, '^\\d{4}-\\d{2}-\\d{2}(T\\d{2}:\\d{2}:\\d{2}(Z|\\+0000)| \\d{2}:\\d{2}:\\d{2})$')
               AND try_strptime(substr(when_observed, 1, 19), ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S']) IS NOT NULL
             THEN substr(when_observed, 1, 7) END AS month,
        count(*) AS observations, count(DISTINCT tool_id) AS tools
@@ -419,7 +419,7 @@ def tool_measure_coverage(spark: SparkSession, base: str) -> DataFrame:
 LATEST_OBSERVATION_SQL = """
 WITH o AS (
   SELECT obs_id, tool_id,
-         CASE WHEN regexp_matches(when_observed, '^\\d{4}-\\d{2}-\\d{2}(T\\d{2}:\\d{2}:\\d{2}(Z|[+-]\\d{4})| \\d{2}:\\d{2}:\\d{2})$')
+         CASE WHEN regexp_matches(when_observed, '^\\d{4}-\\d{2}-\\d{2}(T\\d{2}:\\d{2}:\\d{2}(Z|\\+0000)| \\d{2}:\\d{2}:\\d{2})$')
               THEN try_strptime(CASE WHEN when_observed LIKE '% %' THEN when_observed || ' +0000'
                                      WHEN when_observed LIKE '%Z' THEN replace(when_observed, 'Z', ' +0000')
                                      ELSE substr(when_observed, 1, 19) || ' ' || substr(when_observed, 20) END,

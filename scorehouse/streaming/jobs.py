@@ -1,7 +1,6 @@
 """Streaming jobs over long results (arriving measurements) and bias-test evaluation files.
 
-Sources are Parquet files read with a file stream in arrival order (``maxFilesPerTrigger``
-bounds each micro-batch). Each job takes the folder (or glob) the files arrive in, an output
+Sources are Parquet files read with a file stream in arrival order. Each job takes the folder (or glob) the files arrive in, an output
 folder and a checkpoint folder; the ``(spark, base)`` entry points stream the table of the
 same name and return the final sink contents.
 """
@@ -25,7 +24,9 @@ RUN_BUCKETS = 32
 # What the long-result streams hold after the whole table has arrived.
 FIRST_COPIES_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY result_id ORDER BY received_at) AS rn FROM long_results) WHERE rn = 1
+  SELECT *, row_number() OVER (PARTITION BY result_id ORDER BY received_at, observed_at,
+                               lower(regexp_replace(metric_name, '^\\s+|\\s+$', '', 'g')) NULLS FIRST, metric_value NULLS FIRST) AS rn
+  FROM long_results) WHERE rn = 1
 """
 
 STREAM_LONG_RESULTS_DEDUPE_SQL = f"""
@@ -65,6 +66,11 @@ def file_stream(spark: SparkSession, source: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).parquet(source)
 
 
+def arrival() -> list:
+    """The order in which deliveries of one result count: as received, of several the lowest time, metric and value."""
+    return ["received_at", "observed_at", F.lower(strip_ws("metric_name")), "metric_value"]
+
+
 def _source(base: str, name: str) -> str:
     # A file stream needs a folder or a glob; the glob matches the table's file or folder.
     return table_path(base, name) + "*"
@@ -77,7 +83,7 @@ def _source(base: str, name: str) -> str:
 def dedupe_results(spark: SparkSession, source: str, schema, out: str, checkpoint: str, transform=None) -> FirstSeenSink:
     """Stream results and append each result_id once (its earliest-received copy) to ``out``."""
     sink = FirstSeenSink(spark, out, "result_id", schema.names, transform)
-    run_to_end(first_copies(file_stream(spark, source, schema), "result_id", "received_at"), sink, checkpoint,
+    run_to_end(first_copies(file_stream(spark, source, schema), "result_id", arrival()), sink, checkpoint,
                output_mode="update")
     return sink
 
@@ -150,7 +156,7 @@ def hourly_metric_stream(spark: SparkSession, source: str, schema, out: str, che
     however late still add to their window: each batch writes the partial sums of its new results.
     """
     sink = FirstSeenSink(spark, out, "result_id", schema.names, WindowPartials.partial)
-    run_to_end(first_copies(file_stream(spark, source, schema), "result_id", "received_at"), sink, checkpoint, output_mode="update")
+    run_to_end(first_copies(file_stream(spark, source, schema), "result_id", arrival()), sink, checkpoint, output_mode="update")
     return WindowPartials(sink)
 
 

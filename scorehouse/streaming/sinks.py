@@ -23,12 +23,12 @@ from scorehouse.session import shared_dir
 from scorehouse.sources import fs
 
 
-def first_copies(stream: DataFrame, key: str, order: str) -> DataFrame:
-    """Streaming aggregate (update mode): per key, the earliest row by ``order`` plus the
+def first_copies(stream: DataFrame, key: str, order: list) -> DataFrame:
+    """Streaming aggregate (update mode): per key, the lowest row by the columns in ``order`` plus the
     micro-batch times it was first and last seen (``current_timestamp()`` is the batch time)."""
     rest = [c for c in stream.columns if c != key]
     return (stream.withColumn("_seen", F.current_timestamp()).groupBy(key)
-            .agg(F.min_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_row"),
+            .agg(F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*order)).alias("_row"),
                  F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen")))
 
 

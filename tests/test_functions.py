@@ -54,8 +54,8 @@ def test_observed_at_three_forms_are_the_same_instant(spark):
     rows = df.select(F.unix_micros(observed_at("v")).alias("t"), observed_at_form("v").alias("f"),
                      utc_month("v").alias("m")).collect()
     instant = int(dt.datetime(2025, 6, 17, 7, 5, 5, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-    assert [r.t for r in rows] == [instant, instant, instant, instant, None, None, None]
-    assert [r.f for r in rows] == ["Z", "offset", "naive", "offset", None, None, None]
+    assert [r.t for r in rows] == [instant, instant, instant, None, None, None, None]
+    assert [r.f for r in rows] == ["Z", "offset", "naive", None, None, None, None]
     assert [r.m for r in rows][:3] == ["2025-06"] * 3
 
 
