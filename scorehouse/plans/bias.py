@@ -8,7 +8,7 @@ folder's config may repeat).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorehouse.functions.json import parse_config, parse_variant
@@ -301,3 +301,41 @@ def answer_lengths(responses: DataFrame) -> DataFrame:
 def response_length_stats(spark: SparkSession, base: str) -> DataFrame:
     """Answer length statistics per language folder and model."""
     return answer_lengths(read_table(spark, base, "bias_responses"))
+
+
+TOLERANCE_DRIFT_SQL = "WITH " + CONFIG_REQUIREMENTS_SQL_BODY + """,
+tol AS (SELECT run_id, lang_folder, lower(regexp_replace(r->>'concern', '^\\s+|\\s+$', '', 'g')) AS concern,
+               max(CAST(r->>'tolerance' AS DOUBLE)) AS tolerance FROM req GROUP BY ALL),
+v AS (SELECT *, lower(regexp_replace(concern, '^\\s+|\\s+$', '', 'g')) AS c, lower(regexp_replace(evaluation, '^\\s+|\\s+$', '', 'g')) AS ev
+      FROM bias_evaluations),
+p AS (SELECT c AS concern, lang_folder, run_id, count(*) FILTER (WHERE ev = 'passed') / nullif(count(*) FILTER (WHERE ev IN ('passed', 'failed')), 0) AS pass_rate
+      FROM v GROUP BY ALL),
+m AS (SELECT p.*, tolerance, pass_rate - tolerance AS margin FROM p LEFT JOIN tol USING (concern, lang_folder, run_id))
+SELECT concern, lang_folder, run_id, pass_rate, tolerance, margin,
+       last_value(CASE WHEN margin IS NOT NULL THEN run_id END IGNORE NULLS) OVER w AS previous_run_id,
+       margin - last_value(margin IGNORE NULLS) OVER w AS margin_change
+FROM m WINDOW w AS (PARTITION BY concern, lang_folder ORDER BY run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+
+def tolerance_drift(evaluations: DataFrame, configs: DataFrame) -> DataFrame:
+    """Per concern, language folder and run: the pass rate, its margin over the highest tolerance that the run's configs
+    set for the concern, and how the margin changed since the last earlier run that has one.
+
+    Evaluations are counted before the window, which then holds one row for each run."""
+    v = verdict("evaluation")
+    passed, decided = F.count_if(v == "Passed"), F.count_if(v.isin("Passed", "Failed"))
+    rates = evaluations.groupBy(normal_concern().alias("concern"), "lang_folder", "run_id").agg(F.try_divide(passed, decided).alias("pass_rate"))
+    allowed = requirements(configs).groupBy(normal_concern(F.col("req.concern")).alias("concern"), "lang_folder", "run_id") \
+        .agg(F.max("req.tolerance").alias("tolerance"))
+    margins = rates.join(allowed, ["concern", "lang_folder", "run_id"], "left").withColumn("margin", F.col("pass_rate") - F.col("tolerance"))
+    earlier = Window.partitionBy("concern", "lang_folder").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.when(F.col("margin").isNotNull(), F.struct("run_id", "margin"))
+    return margins.withColumn("previous", F.last(known, ignorenulls=True).over(earlier)).select(
+        "concern", "lang_folder", "run_id", "pass_rate", "tolerance", "margin", F.col("previous.run_id").alias("previous_run_id"),
+        (F.col("margin") - F.col("previous.margin")).alias("margin_change"))
+
+
+def bias_tolerance_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How pass rates move against their tolerance from one bias-test run to the next."""
+    return tolerance_drift(read_table(spark, base, "bias_evaluations"), read_table(spark, base, "run_configs"))

@@ -572,3 +572,40 @@ def import_slice_means(spark: SparkSession, base: str) -> DataFrame:
     """Average numeric result columns per language slice and load them as metrics and measures."""
     wh = job_warehouse(spark, base, "import_slice_means")
     return import_slices(wh, slice_means(read_table(spark, base, "rag_results"), "language"))
+
+
+LANGUAGE_GAP_SQL = """
+WITH r AS (SELECT run_id, question_index, upper(regexp_replace(language, '^\\s+|\\s+$', '', 'g')) AS language,
+                  answer_relevancy, context_precision, context_recall, faithfulness, noise_sensitivity
+           FROM rag_results WHERE regexp_replace(language, '^\\s+|\\s+$', '', 'g') <> ''),
+u AS (SELECT * FROM r UNPIVOT INCLUDE NULLS (v FOR score IN (answer_relevancy, context_precision, context_recall, faithfulness, noise_sensitivity))),
+q AS (SELECT run_id, question_index, language, score, avg(v) FILTER (WHERE NOT isnan(v)) AS v FROM u GROUP BY ALL),
+e AS (SELECT run_id, question_index, score, v AS en FROM q WHERE language = 'EN' AND v IS NOT NULL)
+SELECT q.language, q.score, count(en) FILTER (WHERE v IS NOT NULL) AS questions, avg(en) FILTER (WHERE v IS NOT NULL) AS english_mean,
+       avg(v) FILTER (WHERE en IS NOT NULL) AS language_mean, avg(v) FILTER (WHERE en IS NOT NULL) - avg(en) FILTER (WHERE v IS NOT NULL) AS gap
+FROM q LEFT JOIN e USING (run_id, question_index, score) WHERE q.language <> 'EN' GROUP BY ALL
+"""
+
+
+def language_gap(rag: DataFrame, reference: str = "EN") -> DataFrame:
+    """Each other language against the reference language, score by score, over the questions that have the score in
+    both: their number, both means of the questions' mean scores, and the difference.
+
+    All scores of a question stay in one row up to the end, so results are grouped and joined once."""
+    means = rag.where(normal_language() != "").groupBy("run_id", "question_index", normal_language().alias("language")) \
+        .agg(*[F.avg(nan_to_null(s)).alias(s) for s in SCORES])
+    english = means.where(F.col("language") == reference).select("run_id", "question_index", *[F.col(s).alias(f"en_{s}") for s in SCORES])
+    pairs = means.where(F.col("language") != reference).join(english, ["run_id", "question_index"], "left")
+
+    def summary(s: str):
+        both = F.col(s).isNotNull() & F.col(f"en_{s}").isNotNull()
+        return F.struct(F.lit(s).alias("score"), F.count_if(both).alias("questions"), F.avg(F.when(both, F.col(f"en_{s}"))).alias("english_mean"),
+                        F.avg(F.when(both, F.col(s))).alias("language_mean"))
+
+    rows = pairs.groupBy("language").agg(F.array(*[summary(s) for s in SCORES]).alias("rows")).select("language", F.inline("rows"))
+    return rows.withColumn("gap", F.col("language_mean") - F.col("english_mean"))
+
+
+def rag_language_gap(spark: SparkSession, base: str) -> DataFrame:
+    """How much retrieval QA quality drops against English when the same questions are asked in another language."""
+    return language_gap(read_table(spark, base, "rag_results"))

@@ -448,3 +448,40 @@ def latest_observations(tools: DataFrame, observations: DataFrame) -> DataFrame:
 def tool_latest_observation(spark: SparkSession, base: str) -> DataFrame:
     """Each tool's most recent observation time, read from the three text forms."""
     return latest_observations(read_table(spark, base, TOOL), read_table(spark, base, OBSERVATION))
+
+
+DATASET_COVERAGE_SQL = f"""
+WITH d AS (SELECT element_id, name FROM element_rows WHERE lower(type_spec) = 'dataset'),
+o AS (SELECT dataset_2_id AS element_id, count(*) AS observations FROM observation_rows GROUP BY 1),
+m AS (SELECT DISTINCT observation_id, metric_id FROM measure_rows WHERE {DECIMAL_SQL.format(c='value')}),
+c AS (SELECT o.dataset_2_id AS element_id, m.metric_id, count(*) AS measured
+      FROM m JOIN observation_rows o ON m.observation_id = o.obs_id GROUP BY 1, 2)
+SELECT d.element_id, k.metric_id, d.name AS dataset_name, k.name AS metric_name,
+       coalesce(o.observations, 0) AS observations, coalesce(c.measured, 0) AS measured
+FROM d CROSS JOIN metric_catalog k LEFT JOIN o USING (element_id)
+LEFT JOIN c ON c.element_id = d.element_id AND c.metric_id = k.metric_id
+"""
+
+
+def dataset_coverage(elements: DataFrame, metrics: DataFrame, observations: DataFrame, measures: DataFrame) -> DataFrame:
+    """For every dataset element and metric, the dataset's observations and how many of them have a numeric value
+    of the metric. Pairs that were never measured have 0.
+
+    Measures are reduced to distinct pairs of observation and metric, and these to counts per dataset, before they
+    meet the grid of datasets and metrics. The grid has exactly the rows of the report.
+    """
+    datasets = elements.where(F.lower("type_spec") == "dataset").select("element_id", F.col("name").alias("dataset_name"))
+    ran_on = observations.where("dataset_2_id is not null").select("obs_id", F.col("dataset_2_id").alias("element_id"))
+    ran_on = ran_on.join(datasets.select("element_id"), "element_id", "left_semi")
+    totals = ran_on.groupBy("element_id").agg(F.count("*").alias("observations"))
+    valued = measures.where(is_decimal("value")).select(F.col("observation_id").alias("obs_id"), "metric_id").distinct()
+    measured = valued.join(ran_on, "obs_id").groupBy("element_id", "metric_id").agg(F.count("*").alias("measured"))
+    grid = datasets.join(totals, "element_id", "left").crossJoin(metrics.select("metric_id", F.col("name").alias("metric_name")))
+    return grid.join(measured, ["element_id", "metric_id"], "left").select(
+        "element_id", "metric_id", "dataset_name", "metric_name", F.coalesce("observations", F.lit(0)).alias("observations"),
+        F.coalesce("measured", F.lit(0)).alias("measured"))
+
+
+def metric_coverage_by_dataset(spark: SparkSession, base: str) -> DataFrame:
+    """Which datasets lack which metrics."""
+    return dataset_coverage(*(read_table(spark, base, t) for t in (ELEMENT, METRIC, OBSERVATION, MEASURE)))

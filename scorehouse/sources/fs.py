@@ -32,3 +32,9 @@ def glob_names(spark: SparkSession, pattern: str) -> list[str]:
     fs, hpath = _fs(spark, pattern)
     found = fs.globStatus(hpath)
     return sorted(str(s.getPath()) for s in (found or []))
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file; an existing one is an error."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, False).close()

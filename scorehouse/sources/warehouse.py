@@ -11,12 +11,20 @@ writing leaves the table as it was and can simply be run again. A table with no
 yet starts from its seed: the Parquet table of the same name in ``seed_dir``, if any,
 else an empty table of the declared schema.
 
+Changes of several tables that belong together are written with ``commit``. Their versions carry the name of the
+commit and count only once its marker is there::
+
+    <root>/<table>/00003-rewrite-<commit>/
+    <root>/_commits/<commit>
+
 Appends never rewrite existing data, which keeps fact-table loads proportional to the
 new rows. Readers see a consistent table as long as there is one writer per table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,8 +51,9 @@ class Warehouse:
         base = f"{self.root}/{name}"
         committed = []
         for entry in fs.list_names(self.spark, base, dirs_only=True):
-            number = entry.split("-")[0]
-            if number.isdigit() and fs.exists(self.spark, f"{base}/{entry}/_SUCCESS"):
+            number, *rest = entry.split("-")
+            marker = f"{self.root}/_commits/{rest[1]}" if len(rest) > 1 else f"{base}/{entry}/_SUCCESS"
+            if number.isdigit() and fs.exists(self.spark, marker):
                 committed.append((int(number), entry))
         return [entry for _, entry in sorted(committed)]
 
@@ -55,7 +64,7 @@ class Warehouse:
 
     def paths(self, name: str) -> list[str]:
         versions = self._versions(name)
-        rewrites = [i for i, v in enumerate(versions) if v.endswith("-rewrite")]
+        rewrites = [i for i, v in enumerate(versions) if v.split("-")[1] == "rewrite"]
         start = rewrites[-1] if rewrites else 0
         paths = [f"{self.root}/{name}/{v}" for v in versions[start:]]
         if not rewrites and self.seed_dir and fs.exists(self.spark, table_path(self.seed_dir, name)):
@@ -123,6 +132,19 @@ class Warehouse:
         self.appended[name] = self.appended.get(name, 0) + self.last_written
         return self.last_written
 
+    def commit(self, rewrites: dict[str, DataFrame] | None = None, appends: dict[str, DataFrame] | None = None) -> None:
+        """Change several tables at once: replace those in ``rewrites`` and add the rows in ``appends``.
+
+        Readers see all changes or none, wherever a job stops. The frames may read the tables as they were.
+        """
+        name = uuid.uuid4().hex
+        for kind, frames in (("rewrite", rewrites or {}), ("append", appends or {})):
+            for table, df in frames.items():
+                if table not in self.schemas:
+                    self.schemas[table] = self.schema(table) if self.paths(table) else df.schema
+                self.conform(table, df).write.mode("errorifexists").parquet(f"{self._next_version(table, kind)}-{name}")
+        fs.create_empty(self.spark, f"{self.root}/_commits/{name}")
+
     def compact(self, name: str, files: int | None = None) -> DataFrame:
         """Rewrite the current table (base plus appends) as one new version, optionally into
         ``files`` files, so reads stop listing many small append folders."""
