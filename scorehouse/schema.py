@@ -27,6 +27,8 @@ TABLE_SCHEMAS: dict[str, str] = {
     "project": "id bigint, name string, status string",
     "configuration": "id bigint, name string, description string",
     "evaluation": "id bigint, status string, config_id bigint, project_id bigint",
+    "evaluation_source": "eval_id bigint, source string, run string, model string",
+    "evaluation_element": "evaluations bigint, elements bigint",
     "dataset": "id bigint, source string, version string, licensing string, dataset_type string, datashape_id bigint",
     "model": "id bigint, pid string, data string, source string, licensing string, dataset_id bigint",
     "direct": "id bigint",

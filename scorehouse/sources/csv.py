@@ -57,6 +57,19 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",", tokens: list[str] =
                             for c in cols], "ord")
 
 
+def scan_csv_in_order(spark: SparkSession, path: str, sep: str = ",", tokens: list[str] = MISSING_TOKENS,
+                      glob: str = "*.csv", name: str = "_ord") -> DataFrame:
+    """The files ``scan_csv`` reads, which must share one header, with a column by which their rows sort: files by
+    name, then rows as they stand in the file.
+
+    Each file is read by one task, in which row ids ascend, so no row is moved to find its place."""
+    raw = _clean_header(_reader(spark, sep).option("enforceSchema", False).option("recursiveFileLookup", True)
+                        .option("pathGlobFilter", glob).load(path, format="csv"))
+    stem = F.regexp_replace(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), r"\.[^./]*$", "")
+    return raw.select(*[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns],
+                      F.struct(stem.alias("file"), F.monotonically_increasing_id().alias("row")).alias(name))
+
+
 def scan_csv_delimited(spark: SparkSession, path: str, sep: str = ";", glob: str = "*.csv") -> DataFrame:
     """Delimited files whose quoted fields hold delimiters, doubled quotes and line breaks
     (carriage returns included), as text; empty fields read as NULL."""

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from scorehouse.functions.text import strip_ws
 from scorehouse.operators.keys import lookup_key
-from scorehouse.plans.bias import PASS_RATE_SUMMARY_SQL, SLICE, apply_tolerance, tolerances, verdict
+from scorehouse.plans.bias import PASS_RATE_SUMMARY_SQL, SLICE, apply_tolerance, tolerances, verdict_counts
 from scorehouse.session import run_dir
 from scorehouse.sources.tables import read_table, table_path
-from scorehouse.streaming.sinks import FirstSeenSink, KeyedUpsertSink, first_copies, run_to_end
+from scorehouse.streaming.sinks import FirstSeenSink, VersionSink, first_copies, run_to_end
 
 LATE_SECONDS = 3600
-RUN_BUCKETS = 32
 
 
 # What the long-result streams hold after the whole table has arrived.
@@ -168,22 +167,46 @@ def stream_metric_hourly(spark: SparkSession, base: str) -> DataFrame:
     return sink.result().select("window_start", "metric", "results", "valued", "mean_value")
 
 
+STREAM_LATEST_RESULTS_SQL = """
+SELECT model, metric, metric_value AS value, CAST(observed_at AS TIMESTAMP) AS observed_at, result_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY model, metric ORDER BY observed_at DESC, result_id DESC, metric_value DESC) AS rn FROM (
+    SELECT *, regexp_replace(model_name, '^\\s+|\\s+$', '', 'g') AS model, lower(regexp_replace(metric_name, '^\\s+|\\s+$', '', 'g')) AS metric
+    FROM long_results WHERE metric_value IS NOT NULL AND NOT isnan(metric_value)))
+WHERE rn = 1
+"""
+
+
+def latest_result_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str) -> VersionSink:
+    """The current value of every model (trimmed) and metric (trimmed, lower-cased) as results arrive in any order.
+
+    The state store keeps the latest row per model and metric: the highest time, then result id, then value. Late rows
+    and redeliveries never replace it. Each batch writes the pairs it touched."""
+    valued = file_stream(spark, source, schema).where("metric_value is not null and not isnan(metric_value)")
+    latest = valued.groupBy(strip_ws("model_name").alias("model"), F.lower(strip_ws("metric_name")).alias("metric")) \
+        .agg(F.max(F.struct("observed_at", "result_id", F.col("metric_value").alias("value"))).alias("row"))
+    sink = VersionSink(spark, out, ["model", "metric"], "row")
+    run_to_end(latest, sink, checkpoint, output_mode="update")
+    return sink
+
+
+def stream_latest_results(spark: SparkSession, base: str) -> DataFrame:
+    """The current value of every metric per model, kept by a stream."""
+    root = run_dir(spark, "stream_latest_results")
+    schema = read_table(spark, base, "long_results").schema
+    sink = latest_result_stream(spark, _source(base, "long_results"), schema, f"{root}/out", f"{root}/checkpoint")
+    return sink.result().select("model", "metric", "value", "observed_at", "result_id")
+
+
 # ---------------------------------------------------------------------------
 # bias-test pass rates
 # ---------------------------------------------------------------------------
 
-def pass_rate_stream(spark: SparkSession, source: str, schema, configs: DataFrame, out: str, checkpoint: str) -> KeyedUpsertSink:
-    """Verdict counts per folder and slice maintained as evaluation files arrive; each updated
-    group is checked against its folder's tolerance and upserted. The sink is split into
-    ``RUN_BUCKETS`` hash buckets of run_id, so a batch rewrites only the buckets its runs fall in."""
-    stream = file_stream(spark, source, schema)
-    v = verdict("evaluation")
-    counts = (stream.groupBy(*[F.lower(strip_ws("concern")).alias("concern") if c == "concern" else F.col(c) for c in SLICE])
-              .agg(F.count_if(v == "Passed").alias("passed_nr"), F.count_if(v == "Failed").alias("failed_nr"),
-                   F.count_if(v == "Error").alias("error_nr")))
-    tol = tolerances(configs).checkpoint()
-    bucket = F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).alias("run_bucket")
-    sink = KeyedUpsertSink(spark, out, SLICE, "run_bucket", lambda batch: apply_tolerance(batch, tol).select("*", bucket))
+def pass_rate_stream(spark: SparkSession, source: str, schema, configs: DataFrame, out: str, checkpoint: str) -> VersionSink:
+    """Verdict counts per folder and slice, maintained as evaluation files arrive. Each batch writes the counts it
+    changed; counts only grow, so the highest are current. They are checked against the tolerances when read."""
+    counts = verdict_counts(file_stream(spark, source, schema))
+    counts = counts.select(*SLICE, F.struct("passed_nr", "failed_nr", "error_nr").alias("counts"))
+    sink = VersionSink(spark, out, SLICE, "counts", lambda rows: apply_tolerance(rows, tolerances(configs)))
     run_to_end(counts, sink, checkpoint, output_mode="update")
     return sink
 

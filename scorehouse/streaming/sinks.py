@@ -9,9 +9,8 @@ output. The state lives with the stream (use the RocksDB state store for large k
 The batch time comes from the stream's offset log, so a replayed batch sees the same time;
 consecutive batches have distinct times because each takes far longer than a millisecond.
 
-``KeyedUpsertSink`` keeps one row per key. A batch's rows replace the stored rows with the
-same key; only the partitions the batch touches are rewritten (dynamic partition
-overwrite), so the cost of a batch follows its size, not the table's.
+``VersionSink`` keeps one row per key of an aggregate that only grows, such as a count or a latest row.
+Batches add files and never change any, so a stop at any moment loses nothing.
 """
 
 from __future__ import annotations
@@ -55,28 +54,20 @@ class FirstSeenSink:
         return existing.drop("_batch")
 
 
-class KeyedUpsertSink:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], partition_col: str, transform=None):
-        shared_dir(spark)
-        self.spark, self.path, self.keys, self.part, self.transform = spark, path.rstrip("/"), keys, partition_col, transform
+class VersionSink:
+    """Rows per key whose ``version`` column only ever grows. Every batch writes its rows to a folder of its own, which a
+    replayed batch writes again, and the highest version of a key counts, so no written file is ever changed."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], version: str, finish=None):
+        self.spark, self.path, self.keys, self.version, self.finish = spark, path.rstrip("/"), keys, version, finish
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        updates = self.transform(batch) if self.transform is not None else batch
-        updates = updates.checkpoint()
-        if fs.list_names(self.spark, self.path, dirs_only=True):
-            stored = self.spark.read.parquet(self.path)
-            touched = updates.select(self.part).distinct()
-            kept = (stored.join(touched, self.part, "left_semi")
-                    .join(updates.select(*self.keys), self.keys, "left_anti"))
-            merged = kept.unionByName(updates.select(*stored.columns))
-        else:
-            merged = updates
-        merged = merged.checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.part).parquet(self.path))
+        batch.write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        """The keys with the fields of their highest version, passed through ``finish``."""
+        rows = self.spark.read.parquet(self.path).groupBy(*self.keys).agg(F.max(self.version).alias("_v")).select(*self.keys, "_v.*")
+        return rows if self.finish is None else self.finish(rows)
 
 
 def run_to_end(stream_df: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> None:

@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scorehouse.plans import bias
 from scorehouse.plans.loading import first_copies
 from scorehouse.sources.tables import read_table
-from scorehouse.streaming.jobs import dedupe_results, hourly_metric_stream, pass_rate_stream
+from scorehouse.streaming.jobs import STREAM_LATEST_RESULTS_SQL, dedupe_results, hourly_metric_stream, latest_result_stream, pass_rate_stream
+from tests.helpers import same_rows
 
 
 def _split_by_arrival(spark, base, folder, parts):
@@ -60,6 +62,18 @@ def test_hourly_windows_count_late_rows_once(spark, small, scratch):
     assert got == {(r.w, r.m): (r.n, r.v) for r in exp}
 
 
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 0, 1], [1, 2, 0]])
+def test_latest_results_do_not_depend_on_arrival(spark, odd, scratch, order):
+    schema, paths = _split_by_arrival(spark, odd, os.path.join(scratch, "parts"), 3)
+    incoming, out, ckpt = (os.path.join(scratch, name) for name in ("incoming", "out", "ckpt"))
+    os.makedirs(incoming)
+    for i in order:  # a restart for each part
+        os.rename(paths[i], os.path.join(incoming, f"part{i}"))
+        sink = latest_result_stream(spark, incoming + "/*", schema, out, ckpt)
+    got, expected = same_rows(sink.result().select("model", "metric", "value", "observed_at", "result_id"), odd, STREAM_LATEST_RESULTS_SQL)
+    assert got == expected
+
+
 def test_pass_rate_stream_equals_batch(spark, small, scratch):
     evals = read_table(spark, small, "bias_evaluations")
     incoming = os.path.join(scratch, "incoming")
