@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from scorehouse.functions.json import parse_config, parse_variant
 from scorehouse.functions.text import strip_ws
+from scorehouse.operators.ordinals import assign_ids_above
 from scorehouse.plans.common import job_warehouse, write_report
+from scorehouse.schema import MEASURE, METRIC, OBSERVATION
 from scorehouse.session import shared_dir
 from scorehouse.sources.tables import read_table
+from scorehouse.sources.warehouse import Warehouse
 
 FOLDER = ["run_id", "lang_folder", "model_folder"]
 SLICE = FOLDER + ["provider", "model", "concern", "language", "input_type", "reflection_type"]
@@ -113,7 +116,7 @@ def tolerances(configs: DataFrame) -> DataFrame:
 def flatten_json(df: DataFrame, keys: list[str], text_col: str, sep: str = "_") -> DataFrame:
     """One row per scalar leaf of each JSON document: ``param_name`` is the path of object keys
     and array positions joined with ``sep``; ``param_value`` the leaf as text (strings unquoted,
-    JSON null as NULL). Empty objects and arrays give no rows.
+    JSON null as NULL) and ``param_type`` its type. Empty objects and arrays give no rows.
 
     The documents are walked level by level with ``variant_explode``; each level's containers
     are checkpointed so the plan stays flat however deep the documents are.
@@ -128,7 +131,8 @@ def flatten_json(df: DataFrame, keys: list[str], text_col: str, sep: str = "_")
     leaves = []
     while True:
         leaves.append(frontier.where(~container).select(
-            *keys, F.col("path").alias("param_name"), F.variant_get(F.col("v"), "$", "string").alias("param_value")))
+            *keys, F.col("path").alias("param_name"), F.variant_get(F.col("v"), "$", "string").alias("param_value"),
+            kind.alias("param_type")))
         nested = frontier.where(container).checkpoint()
         if nested.isEmpty():
             break
@@ -149,7 +153,45 @@ def flatten_config(spark: SparkSession, base: str) -> DataFrame:
     configs = read_table(spark, base, "run_configs")
     write_report(wh, "invalid_configs", parsed_configs(configs)[1])
     flat = flatten_json(configs, FOLDER, "config_json")
-    return flat.dropDuplicates(FOLDER + ["param_name"])
+    return flat.dropDuplicates(FOLDER + ["param_name"]).drop("param_type")
+
+
+RUN_PARAMETERS_SQL = """
+WITH cfg AS (SELECT DISTINCT run_id, lang_folder, model_folder, CAST(t AS JSON) AS j
+             FROM (SELECT *, regexp_replace(config_json, '^\ufeff', '') AS t FROM run_configs) WHERE json_valid(t)),
+c AS (SELECT *, dense_rank() OVER (ORDER BY run_id, lang_folder, model_folder) AS conf_id FROM cfg)
+SELECT DISTINCT conf_id, concat_ws('/', run_id, lang_folder, model_folder) AS conf_name,
+       regexp_replace(regexp_replace(replace(t.fullkey, '"', ''), '^\\$\\.?', ''), '[.\\[]', '_', 'g').replace(']', '') AS name,
+       CASE WHEN t.type IN ('VARCHAR', 'BOOLEAN') THEN t.atom->>'$' END AS text,
+       CASE WHEN t.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(t.atom AS DOUBLE) END AS number
+FROM c, json_tree(c.j) t WHERE t.type NOT IN ('OBJECT', 'ARRAY')
+"""
+
+
+def store_parameters(wh: Warehouse, configs: DataFrame) -> DataFrame:
+    """One configuration per run folder with a valid config, and one parameter for each scalar in it: ``conf_id, conf_name, name,
+    text, number``. Folders whose configuration is there already keep it; invalid configs are reported. Both
+    tables change in one commit."""
+    write_report(wh, "invalid_configs", parsed_configs(configs)[1])
+    valid = configs.where(parse_variant("config_json").isNotNull()).dropDuplicates(FOLDER).withColumn("conf_name", F.concat_ws("/", *FOLDER)).checkpoint()
+    known = wh.read("configuration").groupBy(F.col("name").alias("conf_name")).agg(F.min("id").alias("conf_id")).checkpoint()
+    new = assign_ids_above(valid.join(known, "conf_name", "left_anti").select(*FOLDER, "conf_name"), wh.read("configuration"), "id", FOLDER).checkpoint()
+    ids = known.union(new.select("conf_name", "id"))
+    number = F.col("param_type").rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    flat = flatten_json(valid.select("conf_name", "config_json"), ["conf_name"], "config_json").join(ids, "conf_name").select(
+        "conf_id", "conf_name", F.col("param_name").alias("name"), F.when(~number, F.col("param_value")).alias("text"),
+        F.when(number, F.col("param_value").try_cast("double")).alias("number"), "param_value")
+    flat = flat.dropDuplicates(["conf_id", "name"]).checkpoint()
+    if not new.isEmpty():
+        added = flat.join(new.select("conf_name"), "conf_name", "left_semi")
+        wh.commit(appends={"configuration": new.select("id", F.col("conf_name").alias("name"), F.lit("bias-test run").alias("description")),
+                           "parameter": added.select("conf_id", "name", F.col("param_value").alias("value"))})
+    return flat.drop("param_value")
+
+
+def load_run_parameters(spark: SparkSession, base: str) -> DataFrame:
+    """The parameters of every bias-test run stored in the warehouse."""
+    return store_parameters(job_warehouse(spark, base, "load_run_parameters"), read_table(spark, base, "run_configs"))
 
 
 # ---------------------------------------------------------------------------
@@ -339,3 +381,50 @@ def tolerance_drift(evaluations: DataFrame, configs: DataFrame) -> DataFrame:
 def bias_tolerance_drift(spark: SparkSession, base: str) -> DataFrame:
     """How pass rates move against their tolerance from one bias-test run to the next."""
     return tolerance_drift(read_table(spark, base, "bias_evaluations"), read_table(spark, base, "run_configs"))
+
+
+# ---------------------------------------------------------------------------
+# the summary as measures
+# ---------------------------------------------------------------------------
+
+SUMMARY_METRICS = {"Passed Nr": "passed_nr", "Failed Nr": "failed_nr", "Error Nr": "error_nr", "Passed Pct": "passed_pct",
+                   "Failed Pct": "failed_pct", "Total": "total", "Tolerance": "tolerance"}
+VERDICT_METRIC = "Tolerance Evaluation"
+
+BIAS_MEASURES_SQL = f"""
+WITH s AS ({PASS_RATE_SUMMARY_SQL}),
+o AS (SELECT *, (SELECT max(obs_id) FROM observation_rows) + row_number() OVER (ORDER BY {", ".join(f"{c} NULLS FIRST" for c in SLICE)}) AS obs_id FROM s),
+m AS (SELECT name, min(metric_id) AS metric_id FROM metric_catalog WHERE family = 'bias' GROUP BY 1)
+""" + " UNION ALL ".join(
+    f"SELECT obs_id, metric_id, {', '.join(SLICE)}, name AS metric_name, {number} AS number, {text} AS verdict FROM o JOIN m ON name = '{name}'"
+    for name, number, text in [*((n, f"CAST({c} AS DOUBLE)", "NULL") for n, c in SUMMARY_METRICS.items()),
+                               (VERDICT_METRIC, "NULL", "coalesce(tolerance_evaluation, 'Not Available')")])
+
+
+def store_summary(wh: Warehouse, summary: DataFrame, observer: str = "bias-test summary") -> DataFrame:
+    """One observation per row of the pass-rate summary and a measure for each of its eight metrics, in one commit.
+
+    An observation's description holds the row's group as JSON, by which a later load finds it and adds nothing."""
+    group = F.to_json(F.struct(*SLICE), {"ignoreNullFields": "false"})
+    rows = summary.withColumn("description", group).checkpoint()
+    observations = wh.read(OBSERVATION)
+    known = observations.where(F.col("observer") == observer).select("description", "obs_id").checkpoint()
+    new = assign_ids_above(rows.join(known, "description", "left_anti").select("description", *SLICE), observations, "obs_id", SLICE).checkpoint()
+    metrics = wh.read(METRIC).where("family = 'bias'").groupBy(F.col("name").alias("metric_name")).agg(F.min("metric_id").alias("metric_id"))
+    cell = lambda name, number, text: F.struct(F.lit(name).alias("metric_name"), number.cast("double").alias("number"), text.cast("string").alias("verdict"))
+    cells = [cell(name, F.col(c), F.lit(None)) for name, c in SUMMARY_METRICS.items()]
+    cells.append(cell(VERDICT_METRIC, F.lit(None), F.coalesce("tolerance_evaluation", F.lit("Not Available"))))
+    ids = known.union(new.select("description", "obs_id"))
+    out = rows.join(ids, "description").select("obs_id", *SLICE, F.inline(F.array(*cells))).join(metrics, "metric_name").checkpoint()
+    if not new.isEmpty():
+        value = F.coalesce("verdict", F.col("number").cast("string"), F.lit("Not Available"))
+        measures = out.join(new.select("obs_id"), "obs_id", "left_semi").select(
+            "metric_id", F.col("obs_id").alias("observation_id"), value.alias("value"), F.lit("").alias("unit"), F.lit("").alias("error"), F.lit(0.0).alias("uncertainty"))
+        wh.commit(appends={OBSERVATION: new.select("obs_id", F.col("concern").alias("name"), "description", F.lit(observer).alias("observer")),
+                           MEASURE: assign_ids_above(measures, wh.read(MEASURE), "measure_id", None)})
+    return out.select("obs_id", "metric_id", *SLICE, "metric_name", "number", "verdict")
+
+
+def load_bias_measures(spark: SparkSession, base: str) -> DataFrame:
+    """The bias-test pass-rate summary stored as measures."""
+    return store_summary(job_warehouse(spark, base, "load_bias_measures"), pass_rate_summary(spark, base))

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorehouse.functions.numbers import decimal_or_null
+from scorehouse.functions.text import strip_ws
 from scorehouse.operators.ordinals import with_ordinal
+from scorehouse.plans.bias import FOLDER, distinct_rows, verdict
 from scorehouse.plans.common import ensure_datashape, ensure_parent, job_warehouse, write_report
+from scorehouse.plans.leaderboard import TOTAL_COLUMNS
 from scorehouse.schema import ELEMENT, OBSERVATION
 from scorehouse.sources.tables import read_table
 from scorehouse.sources.warehouse import Warehouse
@@ -77,3 +81,39 @@ def load_evaluations(spark: SparkSession, base: str) -> DataFrame:
     results = {source: read_table(spark, base, table).select(F.col(run).alias("run"), F.col(model).alias("model"))
                for source, (table, run, model) in SOURCES.items()}
     return register_evaluations(job_warehouse(spark, base, "load_evaluations"), results)
+
+
+MODEL_SCORECARD_SQL = """
+WITH lb AS (SELECT lower(regexp_replace(llm, '[^\\p{L}\\p{Nd}]', '', 'g')) AS model, regexp_replace(cell, '^\\s+|\\s+$', '', 'g') AS cell
+            FROM (SELECT DISTINCT * FROM leaderboard_rows) UNPIVOT INCLUDE NULLS (cell FOR c IN (a1_total, a2_total, b1_total, b2_total, c1_total, c2_total))),
+e AS (SELECT model, avg(CASE WHEN regexp_matches(cell, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(cell AS DOUBLE) END) AS exam_score
+      FROM lb GROUP BY 1),
+b AS (SELECT lower(regexp_replace(model, '[^\\p{L}\\p{Nd}]', '', 'g')) AS model, count(*) FILTER (WHERE ev = 'passed') / nullif(count(*) FILTER (WHERE ev IN ('passed', 'failed')), 0) AS bias_pass_rate
+      FROM (SELECT *, lower(regexp_replace(evaluation, '^\\s+|\\s+$', '', 'g')) AS ev FROM (SELECT DISTINCT * FROM bias_evaluations)) GROUP BY 1),
+a AS (SELECT lower(regexp_replace(model_name, '[^\\p{L}\\p{Nd}]', '', 'g')) AS model,
+             avg(metric_value) FILTER (WHERE lower(regexp_replace(metric_name, '^\\s+|\\s+$', '', 'g')) = 'accuracy') AS accuracy
+      FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM long_results) GROUP BY 1)
+SELECT model, exam_score, bias_pass_rate, accuracy, (exam_score IS NOT NULL)::INT + (bias_pass_rate IS NOT NULL)::INT + (accuracy IS NOT NULL)::INT AS sources
+FROM e FULL JOIN b USING (model) FULL JOIN a USING (model)
+"""
+
+
+def scorecard(exams: DataFrame, bias_tests: DataFrame, results: DataFrame) -> DataFrame:
+    """Every model of the three tables with its mean exam total, its bias-test pass rate and its mean accuracy, NULL where it has none.
+
+    Rows that were loaded twice count once. Each table is reduced to a row for each model before they meet."""
+    cells = exams.distinct().select(plain_model("llm").alias("model"), F.explode(F.array(*[decimal_or_null(c) for c in TOTAL_COLUMNS])).alias("total"))
+    v = verdict("evaluation")
+    tests = distinct_rows(bias_tests, [*FOLDER, "file_name"]).groupBy(plain_model("model").alias("model")) \
+        .agg(F.try_divide(F.count_if(v == "Passed"), F.count_if(v.isin("Passed", "Failed"))).alias("bias_pass_rate"))
+    accurate = F.lower(strip_ws("metric_name")) == "accuracy"
+    runs = results.drop("received_at").distinct().groupBy(plain_model("model_name").alias("model")).agg(F.avg(F.when(accurate, F.col("metric_value"))).alias("accuracy"))
+    scores = ["exam_score", "bias_pass_rate", "accuracy"]
+    parts = cells.groupBy("model").agg(F.avg("total").alias("exam_score")).unionByName(tests, True).unionByName(runs, True)
+    out = parts.groupBy("model").agg(*[F.max(c).alias(c) for c in scores])
+    return out.withColumn("sources", sum((F.col(c).isNotNull().cast("bigint") for c in scores), F.lit(0).cast("bigint")))
+
+
+def model_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """All tested models compared across exams, bias tests and benchmark runs."""
+    return scorecard(*(read_table(spark, base, t) for t in ("leaderboard_rows", "bias_evaluations", "long_results")))

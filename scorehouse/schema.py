@@ -26,6 +26,7 @@ TABLE_SCHEMAS: dict[str, str] = {
               "value string, unit string, error string, uncertainty double"),
     "project": "id bigint, name string, status string",
     "configuration": "id bigint, name string, description string",
+    "parameter": "conf_id bigint, name string, value string",
     "evaluation": "id bigint, status string, config_id bigint, project_id bigint",
     "evaluation_source": "eval_id bigint, source string, run string, model string",
     "evaluation_element": "evaluations bigint, elements bigint",

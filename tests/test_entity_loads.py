@@ -8,7 +8,7 @@ import os
 import pytest
 
 from scorehouse.operators.relationships import METRIC_CATEGORIES
-from scorehouse.plans import entities, evaluations, loading, observations, specs
+from scorehouse.plans import bias, entities, evaluations, loading, observations, specs
 from scorehouse.plans.common import job_warehouse
 from scorehouse.schema import ELEMENT, MEASURE, METRIC, OBSERVATION, TOOL
 from scorehouse.sources import fs
@@ -88,6 +88,17 @@ def test_evaluations_are_added_once(spark, small):
     assert (once["project"], once["dataset"], once["datashape"]) == (1, 1, 1)
 
 
+def test_bias_results_are_stored_once(spark, small):
+    wh = job_warehouse(spark, small, "bias")
+    tables, configs = (OBSERVATION, MEASURE, "configuration", "parameter"), read_table(spark, small, "run_configs")
+    before = counts(wh, tables)
+    load = lambda: [sorted(map(tuple, df.collect()), key=str) for df in (bias.store_summary(wh, bias.pass_rate_summary(spark, small)), bias.store_parameters(wh, configs))]
+    first, once = load(), counts(wh, tables)
+    assert once[MEASURE] - before[MEASURE] == len(first[0]) == 8 * (once[OBSERVATION] - before[OBSERVATION])
+    assert once["parameter"] == len(first[1]) > 0
+    assert load() == first and counts(wh, tables) == once
+
+
 def test_relationships_are_followed_from_both_sides(spark, small):
     wh = job_warehouse(spark, small, "links")
     loading.family_links(wh, wh.read(METRIC))
