@@ -13,7 +13,7 @@ tasks which are. Two phrases may share a bit: a rare one is then counted too, an
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +61,12 @@ class Index:
         for ahead in range(depth - 1, -1, -1):
             order = order[stable_order(np.roll(text, -ahead)[order])]
         self.before = text[order - 1].astype(np.int64)
+
+    @cached_property
+    def ranks(self) -> np.ndarray:
+        """Words and places of ``before`` as numbers, in ascending order."""
         places = stable_order(self.before)
-        self.ranks = self.before[places] * len(text) + places
+        return self.before[places] * len(self.before) + places
 
     def step(self, word: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Where the intervals begin that hold a phrase with ``word`` put before it; its own begins at ``place``."""
@@ -75,8 +79,7 @@ class Phrases:
 
     def __init__(self, text: np.ndarray, vocabulary: int, depth: int):
         """The single words of a text, with indexes for phrases of up to ``depth`` words."""
-        self.depth = depth
-        self.sides = (Index(text, depth), Index(text[::-1], depth)) if depth > 1 else ()
+        self.text, self.depth, self.sides = text, depth, {}
         counts = np.bincount(text, minlength=vocabulary)
         begins = np.cumsum(counts) - counts
         self.words, self.counts, self.begins = np.arange(vocabulary)[:, None], counts, [begins, begins]
@@ -85,9 +88,15 @@ class Phrases:
     def keep(self, chosen: np.ndarray) -> None:
         self.words, self.counts, self.begins = self.words[chosen], self.counts[chosen], [b[chosen] for b in self.begins]
 
+    def index(self, back: bool) -> Index:
+        """The index by which phrases grow at their start, or the one by which they grow at their end."""
+        if back not in self.sides:
+            self.sides[back] = Index(self.text if back else self.text[::-1], self.depth)
+        return self.sides[back]
+
     def extend(self, back: bool) -> None:
-        """Replace the phrases by all that have one word more: before them if ``back``, else after them."""
-        index = self.sides[0 if back else 1]
+        """Replace the phrases by all that have one word more: before them if ``back``, else after them. The two take turns."""
+        index = self.index(back)
         near, far = self.begins if back else self.begins[::-1]
         phrase = np.repeat(np.arange(len(near)), self.counts)
         place = np.arange(len(phrase)) + np.repeat(near - (np.cumsum(self.counts) - self.counts), self.counts)
@@ -100,7 +109,8 @@ class Phrases:
         added = [word[:, None], self.words[phrase]]
         self.words, self.counts = np.concatenate(added if back else added[::-1], axis=1), counts
         if self.words.shape[1] < self.depth:
-            begins = [index.step(word, near[phrase]), ahead]
+            # The next word comes at the other end, so this side's intervals matter only if another one follows it.
+            begins = [index.step(word, near[phrase]) if self.words.shape[1] + 1 < self.depth else ahead, ahead]
             self.begins = begins if back else begins[::-1]
         else:
             self.begins = []  # the longest phrases are not extended
@@ -178,7 +188,7 @@ def phrase_counts(docs: DataFrame, length: int, known: Known) -> DataFrame:
                 phrases, counts = slice_phrases(batch.column(1).filter(pc.equal(batch.column(0), lang)), length, shared.value)
                 if length == 1:
                     phrases, counts = pa.concat_arrays([phrases, pa.nulls(1, phrases.type)]), np.append(counts, counts.sum())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())], schema=schema)
+                yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(phrases)), phrases.cast(pa.string()), pa.array(counts, pa.int64())], schema=schema)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     return texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
