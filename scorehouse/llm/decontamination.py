@@ -202,8 +202,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, mi
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that contain no benchmark item."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """The documents, with all their columns, that contain no benchmark item. Rows without an id or with a shared one are
+    told apart by their text."""
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    leaks = find_leaks(keyed.select(F.col("__row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("__row")).distinct()
+    return keyed.join(leaks, "__row", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
