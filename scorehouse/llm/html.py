@@ -8,10 +8,12 @@ table line up in columns.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +21,35 @@ from pyspark.sql import functions as F
 
 from scorehouse.sources.tables import read_table
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL)
+# A comment, a declaration or a tag. A quote counts only behind ``=``; what is left open goes on to the end of the page.
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s/>"'=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 MAY_HIDE = re.compile(r"hidden|style", re.IGNORECASE)
-HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
-START = re.compile(r"\s*(\d{1,9})")
+NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b", re.IGNORECASE)
+NUMBER = re.compile(r"\s*(\d{1,9})")
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title"}  # their content has no tags
-INVISIBLE = {"head", "script", "style", "template", "noscript", "title", "datalist", "iframe", "object", "svg", "canvas", "select", "textarea"}
+INVISIBLE = {"head", "script", "style", "template", "noscript", "title", "datalist", "iframe", "object", "svg", "canvas"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "hr"}  # a blank line around them
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "form", "fieldset", "address",
-                   "li", "dt", "dd", "figcaption", "details", "summary", "tr", "caption", "legend"}
+                   "li", "dt", "dd", "figcaption", "details", "summary", "tr", "caption", "legend", "option", "textarea"}
 IN_HEAD = {"html", "head", "title", "meta", "link", "base", "style", "script", "noscript", "template", "bgsound", "basefont", "noframes"}
 # An opening tag ends these open elements, up to the nearest of the second set.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr", "caption"}, {"table"}),
     "tbody": ({"thead", "tbody", "tr", "caption"}, {"table"}), "tfoot": ({"thead", "tbody", "tr"}, {"table"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select", "datalist"}),
 }
 CLOSES_P = (BLOCKS - {"html", "body", "tr", "caption", "li", "dt", "dd"}, {"td", "th", "li", "dd", "div", "blockquote", "table"})
+# End tags of a table's parts reach up to the nearest table, all others up to the nearest cell.
+TABLE_PARTS = {"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}
+CELLS = {"td", "th", "caption", "table"}
+SHORT_CELL, LINE = 60, 240  # characters of a cell that is aligned, and of the columns that a cell may span
 
 
 def attributes_of(text: str) -> dict[str, str]:
@@ -50,11 +60,16 @@ def attributes_of(text: str) -> dict[str, str]:
     return found
 
 
-def is_hidden(attributes: str) -> bool:
+def visibility(attributes: str, inherited: bool) -> bool | None:
+    """Whether an element's own text shows; None if nothing in it can show."""
     if not MAY_HIDE.search(attributes):
-        return False
+        return inherited
     found = attributes_of(attributes)
-    return "hidden" in found or HIDING_STYLE.search(found.get("style", "")) is not None
+    style = found.get("style", "")
+    if "hidden" in found or NO_DISPLAY.search(style):
+        return None
+    own = VISIBILITY.search(style)
+    return own[1].lower() == "visible" if own else inherited
 
 
 @dataclass
@@ -68,25 +83,25 @@ def parse(html: str) -> Node:
     """The tree of a page. Stray end tags are ignored; open elements end with their parent, and the head
     ends at the first text or tag that may not stand in it."""
     root = Node("#root")
-    open_, at, end, last = [root], 0, len(html), html.rfind(">")
-    counts: Counter[str] = Counter()  # open elements of each tag
+    open_, at, end = [root], 0, len(html)
+    depths: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements of each tag
 
     def close_from(depth: int) -> None:
-        counts.subtract(node.tag for node in open_[depth:])
+        for node in open_[depth:]:
+            depths[node.tag].pop()
         del open_[depth:]
 
-    def end_implied(tags: set[str], within: set[str]) -> None:
-        if not any(counts[tag] for tag in tags):
-            return
-        for depth in range(len(open_) - 1, 0, -1):
-            if open_[depth].tag in tags:
-                close_from(depth)
-                return
-            if open_[depth].tag in within:
-                return
+    def innermost(tags: set[str]) -> int:
+        return max((depths[tag][-1] for tag in tags if depths[tag]), default=0)
+
+    def close(tags: set[str], within: set[str]) -> None:
+        """End the innermost of these elements, unless it lies outside the innermost of the second set."""
+        depth = innermost(tags)
+        if depth and depth >= innermost(within):
+            close_from(depth)
 
     while at < end:
-        token = TOKEN.search(html, at) if at <= last or "<!--" in html[at:at + 4] else None
+        token = TOKEN.search(html, at)
         text = html[at:token.start() if token else end]
         if text:
             if open_[-1].tag == "head" and text.strip(" \t\n\r\f"):
@@ -99,23 +114,24 @@ def parse(html: str) -> Node:
             continue
         tag = token[2].lower()
         if token[1]:
-            if counts[tag]:
-                close_from(next(d for d in range(len(open_) - 1, 0, -1) if open_[d].tag == tag))
+            close({tag}, {"table"} if tag in TABLE_PARTS else set() if tag == "table" else CELLS)
             continue
         if open_[-1].tag == "head" and tag not in IN_HEAD:
             close_from(len(open_) - 1)
         if tag in IMPLIED:
-            end_implied(*IMPLIED[tag])
+            close(*IMPLIED[tag])
         if tag in CLOSES_P[0]:
-            end_implied({"p"}, CLOSES_P[1])
+            close({"p"}, CLOSES_P[1])
         node = Node(tag, token[3])
         open_[-1].children.append(node)
         if tag in RAW:
-            close = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
-            at = close.end() if close else end
+            last = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
+            if tag == "textarea":
+                node.children.append(unescape(html[at:last.start() if last else end]))
+            at = last.end() if last else end
         elif tag not in VOID and not token[3].endswith("/"):
+            depths[tag].append(len(open_))
             open_.append(node)
-            counts[tag] += 1
     return root
 
 
@@ -149,19 +165,53 @@ class Lines:
         return "".join(self.parts).strip("\n")
 
 
+def add_table(out: Lines, rows: list[list[tuple[str, int]]]) -> None:
+    """Write rows of (text, columns spanned) with short cells aligned.
+
+    A row with a long cell has a line for each cell instead, so the text never grows far beyond the page.
+    """
+    widths: defaultdict[int, int] = defaultdict(int)
+    for row in rows:
+        column = 0
+        for text, span in row:
+            if span == 1 and len(text) <= SHORT_CELL:
+                widths[column] = max(widths[column], len(text))
+            column += span
+    columns = sorted(widths)
+    ends = [0, *accumulate(widths[c] + 2 for c in columns)]
+    for row in rows:
+        column, padded = 0, []
+        for text, span in row:
+            a, b = bisect_left(columns, column), bisect_left(columns, column + span)
+            padded.append((text, ends[b] - ends[a]))
+            column += span
+        out.end_line()
+        if all(len(text) <= SHORT_CELL and width <= LINE for text, width in padded):
+            line = "".join(text.ljust(max(width, len(text) + 2)) for text, width in padded)
+            if line.strip():
+                out.add(line.rstrip(), kept=True)
+            continue
+        for text, _ in padded:
+            if text:
+                out.add(text, kept=True)
+                out.end_line()
+
+
 def render(root: Node) -> str:
     """Visible text of a tree, without recursion, so that depth does not matter."""
     outputs, tables, lists, pre = [Lines()], [], [], 0
-    stack: list[tuple[Node | str, bool]] = [(root, False)]
+    stack: list[tuple[Node | str, bool, bool]] = [(root, False, True)]
     while stack:
-        node, leaving = stack.pop()
+        node, leaving, shown = stack.pop()
         out = outputs[-1]
         if isinstance(node, str):
-            out.add(node, kept=pre > 0)
+            if shown:
+                out.add(node, kept=pre > 0)
             continue
         tag = node.tag
         if not leaving:
-            if tag in INVISIBLE or node.attributes and is_hidden(node.attributes):
+            own = visibility(node.attributes, shown) if node.attributes else shown
+            if tag in INVISIBLE or own is None:
                 continue
             if tag == "br":
                 out.end_line(min(out.breaks + 1, 2))
@@ -169,15 +219,16 @@ def render(root: Node) -> str:
             if tag in BLOCKS:
                 out.end_line(2 if tag in SPACED and not (lists and tag in ("ul", "ol", "p")) else 1)
             if tag in ("ul", "ol"):
-                first = START.match(attributes_of(node.attributes).get("start", ""))
+                first = NUMBER.match(attributes_of(node.attributes).get("start", ""))
                 lists.append(int(first[1]) if first else 1 if tag == "ol" else None)
                 out.indent += 1
             elif tag == "li":
                 number = lists[-1] if lists else None
-                out.mark = "- " if number is None else f"{number}. "
+                if own:
+                    out.mark = "- " if number is None else f"{number}. "
                 if number is not None:
                     lists[-1] += 1
-            elif tag == "pre":
+            elif tag in ("pre", "textarea"):
                 pre += 1
             elif tag == "table":
                 tables.append([])
@@ -185,24 +236,23 @@ def render(root: Node) -> str:
                 tables[-1].append([])
             elif tag in ("td", "th") and tables:
                 outputs.append(Lines())
-            stack.append((node, True))
-            stack.extend((child, False) for child in reversed(node.children))
+            stack.append((node, True, own))
+            stack.extend((child, False, own) for child in reversed(node.children))
             continue
         if tag in ("td", "th") and tables:
-            cell = SPACES.sub(" ", outputs.pop().text())
+            cell = outputs.pop().text()
+            span = NUMBER.match(attributes_of(node.attributes).get("colspan", "")) if node.attributes else None
             tables[-1] = tables[-1] or [[]]
-            tables[-1][-1].append(cell)
+            tables[-1][-1].append((SPACES.sub(" ", cell) if len(cell) <= SHORT_CELL else cell, min(max(int(span[1]), 1), 1000) if span else 1))
         elif tag == "table":
-            rows = [row for row in tables.pop() if any(row)]
-            widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
-            for row in rows:
-                out.end_line()
-                out.add("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip(), kept=True)
+            add_table(out, tables.pop())
         elif tag in ("ul", "ol"):
             lists.pop()
             out.indent -= 1
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             pre -= 1
+        elif tag == "li":
+            out.mark = ""
         if tag in BLOCKS:
             outputs[-1].end_line(2 if tag in SPACED and not (lists and tag in ("ul", "ol", "p")) else 1)
     return outputs[0].text()
