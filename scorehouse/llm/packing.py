@@ -55,7 +55,7 @@ def hilbert_key(points: np.ndarray, bits: int = CURVE_BITS) -> np.ndarray:
 class WordTokenizer:
     """Token ids of words, by the tokenizer file of a vocabulary that ignores white space.
 
-    Plain words are lower-cased and separated from their punctuation in bulk and go to the vocabulary's
+    The name of a special token in a text gives that token, as the tokenizer does by default. Plain words are lower-cased and separated from their punctuation in bulk and go to the vocabulary's
     merges directly; all others pass through the whole tokenizer. Both ways give the same ids.
     """
 
@@ -64,7 +64,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.whole = Tokenizer.from_file(path)
-        self.whole.encode_special_tokens = True  # their names in a text are ordinary text
         self.merges = Tokenizer(self.whole.model)
         self.merges.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
