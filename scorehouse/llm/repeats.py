@@ -40,6 +40,11 @@ def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def document_groups(docs: np.ndarray, groups: int) -> np.ndarray:
+    """A group for each document id, spread evenly."""
+    return ((docs.astype(np.uint64) * np.uint64(BASE) >> np.uint64(33)) % np.uint64(groups)).astype(np.int32)
+
+
 def packed_groups(groups: np.ndarray, columns: list[np.ndarray]) -> list[list]:
     """The distinct values of sorted ``groups``, and for each column the bytes of its values in each group."""
     cuts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])) if len(groups) else np.zeros(0, dtype=np.int64)
@@ -51,14 +56,15 @@ def pack_keys(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: i
     """Rows of ``BLOCKS`` for the keys of one block. ``docs`` and ``places`` say where each key lies.
 
     The first place of a key goes to the key's bucket. If the block has the key more than once, all its
-    places are repeats without further search; they go along in a row that has no keys."""
+    places are repeats without further search; they go along in a row that has no keys, to a bucket chosen by a
+    document of the block, so that the rows of different blocks spread even if all hold the same passage."""
     order = np.lexsort((places, docs, keys))
     keys, docs, places = keys[order], docs[order], places[order]
     first = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, dtype=bool)
     rows: list[tuple[int, bytes, bytes, bytes]] = []
     if not first.all():
         again = ~first | np.append(~first[1:], False)
-        rows.append((int(keys[again][0] % np.uint64(buckets)), b"", docs[again].astype("<i8").tobytes(), places[again].astype("<i4").tobytes()))
+        rows.append((int(document_groups(docs[again][:1], buckets)[0]), b"", docs[again].astype("<i8").tobytes(), places[again].astype("<i4").tobytes()))
     keys, docs, places = keys[first], docs[first], places[first]
     bucket = (keys % np.uint64(buckets)).astype(np.int32)
     order = np.lexsort((places, docs, bucket))
@@ -85,7 +91,7 @@ def repeated_places(blocks: DataFrame, buckets: int) -> DataFrame:
             hit = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
             docs, places = np.concatenate([docs, d[hit]]), np.concatenate([places, p[hit]])
         # Answers go back by groups of documents, so their number does not depend on that of the buckets.
-        group = ((docs.astype(np.uint64) * np.uint64(BASE) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int32)
+        group = document_groups(docs, buckets)
         order = np.lexsort((places, docs, group))
         return pa.table([pa.array(c, t) for c, t in zip(packed_groups(group[order], [docs[order], places[order]]), _ANSWERS.types)], schema=_ANSWERS)
 

@@ -23,7 +23,6 @@ from scorehouse.sources.tables import read_table
 # Periods and their difference covers: every number below the period is a difference of two members.
 COVERS = {21: (0, 1, 4, 14, 16), 7: (0, 1, 3), 1: (0,)}
 BLOCK_BYTES = 16 << 20
-NO_ID = -(2**63)
 
 
 def cover_for(window: int) -> tuple[int, tuple[int, ...]]:
@@ -53,7 +52,8 @@ def _keys_at(batch: pa.RecordBatch, size: int, chosen) -> tuple[np.ndarray, np.n
 
 
 def repeated_anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
-    """``doc_id`` and ``places`` of the anchors at cover places that occur more than once."""
+    """``row`` and ``places`` of the anchors at cover places that occur more than once. ``docs`` starts with ``row``
+    and ``text``, as in ``repeated_windows``."""
     period, members = cover_for(window)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,11 +61,12 @@ def repeated_anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
         for batch in text_slices(batches, "text", BLOCK_BYTES):
             yield pack_keys(*_keys_at(batch, window - period + 1, lambda d, n: np.flatnonzero(np.resize(in_cover, n))), buckets)
 
-    return repeated_places(docs.mapInArrow(anchors, BLOCKS), buckets)
+    return repeated_places(docs.mapInArrow(anchors, BLOCKS), buckets).withColumnRenamed("doc_id", "row")
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id`` and ``places`` (of their first words) of the windows that occur more than once."""
+    """``row`` and ``places`` (of their first words) of the windows that occur more than once. ``docs`` has ``row``,
+    ``text`` and ``doc_id``."""
     period, _ = cover_for(window)
     buckets = bucket_count(docs)
 
@@ -82,26 +83,27 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
             yield pack_keys(*_keys_at(batch, window, near), buckets)
 
-    anchored = docs.join(repeated_anchors(docs, window, buckets).hint("shuffle_hash"), "doc_id")
-    return repeated_places(anchored.select("doc_id", "text", "places").mapInArrow(around_anchors, BLOCKS), buckets)
+    anchored = docs.join(repeated_anchors(docs, window, buckets).hint("shuffle_hash"), "row")
+    # All columns of docs are kept, so that this join and the last one can share one shuffle of the texts.
+    found = repeated_places(anchored.select("row", "text", "places", "doc_id").mapInArrow(around_anchors, BLOCKS), buckets)
+    return found.withColumnRenamed("doc_id", "row")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """``doc_id``, ``text`` (the words that are left, joined by blanks), ``n_words`` and ``n_removed``.
 
     Every word goes that lies in a window of ``window`` words which also starts anywhere else, in the
-    same document or another; windows are judged on the input. A null text has no words. ``doc_id``
-    must tell documents apart: rows that share one count as places of a single document and lose the
-    places found in any of them. Only ``doc_id`` and ``text`` are read.
+    same document or another; windows are judged on the input. A null text has no words. Rows
+    are told apart by id and text, so ids may be null or repeated; rows equal in both are copies of each
+    other. Only ``doc_id`` and ``text`` are read.
     """
-    # Never null, so that all joins by it can share one shuffle of the texts.
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text", F.col("doc_id").cast("long").alias("doc_id"))
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", BLOCK_BYTES):
             texts, sizes, removed = [], [], []
-            for text, packed in zip(batch.column(1), batch.column(2)):
+            for text, packed in zip(batch.column(0), batch.column(1)):
                 words = (text.as_py() or "").encode("utf-8").split()
                 gone = np.zeros(len(words) + 1, dtype=np.int64)
                 places = np.unique(marked_places(packed.as_py()))
@@ -112,11 +114,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
                 texts.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if len(places) else words).decode("utf-8"))
                 sizes.append(len(words))
                 removed.append(int(gone.sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())], schema=schema)
+            yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(texts, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())], schema=schema)
 
-    marked = docs.join(repeated_windows(docs, window).hint("shuffle_hash"), "doc_id", "left")
-    left = marked.select("doc_id", "text", "places").mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")
-    return left.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    marked = docs.join(repeated_windows(docs, window).hint("shuffle_hash"), "row", "left")
+    return marked.select("text", "places", "doc_id").mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")
 
 
 def passage_removal(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorehouse.llm.repeats import BASE, BLOCKS, bucket_count, pack_keys, packed_groups, repeated_places, run_hashes
+from scorehouse.llm.repeats import BASE, BLOCKS, bucket_count, document_groups, pack_keys, packed_groups, repeated_places, run_hashes
 from scorehouse.llm.words import text_slices
 from scorehouse.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def repeated_strings(docs: DataFrame, window: int, size: int) -> DataFrame:
         edges = np.diff(np.pad(repeats, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (row, start), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
         docs_, starts, counts = docs_[row], (places[row] + start).astype("<i4"), (end - start).astype("<i4")
-        group = ((docs_.astype(np.uint64) * np.uint64(BASE) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int32)
+        group = document_groups(docs_, buckets)
         by = np.argsort(group, kind="stable")
         return pa.table([pa.array(c, t) for c, t in zip(packed_groups(group[by], [docs_[by], starts[by], counts[by]]), answer_schema.types)], schema=answer_schema)
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from scorehouse.llm import decontamination, html, language, lines, packing, quality, secrets, simhash, substrings, suffixes
+from scorehouse.llm import decontamination, html, language, lines, packing, quality, repeats, secrets, simhash, substrings, suffixes
 
 SCHEMA = "doc_id long, text string, lang string, source string, `key` string, places string, line string"
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -99,6 +101,25 @@ def test_passages(docs, texts):
         assert (got[i].text, got[i].n_removed) == (" ".join(x for k, x in enumerate(w) if k not in gone), len(gone))
 
 
+def test_passages_of_rows_without_or_with_equal_ids(spark):
+    own = lambda k: " ".join(f"own{k}x{i}" for i in range(20))
+    shared = " ".join(f"shared{i}" for i in range(15))
+    rows = [(None, f"{own(0)} {shared}"), (None, own(1)), (5, own(2)), (5, f"{shared} {own(3)}"), (6, own(4)), (6, own(4)), (None, None)]
+    got = substrings.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), window=12).collect()
+    assert sorted((r.doc_id or 0, r.text, r.n_removed) for r in got) == sorted(
+        [(0, own(0), 15), (0, own(1), 0), (5, own(2), 0), (5, own(3), 15), (6, "", 20), (6, "", 20), (0, "", 0)])
+
+
+def test_a_passage_found_in_every_block_spreads_over_the_buckets():
+    keys = np.repeat(np.arange(100, dtype=np.uint64), 2)
+    known = []
+    for block in range(200):
+        docs = np.full(len(keys), 1000 + block)
+        rows = repeats.pack_keys(keys, docs, np.arange(len(keys)), 50).to_pylist()
+        known += [r["bucket"] for r in rows if not r["keys"]]
+    assert len(known) == 200 and max(Counter(known).values()) < 20
+
+
 def test_byte_strings(docs, texts):
     got = {r.doc_id: r for r in suffixes.remove_repeated_strings(docs, window=50, size=16).collect()}
     seen = set()
@@ -184,6 +205,18 @@ def test_packing_round_trip(docs, texts):
     assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:])) and places[0][0] == 0
 
 
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs a tokenizer file")
+def test_names_of_special_tokens_are_read_as_the_tokenizer_does():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    words = ["<|endoftext|>", "word<|startoftext|>s", "<|EndOfText|>", "<|", "end", "of-text|>"]
+    ids, starts = packing.WordTokenizer(VOCABULARY).encode(pa.array(words))
+    whole = Tokenizer.from_file(VOCABULARY)
+    assert ids.tolist() == whole.encode(" ".join(words), add_special_tokens=False).ids
+    assert starts[1] == 1
+
+
 def test_leaks_with_edits(spark, docs):
     item = "which of these made up answers is the right one for this long question here"
     changed = item.replace("right", "best").replace("long ", "").upper()
@@ -210,6 +243,27 @@ def test_secrets_in_keys_and_typed_code():
     assert literals('public_key = "x9Kq77fPz"\ngreeting: str = "x9Kq77fPz"\ndef login(password: str): ...') == []
 
 
+def test_secrets_behind_long_types_and_in_long_values():
+    # Made-up credentials.
+    literals = lambda text: [text[a:b] for a, b, kind in secrets.find_secrets(text) if kind == "literal"]
+    kind = "Mapping[str, " * 20 + "str" + "]" * 20 + " | None" * 12
+    assert literals(f'password: {kind} = "x9Kq77fPz"') == ["x9Kq77fPz"]
+    assert literals("--db-pwd=x7=kQ9fTz3\nmode=db_pwd=x9Kq77fPz") == ["x7=kQ9fTz3", "x9Kq77fPz"]
+    assert literals("first = 'x9Kq77fPz'\n" + "first = first + first\n" * 60 + "db_pwd = first") == ["x9Kq77fPz"]
+    assert literals("note: see the docs, db = 'x9Kq77fPz'") == []
+
+
+HOSTILE = {"a-": "a-" * 500_000, "a=": "a=" * 400_000, "pwd=": "pwd=" * 250_000, "a: b[": "a: b[" * 200_000, "sum": "a=b + " * 150_000,
+           "growing": "token = 'a1'\n" + "token = token + 'b2'\n" * 40_000, "spans": "secret: 'k'\n" * 80_000}
+
+
+@pytest.mark.parametrize("text", HOSTILE.values(), ids=HOSTILE.keys())
+def test_secret_search_takes_linear_time(text):
+    start = time.process_time()
+    secrets.find_secrets(text)
+    assert time.process_time() - start < 20
+
+
 def test_html_layout():
     page = "<head><title>t</title></head><h1>Hi</h1><p>a<br>b<ul><li>x<ol><li>y</ol></ul><table><tr><th>n<th>c<tr><td>long<td>1</table><p hidden>no"
     assert html.render(html.parse(page)) == "Hi\n\na\nb\n\n- x\n  1. y\n\nn     c\nlong  1"
@@ -229,6 +283,36 @@ def test_html_head_and_blocks_left_open():
     assert shown("<div hidden>" + "<i>" * 600 + "no</div>yes") == "yes"
 
 
+def test_html_tables():
+    shown = lambda page: html.render(html.parse(page))
+    assert shown("<div><table><tr><td>a</div>b<td>c<tr><td>d<td>e</table></div>f") == "ab  c\nd   e\n\nf"
+    assert shown("<table><tr><td colspan=2>both<td>x<tr><td>long<td>b<td>c</table>") == "both     x\nlong  b  c"
+    long_ = "many words " * 10
+    assert shown(f"<table><tr><td>{long_}<p>more<td>b<tr><td>c<td>d</table>") == f"{long_.strip()}\n\nmore\nb\nc  d"
+
+
+def test_html_shows_what_a_reader_sees():
+    shown = lambda page: html.render(html.parse(page))
+    assert shown("<textarea>x <b>\n y</textarea><select><option>one<option>two</select>z") == "x <b>\n y\none\ntwo\nz"
+    assert shown("<div style='visibility:hidden'>a<b style='visibility:visible'>b</b>c</div>") == "b"
+    assert shown("a<b>b</b> c<!-- never closed") == "ab c"
+    assert shown("it's <a title=it's>here</a> 5 < 6") == "it's here 5 < 6"
+    assert shown("<ul><li hidden>a<li></ul><p>b") == "b"
+
+
+HOSTILE_PAGES = {
+    "one long cell": "<table><tr><td>" + "w " * 500_000 + "<tr><td>a<td>b" * 20_000 + "</table>", "open quote": "<a" * 400_000 + '"' + ">",
+    "breaks": "<p><table><tr><td>" + "<b>" * 100_000 + "<hr>" * 100_000, "stray ends": "<div><table><td>" + "<b>" * 100_000 + "</div>" * 100_000,
+    "wide spans": "<table>" + "<tr><td colspan=1000>a<td>b" * 20_000 + "<tr>" + "<td>x" * 1_000 + "</table>"}
+
+
+@pytest.mark.parametrize("page", HOSTILE_PAGES.values(), ids=HOSTILE_PAGES.keys())
+def test_large_pages_stay_small_and_fast(page):
+    start = time.process_time()
+    assert len(html.render(html.parse(page))) < 3 * len(page)
+    assert time.process_time() - start < 20
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     words = {"aa": ["the", "thing", "with"], "bb": ["der", "nicht", "und"]}
