@@ -35,6 +35,8 @@ TABLE_SCHEMAS: dict[str, str] = {
     "direct": "id bigint",
     "datashape": "id bigint, accepted_target_values string",
     "metric": "metric_id bigint, name string, description string, type_spec string",
+    "derived": "id bigint, expression string",
+    "derived_metric": "base_metric bigint, derived_by bigint",
     "metriccategory": "id bigint, name string, description string",
     "metriccategory_metric": "metrics bigint, category bigint",
 }
