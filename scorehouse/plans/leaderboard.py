@@ -236,21 +236,34 @@ def pair_with_fallback(spark: SparkSession, base: str) -> DataFrame:
 
 def pair_or_place(rows: DataFrame, tools: DataFrame, observations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(pairs by name or else by position, observations with ``exports_without_row``: in how many
-    exports their tool has neither)."""
+    exports their tool has neither).
+
+    Very many tools may share a name, each paired with the same rows. So whether and how often an export names a
+    tool is looked up by name; the pairs themselves are only returned, never sorted or grouped."""
     by_name = pair_tools_by_name(rows, tools).withColumn("method", F.lit("by_name"))
+    named = tools.select("tool_id", strip_ws("name").alias("llm_key")).where("tool_id is not null and llm_key is not null").distinct()
+    in_export = first_rows_by_name(rows).select("export_id", "llm_key")
+
     obs = observations.select("obs_id", "tool_id")
     positions = with_ordinal(obs, ["obs_id"], name="pos", start=0)
     first_pos = positions.where(F.col("tool_id").isNotNull()).groupBy("tool_id").agg(F.min("pos").alias("row_no"))
     row_at = rows.select("export_id", "row_no").distinct()
-    fallback = (first_pos.join(row_at, "row_no")
-                .join(by_name.select("export_id", "tool_id"), ["export_id", "tool_id"], "left_anti")
-                .select("export_id", "tool_id", "row_no", F.lit("by_position").alias("method")))
-    paired = by_name.unionByName(fallback)
+    placed = first_pos.join(row_at, "row_no").select("export_id", "tool_id", "row_no")
+    has_name = placed.join(named, "tool_id").join(in_export, ["export_id", "llm_key"], "left_semi")
+    fallback = (placed.join(has_name.select("export_id", "tool_id"), ["export_id", "tool_id"], "left_anti")
+                .withColumn("method", F.lit("by_position")))
+
+    # Tools with the same names are found in the same exports.
+    names = named.groupBy("tool_id").agg(F.sort_array(F.collect_set("llm_key")).alias("names"))
+    found = (names.select("names").distinct().withColumn("llm_key", F.explode("names")).join(in_export, "llm_key")
+             .groupBy("names").agg(F.count_distinct("export_id").alias("by_name")))
+    found = names.join(found, "names").select("tool_id", "by_name")
     exports = rows.agg(F.count_distinct("export_id")).scalar()
-    found = paired.groupBy("tool_id").agg(F.count_distinct("export_id").alias("found"))
-    unmatched = (obs.join(found, "tool_id", "left").withColumn("exports_without_row", exports - F.coalesce("found", F.lit(0)))
-                 .where("exports_without_row > 0").drop("found"))
-    return paired, unmatched
+    without = exports - F.coalesce("by_name", F.lit(0)) - F.coalesce("by_position", F.lit(0))
+    unmatched = (obs.join(found, "tool_id", "left")
+                 .join(fallback.groupBy("tool_id").agg(F.count("export_id").alias("by_position")), "tool_id", "left")
+                 .withColumn("exports_without_row", without).where("exports_without_row > 0").drop("by_name", "by_position"))
+    return by_name.unionByName(fallback), unmatched
 
 
 MATCH_CATALOG_SQL = ("SELECT metric_id, name, family, name IN ("

@@ -50,3 +50,26 @@ def test_ids_do_not_depend_on_shuffle_partitions(spark, small):
         assert results[0] == results[2] and results[1] == results[3]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def most_rows(df) -> int:
+    """The most rows that one step of the plan of ``df`` returns."""
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        inner = node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan() if kind.endswith("QueryStageExec") else None
+        found = node.metrics().get("numOutputRows")
+        below = [inner] if inner else [node.children().apply(i) for i in range(node.children().size())]
+        return max([found.get().value() if found.isDefined() else 0, *map(walk, below)])
+
+    df.collect()
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+def test_tools_that_share_a_name_are_not_paired_to_count_their_exports(spark):
+    rows = spark.range(300).selectExpr("string(id) as export_id", "0L as row_no", "'A' as llm")
+    tools = spark.range(300).selectExpr("id as tool_id", "'A' as name")
+    observations = spark.range(400).selectExpr("id as obs_id", "id as tool_id")
+    paired, unmatched = leaderboard.pair_or_place(rows, tools, observations)
+    assert paired.count() == 300 * 300
+    assert unmatched.count() == 100
+    assert most_rows(unmatched) <= 1000
