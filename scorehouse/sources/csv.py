@@ -8,9 +8,10 @@ whole by one task, in order) and every column as text; typing is a later, explic
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorehouse.session import brief_listings
 from scorehouse.sources import fs
 
 MISSING_TOKENS = ["", "NA", "N/A", "null", "NULL", "NaN", "nan"]
@@ -19,16 +20,22 @@ MISSING_TOKENS = ["", "NA", "N/A", "null", "NULL", "NaN", "nan"]
 # reads as the empty string.
 _NULL_MARK = "\u0001"
 
+# Characters read at a time. Each file gets its own buffer, which by default is a million characters.
+_BUFFER = 1 << 15
+
 
 def _reader(spark: SparkSession, sep: str = ",", keep_empty: bool = True):
     r = (spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("quote", '"')
-         .option("sep", sep).option("inferSchema", False).option("mode", "PERMISSIVE"))
+         .option("sep", sep).option("inferSchema", False).option("mode", "PERMISSIVE")
+         .option("inputBufferSize", _BUFFER))
     if keep_empty:
         r = r.option("nullValue", _NULL_MARK)
     return r
 
 
-def _clean_header(df: DataFrame) -> DataFrame:
+def _load(reader: DataFrameReader, path: str) -> DataFrame:
+    with brief_listings(SparkSession.active()):
+        df = reader.load(path, format="csv")
     return df.toDF(*[c.lstrip("\ufeff").strip('"') for c in df.columns])
 
 
@@ -50,7 +57,7 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",", tokens: list[str] =
     Cells that are empty or a missing-value token become NULL; everything else, quotes and
     delimiters inside fields included, comes back unchanged.
     """
-    raw = _clean_header(_reader(spark, sep).option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(path, format="csv"))
+    raw = _load(_reader(spark, sep).option("recursiveFileLookup", True).option("pathGlobFilter", glob), path)
     cols = raw.columns
     ordered = with_file_order(raw.select("*", "_metadata"))
     return ordered.select(*[F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
@@ -63,8 +70,7 @@ def scan_csv_in_order(spark: SparkSession, path: str, sep: str = ",", tokens: li
     name, then rows as they stand in the file.
 
     Each file is read by one task, in which row ids ascend, so no row is moved to find its place."""
-    raw = _clean_header(_reader(spark, sep).option("enforceSchema", False).option("recursiveFileLookup", True)
-                        .option("pathGlobFilter", glob).load(path, format="csv"))
+    raw = _load(_reader(spark, sep).option("enforceSchema", False).option("recursiveFileLookup", True).option("pathGlobFilter", glob), path)
     stem = F.regexp_replace(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), r"\.[^./]*$", "")
     return raw.select(*[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns],
                       F.struct(stem.alias("file"), F.monotonically_increasing_id().alias("row")).alias(name))
@@ -73,8 +79,7 @@ def scan_csv_in_order(spark: SparkSession, path: str, sep: str = ",", tokens: li
 def scan_csv_delimited(spark: SparkSession, path: str, sep: str = ";", glob: str = "*.csv") -> DataFrame:
     """Delimited files whose quoted fields hold delimiters, doubled quotes and line breaks
     (carriage returns included), as text; empty fields read as NULL."""
-    raw = _clean_header(_reader(spark, sep, keep_empty=False).option("recursiveFileLookup", True)
-                        .option("pathGlobFilter", glob).load(path, format="csv"))
+    raw = _load(_reader(spark, sep, keep_empty=False).option("recursiveFileLookup", True).option("pathGlobFilter", glob), path)
     return raw
 
 
@@ -89,23 +94,26 @@ def scan_run_tree(spark: SparkSession, root: str, kind: str = "evaluations", del
     listing on the driver; no data passes through it.
     """
     delimiters = {"en_us": ","} if delimiters is None else delimiters
-    langs = sorted({p.rstrip("/").split("/")[-1] for p in fs.glob_names(spark, f"{root.rstrip('/')}/*/*")})
+    folders = fs.glob_names(spark, f"{root.rstrip('/')}/*/*")
+    langs = sorted({p.rstrip("/").split("/")[-1] for p in folders})
     groups: dict[str, list[str]] = {}
     for lang in langs:
         groups.setdefault(delimiters.get(lang, default_sep), []).append(lang)
     parts = []
     for sep, members in groups.items():
         pattern = f"{root.rstrip('/')}/*/{{{','.join(members)}}}/*/*_{kind}.csv"
-        if not fs.glob_names(spark, pattern):
+        found = (fs.glob_names(spark, f"{fs.as_pattern(p)}/*/*_{kind}.csv") for p in folders if p.rstrip("/").split("/")[-1] in members)
+        first = next(filter(None, found), None)
+        if not first:
             continue
-        df = _clean_header(_reader(spark, sep, keep_empty=False).load(pattern, format="csv"))
+        # Spark would open a list of all files to read the header of one.
+        reader = _reader(spark, sep, keep_empty=False)
+        df = _load(reader.schema(reader.load(fs.as_pattern(first[0]), format="csv").schema), pattern)
         cols = df.columns
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        path = F.split(F.substring_index("_metadata.file_path", "/", -4), "/")
+        name = lambda i: F.url_decode(F.replace(path[i], F.lit("+"), F.lit("%2B")))
         parts.append(df.select(
-            F.regexp_extract(path, r"([^/]+)/[^/]+/[^/]+/[^/]+$", 1).alias("path_run"),
-            F.regexp_extract(path, r"([^/]+)/[^/]+/[^/]+$", 1).alias("path_lang"),
-            F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).alias("path_model"),
-            F.regexp_extract(path, r"([^/]+)$", 1).alias("path_file"),
+            *[name(i).alias(f"path_{part}") for i, part in enumerate(("run", "lang", "model", "file"))],
             *[F.col(f"`{c}`") for c in cols]))
     if not parts:
         raise FileNotFoundError(f"no {kind} files under {root}")
@@ -136,7 +144,7 @@ def write_csv(df: DataFrame, path: str, style: str = "plain") -> None:
 
 def read_csv_back(spark: SparkSession, path: str, style: str = "plain") -> DataFrame:
     """A folder written by ``write_csv`` read as text, header names restored."""
-    df = _clean_header(_reader(spark, ",").load(path, format="csv"))
+    df = _load(_reader(spark, ","), path)
     if style == "bracketed":
         df = df.toDF(*[c[1:-1] if c.startswith("<") and c.endswith(">") else c for c in df.columns])
     return df

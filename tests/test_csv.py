@@ -51,3 +51,21 @@ def test_write_and_read_back_unchanged(spark, scratch):
         expected = sorted(data)
         for g, e in zip(got, expected):
             assert all(x == y or (y is None and x in (None, "")) for x, y in zip(g, e))
+
+
+def test_many_run_folders_are_listed_by_few_tasks(spark, scratch):
+    for i in range(150):
+        folder = os.path.join(scratch, f"run {i}", ("en_us", "de_de")[i % 2], "m,1")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "1_evaluations.csv"), "w") as f:
+            f.write(("a,b\n", "a;b\n")[i % 2] + (f"{i},x\n", f"{i};x\n")[i % 2])
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        tree = scan_run_tree(spark, scratch)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [jobs.getStageInfo(s) for job in jobs.getJobIdsForGroup("listing") for s in jobs.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted(map(tuple, tree.collect())) == sorted(
+        (f"run {i}", ("en_us", "de_de")[i % 2], "m,1", "1_evaluations.csv", str(i), "x") for i in range(150))
